@@ -96,13 +96,14 @@ def load_examples(feature_files: DataFrame, dimension: int = FEATURE_LENGTH,
 
     Per ``.json`` path (any depth, case-sensitive suffix) the latest version is
     kept, and dropped when its text is not a valid vector of ``dimension``
-    numbers. With ``as_of`` only versions written at or before that moment
-    count, which rebuilds the table as it stood then. Row order, repeats and
+    numbers. With ``as_of`` (a timezone-aware ``datetime``) only versions
+    written at or before that moment count, which rebuilds the table as it
+    stood then. Row order, repeats and
     late rows in the input do not change the result.
     """
     rows = _json_paths(feature_files)
     if as_of is not None:
-        rows = rows.where(F.col("modification_time") <= F.lit(as_of).cast("timestamp"))
+        rows = rows.where(F.col("modification_time") <= F.lit(as_of))
     latest = latest_versions(rows.select("path", "modification_time", "value"))
     parsed = parse_vector("value")
     kept = (
@@ -145,3 +146,106 @@ def vector_length_profile(feature_files: DataFrame) -> DataFrame:
 def class_counts(examples: DataFrame) -> DataFrame:
     """Examples per class name, case-sensitive, the empty class included."""
     return examples.groupBy("class_name").agg(F.count(F.lit(1)).alias("n_examples"))
+
+
+# ---------------------------------------------------------------------------
+# The same rules stated in DuckDB SQL, over a view named ``feature_files``
+# ---------------------------------------------------------------------------
+
+#: Class of a path column ``p``: base name up to its last underscore.
+CLASS_SQL = "regexp_extract(regexp_extract({p}, '[^/]*$'), '^(.*)_[^_]*$', 1)"
+
+#: Example id of a path column ``p``: the text after its first ``/features/``.
+ID_SQL = (
+    "CASE WHEN strpos({p}, '/features/') > 0 "
+    "THEN substr({p}, strpos({p}, '/features/') + 10) ELSE {p} END"
+)
+
+
+def parse_sql(source: str, name: str) -> str:
+    """CTEs ending in ``name(path, modification_time, valid, n_values, features)`` over ``source``.
+
+    ``source`` must have ``path, modification_time, value``. DuckDB's JSON
+    reader also accepts trailing commas and NaN, so both are refused here.
+    """
+    return f"""
+{name}_t AS (
+  SELECT path, modification_time,
+         CASE WHEN json_valid(trim(value, E' \\t\\r\\n')) THEN trim(value, E' \\t\\r\\n') END AS tt
+  FROM {source}
+),
+{name}_a AS (
+  SELECT path, modification_time,
+         CASE WHEN json_type(tt) = 'ARRAY' AND json_array_length(tt) >= 1
+               AND list_bool_and(list_transform(json_extract(tt, '$[*]'),
+                                 lambda x: json_type(x) IN ('UBIGINT', 'BIGINT', 'DOUBLE')))
+               AND NOT regexp_matches(tt, ',[ \\t\\r\\n]*\\]$')
+              THEN tt END AS arr
+  FROM {name}_t
+),
+{name}_n AS (
+  SELECT path, modification_time, CAST(arr AS DOUBLE[]) AS nums FROM {name}_a
+),
+{name} AS (
+  SELECT path, modification_time,
+         coalesce(nums IS NOT NULL AND list_bool_and(list_transform(nums, lambda x: isfinite(x))), false) AS valid,
+         CAST(CASE WHEN nums IS NOT NULL AND list_bool_and(list_transform(nums, lambda x: isfinite(x)))
+                   THEN len(nums) END AS INTEGER) AS n_values,
+         CASE WHEN nums IS NOT NULL AND list_bool_and(list_transform(nums, lambda x: isfinite(x)))
+              THEN nums END AS features
+  FROM {name}_n
+)"""
+
+
+def examples_sql(extra_filter: str = "TRUE") -> str:
+    """CTEs ending in ``examples(id, path, class_name, modification_time, features)``."""
+    return f"""
+ex_latest AS (
+  SELECT path, modification_time, value FROM feature_files
+  WHERE ends_with(path, '.json') AND ({extra_filter})
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1
+),{parse_sql('ex_latest', 'ex_parsed')},
+examples AS (
+  SELECT {ID_SQL.format(p='path')} AS id, path, {CLASS_SQL.format(p='path')} AS class_name,
+         modification_time, features
+  FROM ex_parsed
+  WHERE valid AND n_values = {FEATURE_LENGTH}
+)"""
+
+
+#: The example table.
+EXAMPLES_SQL = f"WITH {examples_sql()}\nSELECT id, path, class_name, modification_time, features FROM examples"
+
+#: Distinct versions with their parse.
+PARSE_VECTORS_SQL = f"""WITH versions AS (SELECT DISTINCT path, modification_time, value FROM feature_files),
+{parse_sql('versions', 'parsed')}
+SELECT path, modification_time, valid, n_values, features FROM parsed"""
+
+#: Status of every distinct version.
+VALIDATE_FEATURE_FILES_SQL = f"""WITH versions AS (SELECT DISTINCT path, modification_time, value FROM feature_files),
+{parse_sql('versions', 'parsed')},
+latest AS (SELECT path, max(modification_time) AS last FROM feature_files GROUP BY path)
+SELECT p.path, p.modification_time, p.n_values,
+       CASE WHEN ends_with(p.path, '/') THEN 'marker'
+            WHEN NOT ends_with(p.path, '.json') THEN 'not_json'
+            WHEN p.modification_time < l.last THEN 'superseded'
+            WHEN NOT p.valid THEN 'invalid'
+            WHEN p.n_values <> {FEATURE_LENGTH} THEN 'wrong_length'
+            ELSE 'ok' END AS status
+FROM parsed p JOIN latest l USING (path)"""
+
+#: Rows, versions and first and last writes per path.
+FEATURE_VERSIONS_SQL = """SELECT path, count(*)::BIGINT AS n_rows,
+       count(DISTINCT modification_time)::BIGINT AS n_versions,
+       min(modification_time) AS first_written, max(modification_time) AS last_written
+FROM feature_files GROUP BY path"""
+
+#: Latest .json versions by vector length.
+VECTOR_LENGTH_PROFILE_SQL = f"""WITH latest AS (
+  SELECT path, modification_time, value FROM feature_files WHERE ends_with(path, '.json')
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1
+),{parse_sql('latest', 'parsed')}
+SELECT n_values, count(*)::BIGINT AS n_files FROM parsed GROUP BY n_values"""
+
+#: Examples per class.
+CLASS_COUNTS_SQL = f"WITH {examples_sql()}\nSELECT class_name, count(*)::BIGINT AS n_examples FROM examples GROUP BY class_name"

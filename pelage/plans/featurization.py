@@ -23,7 +23,7 @@ from pelage.config import FEATURES_MARKER
 from pelage.functions.paths import feature_path_for, is_marker
 from pelage.functions.vectors import serialize_vector
 from pelage.models import QuadrantMeans
-from pelage.operators.examples import load_examples
+from pelage.operators.examples import examples_sql, load_examples
 from pelage.operators.images import decode_all, featurize
 from pelage.runtime import fresh_dir, stable
 from pelage.sinks.files import assert_unique_targets, write_files
@@ -298,3 +298,46 @@ def embed_images_job(spark: SparkSession, root: str, spec=None) -> DataFrame:
     from pelage.operators.images import embed_images
 
     return embed_images(normalize_tensors_job(spark, root), spec or QuadrantMeans())
+
+
+# ---------------------------------------------------------------------------
+# Listing jobs stated in DuckDB SQL over views named after the source tables
+# ---------------------------------------------------------------------------
+
+_FEATURE_PATH_SQL = (
+    "CASE WHEN strpos(path, '/images/') > 0 "
+    "THEN substr(path, 1, strpos(path, '/images/') - 1) || '/features/' "
+    "|| substr(path, strpos(path, '/images/') + 8) ELSE path END || '.json'"
+)
+
+FEATURE_KEYS_SQL = f"""SELECT path AS image_path, {_FEATURE_PATH_SQL} AS feature_path
+FROM image_objects WHERE NOT ends_with(path, '/')"""
+
+SCAN_IMAGES_SQL = """SELECT path, modification_time, length, content
+FROM image_objects WHERE NOT ends_with(path, '/')"""
+
+RESOLVE_IMAGE_REQUESTS_SQL = f"""WITH requests AS (
+  SELECT DISTINCT ON (request_id, position) request_id, position, path FROM image_requests
+),
+candidates AS (
+  SELECT request_id, position, path,
+         CASE WHEN path IN (SELECT path FROM image_objects) THEN path
+              WHEN starts_with(CASE WHEN starts_with(path, './') THEN substr(path, 3) ELSE path END, 'images/')
+              THEN '{BUCKET_ROOT}' || CASE WHEN starts_with(path, './') THEN substr(path, 3) ELSE path END
+         END AS candidate
+  FROM requests
+)
+SELECT request_id, position, path,
+       CASE WHEN candidate IN (SELECT path FROM image_objects WHERE NOT ends_with(path, '/'))
+            THEN candidate END AS image_path
+FROM candidates"""
+
+MISSING_FEATURES_SQL = f"""WITH {examples_sql()},
+images AS (
+  SELECT path AS image_path, {_FEATURE_PATH_SQL} AS feature_path, modification_time AS image_time
+  FROM image_objects WHERE NOT ends_with(path, '/')
+)
+SELECT image_path, feature_path,
+       CASE WHEN e.path IS NULL THEN 'missing' ELSE 'stale' END AS reason
+FROM images i LEFT JOIN examples e ON e.path = i.feature_path
+WHERE e.path IS NULL OR e.modification_time < i.image_time"""

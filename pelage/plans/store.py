@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ from pelage.sources.features import read_feature_objects, scan_feature_folder, s
 #: Folder the local classifier reads: feature files lying directly in it.
 FEATURE_FOLDER = "s3a://petpix-lab.example/features/"
 
-#: Moment the example table is rebuilt at, to repeat an old run.
-AS_OF = "2019-07-01 00:00:00"
+#: Moment the example table is rebuilt at, to repeat an old run (UTC).
+AS_OF = datetime(2019, 7, 1, tzinfo=timezone.utc)
 
 POSITIVE = "heath_terrier"
 NEGATIVE = "pebble_terrier"
@@ -252,3 +254,98 @@ def labeled_vectors(spark: SparkSession, root: str, positive: str = POSITIVE,
         raise ValueError("feature vectors differ in length")
     return rows
 
+
+
+# ---------------------------------------------------------------------------
+# The same jobs stated in DuckDB SQL over views named after the source tables
+# ---------------------------------------------------------------------------
+
+def _split_sql(id_col: str, seed: int, share: float) -> str:
+    """``'train'`` or ``'test'`` for an id column, as :func:`split_side` decides it."""
+    return (f"CASE WHEN ('0x' || substr(md5('{seed}:' || {id_col}), 1, 8))::BIGINT / 4294967296.0 "
+            f"< {share} THEN 'train' ELSE 'test' END")
+
+
+def _matches_sql(name: str, col: str = "class_name") -> str:
+    return f"contains(lower({col}), lower('{name}'))"
+
+
+CLASS_FROM_PATH_SQL = f"""SELECT path, {ex.CLASS_SQL.format(p='path')} AS class_name
+FROM (SELECT DISTINCT path FROM feature_files)"""
+
+LOAD_EXAMPLES_SQL = f"WITH {ex.examples_sql()}\nSELECT id, path, class_name, features FROM examples"
+
+BUILD_FEATURE_TABLE_SQL = ex.EXAMPLES_SQL
+
+FEATURES_AS_OF_SQL = (
+    f"WITH {ex.examples_sql(chr(39).join(['modification_time <= ', '2019-07-01 00:00:00+00', '::TIMESTAMPTZ']))}\n"
+    "SELECT id, path, class_name, modification_time, features FROM examples"
+)
+
+SCAN_FEATURE_FILES_SQL = f"""SELECT path, value FROM feature_files
+WHERE starts_with(path, '{FEATURE_FOLDER}')
+  AND strpos(substr(path, {len(FEATURE_FOLDER) + 1}), '/') = 0
+  AND ends_with(path, '.json')
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1"""
+
+SCAN_FEATURE_PREFIX_SQL = """SELECT path, value FROM feature_files
+WHERE NOT ends_with(path, '/')
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1"""
+
+FILTER_CLASS_PAIR_SQL = f"""WITH {ex.examples_sql()}
+SELECT id, class_name FROM examples
+WHERE {_matches_sql(POSITIVE)} OR {_matches_sql(NEGATIVE)}"""
+
+BINARIZE_LABELS_SQL = f"""WITH {ex.examples_sql()}
+SELECT id, class_name, CAST({_matches_sql(POSITIVE)} AS INTEGER) AS label FROM examples"""
+
+TRAIN_TEST_SPLIT_SQL = f"""WITH {ex.examples_sql()}
+SELECT id, {_split_sql('id', 20, 0.7)} AS side FROM examples
+WHERE {_matches_sql(POSITIVE)} OR {_matches_sql(NEGATIVE)}"""
+
+LABELED_VECTORS_SQL = f"""WITH {ex.examples_sql()}
+SELECT id, CAST({_matches_sql(POSITIVE)} AS DOUBLE) AS label, features FROM examples
+WHERE ({_matches_sql(POSITIVE)} OR {_matches_sql(NEGATIVE)}) AND {_split_sql('id', 20, 0.7)} = 'train'"""
+
+COUNT_EXAMPLES_SQL = f"""WITH {ex.examples_sql()},
+rows AS (
+  SELECT CAST({_matches_sql(POSITIVE)} AS INTEGER) AS label, {_split_sql('id', 20, 0.7)} AS side
+  FROM examples WHERE {_matches_sql(POSITIVE)} OR {_matches_sql(NEGATIVE)}
+)
+SELECT count(*)::BIGINT AS n_rows, count_if(side = 'train')::BIGINT AS n_train,
+       count_if(side = 'test')::BIGINT AS n_test, count_if(label = 1)::BIGINT AS n_positive,
+       count_if(side = 'train' AND label = 1)::BIGINT AS n_train_positive
+FROM rows"""
+
+CLASS_COUNTS_SQL = ex.CLASS_COUNTS_SQL
+
+ORPHAN_FEATURES_SQL = f"""WITH {ex.examples_sql()},
+images AS (SELECT path AS image_path FROM image_objects WHERE NOT ends_with(path, '/')),
+linked AS (
+  SELECT id, path, class_name,
+         regexp_replace(CASE WHEN strpos(path, '/features/') > 0
+                             THEN substr(path, 1, strpos(path, '/features/') - 1) || '/images/'
+                                  || substr(path, strpos(path, '/features/') + 10)
+                             ELSE path END, '\\.json$', '') AS image_path
+  FROM examples
+)
+SELECT id, path, class_name FROM linked ANTI JOIN images USING (image_path)"""
+
+CLASS_COVERAGE_SQL = f"""WITH {ex.examples_sql()},
+images AS (
+  SELECT {ex.CLASS_SQL.format(p='path')} AS class_name,
+         CASE WHEN strpos(path, '/images/') > 0
+              THEN substr(path, 1, strpos(path, '/images/') - 1) || '/features/'
+                   || substr(path, strpos(path, '/images/') + 8)
+              ELSE path END || '.json' AS feature_path
+  FROM image_objects WHERE NOT ends_with(path, '/')
+)
+SELECT i.class_name, count(*)::BIGINT AS n_images, count(e.path)::BIGINT AS n_with_features
+FROM images i LEFT JOIN examples e ON e.path = i.feature_path
+GROUP BY i.class_name"""
+
+OVERLAPPING_CLASS_NAMES_SQL = f"""WITH {ex.examples_sql()},
+names AS (SELECT class_name, count(*)::BIGINT AS n FROM examples WHERE class_name <> '' GROUP BY class_name)
+SELECT a.class_name AS contained, b.class_name AS container, b.n AS n_container
+FROM names a JOIN names b
+  ON a.class_name <> b.class_name AND contains(lower(b.class_name), lower(a.class_name))"""
