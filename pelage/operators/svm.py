@@ -66,11 +66,6 @@ class Task:
     def mode(self) -> str:
         return "one_vs_rest" if self.negative is None else "one_vs_one"
 
-    @property
-    def problem(self) -> tuple:
-        """Everything that decides the training rows and labels."""
-        return (self.positive, self.negative, float(self.train_share), int(self.seed))
-
 
 @dataclass
 class Fit:
@@ -138,6 +133,7 @@ def _pack_blocks(batches, rows_per_block: int):
         X = _matrix(batch.column("features"))
         U = _matrix(batch.column("u"))
         classes = batch.column("class_lower")
+        names = batch.column("class_name")
         for start in range(0, n, rows_per_block):
             stop = min(n, start + rows_per_block)
             yield pa.RecordBatch.from_pydict(
@@ -146,6 +142,8 @@ def _pack_blocks(batches, rows_per_block: int):
                     "dim": pa.array([X.shape[1]], pa.int32()),
                     "classes": pa.array([classes.slice(start, stop - start).to_pylist()],
                                         pa.list_(pa.string())),
+                    "names": pa.array([names.slice(start, stop - start).to_pylist()],
+                                      pa.list_(pa.string())),
                     "u": pa.array([U[start:stop].tobytes()], pa.binary()),
                     "x": pa.array([X[start:stop].tobytes()], pa.binary()),
                 }
@@ -237,7 +235,8 @@ def _count_partials(batches, params_bc):
     params = params_bc.value
     W = params.get("W")
     k = len(params["pos"])
-    c = np.zeros((k, 9), dtype=np.int64)
+    c = np.zeros((k, 10), dtype=np.int64)
+    c[:, 9] = np.iinfo(np.int64).max
     seen = False
     for batch in batches:
         for i in range(batch.num_rows):
@@ -257,6 +256,7 @@ def _count_partials(batches, params_bc):
                 c[:, 6] += (te & positive & ~pred).sum(1)
                 c[:, 7] += (te & ~positive & ~pred).sum(1)
             c[:, 8] = np.maximum(c[:, 8], X.shape[1])
+            c[:, 9] = np.minimum(c[:, 9], X.shape[1])
     if not seen:
         return
     yield pa.RecordBatch.from_pydict(
@@ -266,12 +266,13 @@ def _count_partials(batches, params_bc):
 
 
 _COUNT_COLUMNS = ("n_train", "n_train_positive", "n_test", "n_test_positive",
-                  "tp", "fp", "fn", "tn", "dim")
+                  "tp", "fp", "fn", "tn", "dim", "dim_low")
 
 _BLOCK_SCHEMA = T.StructType([
     T.StructField("n", T.IntegerType()),
     T.StructField("dim", T.IntegerType()),
     T.StructField("classes", T.ArrayType(T.StringType())),
+    T.StructField("names", T.ArrayType(T.StringType())),
     T.StructField("u", T.BinaryType()),
     T.StructField("x", T.BinaryType()),
 ])
@@ -301,49 +302,173 @@ def _lower_names(spark: SparkSession, names: list[str]) -> dict[str, str]:
     return {n: row[i] for i, n in enumerate(uniq)}
 
 
+def descend(gradient, n_train, limits, dim: int, step: float = STEP_SIZE,
+            reg: float = REG_PARAM, tol: float = TOLERANCE):
+    """Run the update rule for several problems at once.
+
+    ``gradient(running, W)`` returns the subgradient sums ``G`` (one row per
+    running problem) and the violator counts for weights ``W``. ``limits[p]``
+    are the iteration limits asked of problem ``p``. Returns, per problem, a
+    dict ``limit -> (iterations_run, weights)`` and the step trace
+    ``(t, n_violators, update_norm, weight_norm, stopped)``.
+    """
+    n_problems = len(n_train)
+    W = [np.zeros(dim) for _ in range(n_problems)]
+    done = [False] * n_problems
+    snaps: list[dict] = [{lim: (0, W[p].copy()) for lim in limits[p] if lim <= 0}
+                         for p in range(n_problems)]
+    traces: list[list] = [[] for _ in range(n_problems)]
+    max_limit = max((lims[-1] for lims in limits), default=0)
+    t = 0
+    while t < max_limit:
+        running = [p for p in range(n_problems) if not done[p] and t < limits[p][-1]]
+        if not running:
+            break
+        t += 1
+        G, nviol = gradient(running, np.stack([W[p] for p in running]))
+        eta = step / math.sqrt(t)
+        for j, p in enumerate(running):
+            new = W[p] * (1.0 - eta * reg) + eta * (G[j] / n_train[p])
+            diff = float(np.linalg.norm(new - W[p]))
+            norm = float(np.linalg.norm(new))
+            stop = t > 1 and diff < tol * max(norm, 1.0)
+            traces[p].append((t, int(nviol[j]), diff, norm, bool(stop)))
+            W[p] = new
+            for lim in limits[p]:
+                if lim not in snaps[p] and (stop or lim == t):
+                    snaps[p][lim] = (t, new.copy())
+            done[p] = done[p] or stop
+    return snaps, traces
+
+
+def _local_memberships(blocks, params):
+    out = []
+    for X, U, classes in blocks:
+        selected, train, positive = _memberships(classes, U, params)
+        out.append((X, selected & train, np.where(positive, 1.0, -1.0)))
+    return out
+
+
+def _train_in_task(batches, params_bc):
+    """All iterations of all problems inside one task, over blocks held in memory."""
+    params = params_bc.value
+    blocks = []
+    for batch in batches:
+        for i in range(batch.num_rows):
+            blocks.append(_block_arrays(batch, i, params["n_seeds"]))
+    if not blocks:
+        return
+    prepared = _local_memberships(blocks, params)
+    dim = params["dim"]
+
+    def gradient(running, W):
+        G = np.zeros((len(running), dim))
+        nviol = np.zeros(len(running), dtype=np.int64)
+        for X, member, z in prepared:
+            m = member[running]
+            zr = z[running]
+            viol = m & (zr * (W @ X.T) < 1.0)
+            G += np.where(viol, zr, 0.0) @ X
+            nviol += viol.sum(axis=1)
+        return G, nviol
+
+    snaps, traces = descend(gradient, params["n_train"], params["limits"], dim,
+                            params["step"], params["reg"], params["tol"])
+    for p, (snap, trace) in enumerate(zip(snaps, traces)):
+        lims = sorted(snap)
+        yield pa.RecordBatch.from_pydict({
+            "problem": pa.array([p], pa.int32()),
+            "limits": pa.array([lims], pa.list_(pa.int32())),
+            "runs": pa.array([[snap[lim][0] for lim in lims]], pa.list_(pa.int32())),
+            "weights": pa.array([[snap[lim][1].tobytes() for lim in lims]], pa.list_(pa.binary())),
+            "trace": pa.array([trace], pa.list_(pa.struct([
+                ("t", pa.int32()), ("n_violators", pa.int64()), ("update_norm", pa.float64()),
+                ("weight_norm", pa.float64()), ("stopped", pa.bool_())]))),
+        })
+
+
+_LOCAL_SCHEMA = T.StructType([
+    T.StructField("problem", T.IntegerType()),
+    T.StructField("limits", T.ArrayType(T.IntegerType())),
+    T.StructField("runs", T.ArrayType(T.IntegerType())),
+    T.StructField("weights", T.ArrayType(T.BinaryType())),
+    T.StructField("trace", T.ArrayType(T.StructType([
+        T.StructField("t", T.IntegerType()),
+        T.StructField("n_violators", T.LongType()),
+        T.StructField("update_norm", T.DoubleType()),
+        T.StructField("weight_norm", T.DoubleType()),
+        T.StructField("stopped", T.BooleanType()),
+    ]))),
+])
+
+
 class TaskBlocks:
-    """The rows a set of tasks needs, packed into persisted dense blocks.
+    """The example rows some tasks need, packed into persisted dense blocks.
 
-    ``examples`` needs ``id``, ``class_name`` and ``features``. Use as a
+    ``examples`` needs ``id``, ``class_name`` and ``features``. With ``tasks``
+    only rows some task selects are kept; without, all rows are. Use as a
     context manager, or call :meth:`release` when done.
+
+    Training runs in one of two ways, with the same arithmetic. When the
+    packed rows fit in one partition (at most ``BYTES_PER_PARTITION``, checked
+    after packing), all iterations run inside that partition's task. Otherwise
+    each iteration is one Spark job over all partitions, with the partial
+    sums reduced by task before they reach the driver.
     """
 
-    def __init__(self, examples: DataFrame, tasks: list[Task],
-                 rows_per_block: int = ROWS_PER_BLOCK):
-        if not tasks:
-            raise ValueError("no tasks given")
+    def __init__(self, examples: DataFrame, tasks: list[Task] | None = None,
+                 seeds: list[int] | None = None, rows_per_block: int = ROWS_PER_BLOCK):
         self.spark = examples.sparkSession
         attach_package(self.spark)
-        self.tasks = list(tasks)
-        self.seeds = sorted({int(t.seed) for t in self.tasks})
-        names = [t.positive for t in self.tasks] + [t.negative for t in self.tasks if t.negative is not None]
-        self.lower = _lower_names(self.spark, names)
+        tasks = list(tasks or [])
+        self.seeds = sorted({int(t.seed) for t in tasks} | set(seeds or [])) or [SPLIT_SEED]
+        self.lower: dict[str, str] = {}
+        self._learn_names(tasks)
         rows = examples
-        if all(t.negative is not None for t in self.tasks):
+        if tasks and all(t.negative is not None for t in tasks):
             wanted = sorted(set(self.lower.values()))
             needles = F.array(*[F.lit(n) for n in wanted])
             rows = rows.where(F.exists(needles, lambda n: F.contains(F.lower(F.col("class_name")), n)))
         prepared = rows.select(
+            F.col("class_name"),
             F.lower(F.col("class_name")).alias("class_lower"),
             F.array(*[split_fraction(F.col("id"), s) for s in self.seeds]).alias("u"),
             F.col("features"),
         )
-        blocks = prepared.mapInArrow(
-            lambda it: _pack_blocks(it, rows_per_block), _BLOCK_SCHEMA
-        )
+        blocks = prepared.mapInArrow(lambda it: _pack_blocks(it, rows_per_block), _BLOCK_SCHEMA)
         self.blocks = stable(blocks)
+        self.bytes = self._cached_bytes()
         self.n_partitions = self.blocks.rdd.getNumPartitions()
-        target = max(1, math.ceil(self._cached_bytes() / BYTES_PER_PARTITION))
+        target = max(1, math.ceil(self.bytes / BYTES_PER_PARTITION))
         if target < self.n_partitions:
-            shrunk = stable(self.blocks.coalesce(target))
-            self.blocks.unpersist()
-            self.blocks = shrunk
+            self.view = self.blocks.coalesce(target)
             self.n_partitions = target
+        else:
+            self.view = self.blocks
+
+    def _learn_names(self, tasks: list[Task]) -> None:
+        names = [t.positive for t in tasks] + [t.negative for t in tasks if t.negative is not None]
+        missing = [n for n in set(names) if n not in self.lower]
+        if missing:
+            self.lower.update(_lower_names(self.spark, missing))
+        unknown = {int(t.seed) for t in tasks} - set(self.seeds)
+        if unknown:
+            raise ValueError(f"seeds {sorted(unknown)} were not packed; pass them when building")
 
     def _cached_bytes(self) -> int:
         row = self.blocks.agg(F.sum(F.length("x") + F.length("u")).alias("b")).first()
         return int(row["b"] or 0)
 
+    @property
+    def local(self) -> bool:
+        """True when training runs inside one task."""
+        return self.n_partitions == 1 and self.bytes <= BYTES_PER_PARTITION
+
+    def class_names(self) -> list[str]:
+        """Distinct class names of the packed rows, case-sensitive, in code-point order."""
+        rows = self.blocks.select(F.explode("names").alias("c")).distinct().collect()
+        return sorted(r["c"] for r in rows)
+
     def release(self) -> None:
         self.blocks.unpersist()
 
@@ -354,6 +479,7 @@ class TaskBlocks:
         self.release()
 
     def _params(self, tasks: list[Task], W: np.ndarray | None = None) -> dict:
+        self._learn_names(tasks)
         seed_pos = {s: i for i, s in enumerate(self.seeds)}
         params = {
             "pos": [self.lower[t.positive] for t in tasks],
@@ -371,15 +497,16 @@ class TaskBlocks:
         sc = self.spark.sparkContext
         bc = sc.broadcast(self._params(tasks, W))
         try:
-            partials = self.blocks.mapInArrow(lambda it: _count_partials(it, bc), _COUNT_SCHEMA)
+            partials = self.view.mapInArrow(lambda it: _count_partials(it, bc), _COUNT_SCHEMA)
             totals = partials.groupBy("task").agg(
-                *[F.sum(c).alias(c) for c in _COUNT_COLUMNS[:-1]],
-                F.min("dim").alias("dim_min"),
+                *[F.sum(c).alias(c) for c in _COUNT_COLUMNS[:-2]],
+                F.min("dim_low").alias("dim_min"),
                 F.max("dim").alias("dim_max"),
             ).collect()
         finally:
             bc.unpersist()
         out = [Counts() for _ in tasks]
+        self.dim = 0
         for r in totals:
             c = out[r["task"]]
             c.n_train, c.n_train_positive = int(r["n_train"]), int(r["n_train_positive"])
@@ -388,105 +515,101 @@ class TaskBlocks:
                 c.tp, c.fp, c.fn, c.tn = (int(r[x]) for x in ("tp", "fp", "fn", "tn"))
             if r["dim_min"] != r["dim_max"]:
                 raise TrainingError("feature vectors differ in length")
+            self.dim = int(r["dim_max"])
         if W is not None:
             for c in out:
                 if c.tp is None:
                     c.tp = c.fp = c.fn = c.tn = 0
         return out
 
-    def dimension(self) -> int:
-        row = self.blocks.agg(F.min("dim").alias("lo"), F.max("dim").alias("hi")).first()
-        if row["lo"] is None:
-            return 0
-        if row["lo"] != row["hi"]:
-            raise TrainingError("feature vectors differ in length")
-        return int(row["lo"])
-
-    def _gradients(self, tasks: list[Task], W: np.ndarray):
+    def _gradient_job(self, tasks: list[Task]):
+        """Gradient function running one Spark job per call, for :func:`descend`."""
         sc = self.spark.sparkContext
-        bc = sc.broadcast(self._params(tasks, W))
+
+        def gradient(running, W):
+            bc = sc.broadcast(self._params([tasks[p] for p in running], W))
+            try:
+                partials = self.view.mapInArrow(lambda it: _gradient_partials(it, bc), _PARTIAL_SCHEMA)
+                if self.n_partitions > 1:
+                    reducers = max(1, min(len(running), self.n_partitions))
+                    partials = partials.repartition(reducers, "task").mapInArrow(
+                        _sum_partials, _PARTIAL_SCHEMA)
+                rows = partials.collect()
+            finally:
+                bc.unpersist()
+            G = np.zeros_like(W)
+            nviol = np.zeros(len(running), dtype=np.int64)
+            for r in rows:
+                G[r["task"]] += np.frombuffer(r["g"], dtype=np.float64)
+                nviol[r["task"]] += r["n_violators"]
+            return G, nviol
+
+        return gradient
+
+    def _descend_in_task(self, tasks, n_train, limits, step, reg, tol):
+        params = self._params(tasks)
+        params.update(n_train=n_train, limits=limits, dim=self.dim, step=step, reg=reg, tol=tol)
+        bc = self.spark.sparkContext.broadcast(params)
         try:
-            partials = self.blocks.mapInArrow(lambda it: _gradient_partials(it, bc), _PARTIAL_SCHEMA)
-            if self.n_partitions > 1:
-                reducers = max(1, min(len(tasks), self.n_partitions))
-                partials = partials.repartition(reducers, "task").mapInArrow(_sum_partials, _PARTIAL_SCHEMA)
-            rows = partials.collect()
+            rows = self.view.mapInArrow(lambda it: _train_in_task(it, bc), _LOCAL_SCHEMA).collect()
         finally:
             bc.unpersist()
-        G = np.zeros_like(W)
-        nviol = np.zeros(len(tasks), dtype=np.int64)
+        snaps: list[dict] = [{} for _ in tasks]
+        traces: list[list] = [[] for _ in tasks]
         for r in rows:
-            G[r["task"]] += np.frombuffer(r["g"], dtype=np.float64)
-            nviol[r["task"]] += r["n_violators"]
-        return G, nviol
-
-    def fit(self, tasks: list[Task] | None = None, *, step: float = STEP_SIZE,
-            reg: float = REG_PARAM, tol: float = TOLERANCE, trace: bool = False,
-            strict: bool = False) -> list[Fit]:
+            p = r["problem"]
+            for lim, run, w in zip(r["limits"], r["runs"], r["weights"]):
+                snaps[p][lim] = (run, np.frombuffer(w, dtype=np.float64).copy())
+            traces[p] = [tuple(x) for x in r["trace"]]
+        return snaps, traces
+
+    def fit(self, tasks: list[Task], *, step: float = STEP_SIZE, reg: float = REG_PARAM,
+            tol: float = TOLERANCE, trace: bool = False, strict: bool = False) -> list[Fit]:
         """Train every task; tasks sharing rows and labels train once, up to their largest limit.
 
         A task with no training rows or a single label gets ``error`` set (or
         raises with ``strict``). Weights equal single-task training up to
         float rounding of the sums.
         """
-        tasks = list(self.tasks if tasks is None else tasks)
+        tasks = list(tasks)
+        self._learn_names(tasks)
         problems: dict[tuple, list[int]] = {}
         for i, t in enumerate(tasks):
             problems.setdefault(self._problem(t), []).append(i)
-        reps = [tasks[idx[0]] for idx in problems.values()]
         members = list(problems.values())
-        limits = [sorted({int(tasks[i].iterations) for i in idx}) for idx in members]
+        reps = [tasks[idx[0]] for idx in members]
         stats = self.counts(reps)
-        dim = self.dimension()
         fits = [Fit(task=t) for t in tasks]
         active: list[int] = []
         for p, (rep, st) in enumerate(zip(reps, stats)):
-            for i in members[p]:
-                fits[i].n_train, fits[i].n_train_positive = st.n_train, st.n_train_positive
             error = None
             if st.n_train == 0:
                 error = "no training rows"
             elif st.n_train_positive in (0, st.n_train):
                 error = "training rows hold one label"
-            if error:
-                if strict:
-                    raise TrainingError(f"{rep.positive!r} vs {rep.negative!r}: {error}")
-                for i in members[p]:
-                    fits[i].error = error
-            else:
+            for i in members[p]:
+                fits[i].n_train, fits[i].n_train_positive = st.n_train, st.n_train_positive
+                fits[i].error = error
+            if error and strict:
+                raise TrainingError(f"{rep.positive!r} vs {rep.negative!r}: {error}")
+            if not error:
                 active.append(p)
-        W = {p: np.zeros(dim) for p in active}
-        done: dict[int, bool] = {p: False for p in active}
-        traces: dict[int, list] = {p: [] for p in active}
-        t = 0
-        max_limit = max((limits[p][-1] for p in active), default=0)
-        while t < max_limit:
-            running = [p for p in active if not done[p] and t < limits[p][-1]]
-            if not running:
-                break
-            t += 1
-            Wm = np.stack([W[p] for p in running])
-            G, nviol = self._gradients([reps[p] for p in running], Wm)
-            eta = step / math.sqrt(t)
-            for j, p in enumerate(running):
-                n = stats[p].n_train
-                new = W[p] * (1.0 - eta * reg)
-                new = new + eta * (G[j] / n)
-                diff = float(np.linalg.norm(new - W[p]))
-                norm = float(np.linalg.norm(new))
-                stop = t > 1 and diff < tol * max(norm, 1.0)
-                traces[p].append((t, int(nviol[j]), diff, norm, bool(stop)))
-                W[p] = new
-                if stop:
-                    done[p] = True
-                self._snapshot(fits, members[p], tasks, t, W[p], stop)
-        for p in active:
+        if not active:
+            return fits
+        run_tasks = [reps[p] for p in active]
+        n_train = [stats[p].n_train for p in active]
+        limits = [sorted({int(tasks[i].iterations) for i in members[p]}) for p in active]
+        if self.local:
+            snaps, traces = self._descend_in_task(run_tasks, n_train, limits, step, reg, tol)
+        else:
+            snaps, traces = descend(self._gradient_job(run_tasks), n_train, limits, self.dim,
+                                    step, reg, tol)
+        for j, p in enumerate(active):
             for i in members[p]:
-                if fits[i].weights is None:
-                    fits[i].iterations_run = t
-                    fits[i].weights = W[p].copy()
+                run, w = snaps[j][int(tasks[i].iterations)]
+                fits[i].iterations_run, fits[i].weights = run, w
                 if trace:
-                    fits[i].trace = [row for row in traces[p] if row[0] <= fits[i].iterations_run]
+                    fits[i].trace = [row for row in traces[j] if row[0] <= run]
         return fits
 
     def _problem(self, t: Task) -> tuple:
@@ -494,19 +617,14 @@ class TaskBlocks:
         neg = None if t.negative is None else self.lower[t.negative]
         return (self.lower[t.positive], neg, float(t.train_share), int(t.seed))
 
-    @staticmethod
-    def _snapshot(fits, members, tasks, t, w, stopped):
-        for i in members:
-            if fits[i].weights is None and (stopped or t == int(tasks[i].iterations)):
-                fits[i].iterations_run = t
-                fits[i].weights = w.copy()
-
     def evaluate(self, fits: list[Fit]) -> list[Counts]:
         """Held-out counts of trained tasks; untrained tasks get split sizes only."""
         trained = [f for f in fits if f.ok]
-        dim = trained[0].weights.shape[0] if trained else 0
         tasks = [f.task for f in fits]
-        W = np.stack([f.weights if f.ok else np.zeros(dim) for f in fits]) if trained else None
+        if not trained:
+            return self.counts(tasks)
+        dim = trained[0].weights.shape[0]
+        W = np.stack([f.weights if f.ok else np.zeros(dim) for f in fits])
         counts = self.counts(tasks, W)
         for f, c in zip(fits, counts):
             if not f.ok:

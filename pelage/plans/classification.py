@@ -138,18 +138,24 @@ def learning_curve(spark: SparkSession, root: str, positive: str = POSITIVE,
     )
 
 
-def _classes(examples: DataFrame) -> list[str]:
-    """Distinct non-empty class names, in code-point order (a short list: one per breed)."""
-    rows = examples.select("class_name").where(F.col("class_name") != "").distinct().collect()
-    return sorted(r[0] for r in rows)
+def _per_class(spark: SparkSession, root: str, make_tasks) -> tuple[list[Fit], list[Counts]]:
+    """Train tasks built from the store's class names, reading and packing the store once.
+
+    The class list is read from the packed blocks (one name per breed plus
+    stray spellings), so the feature files are parsed a single time.
+    """
+    with TaskBlocks(examples_of(spark, root)) as blocks:
+        classes = [c for c in blocks.class_names() if c != ""]
+        tasks = make_tasks(classes)
+        if not tasks:
+            return [], []
+        fits = blocks.fit(tasks, strict=False)
+        return fits, blocks.evaluate(fits)
 
 
 def learning_curve_grid(spark: SparkSession, root: str, shares=CURVE_SHARES) -> DataFrame:
     """One-vs-rest learning curves for every class in the store."""
-    examples = examples_of(spark, root)
-    classes = _classes(examples)
-    tasks = [Task(c, None, s) for c in classes for s in shares]
-    fits, counts = run_tasks(examples, tasks) if tasks else ([], [])
+    fits, counts = _per_class(spark, root, lambda cs: [Task(c, None, s) for c in cs for s in shares])
     rows = [(f.task.positive, float(f.task.train_share)) + _result_row(f, c)[2:]
             for f, c in zip(fits, counts)]
     return spark.createDataFrame(
@@ -160,18 +166,15 @@ def learning_curve_grid(spark: SparkSession, root: str, shares=CURVE_SHARES) ->
 
 def one_vs_one_all_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy for every pair of classes, to find which breeds the features confuse."""
-    examples = examples_of(spark, root)
-    classes = _classes(examples)
-    tasks = [Task(a, b) for i, a in enumerate(classes) for b in classes[i + 1:]]
-    fits, counts = run_tasks(examples, tasks) if tasks else ([], [])
+    fits, counts = _per_class(
+        spark, root, lambda cs: [Task(a, b) for i, a in enumerate(cs) for b in cs[i + 1:]]
+    )
     return spark.createDataFrame([_result_row(f, c) for f, c in zip(fits, counts)], RESULT_SCHEMA)
 
 
 def one_vs_rest_all_classes(spark: SparkSession, root: str) -> DataFrame:
     """One-vs-rest accuracy for every class at the default split."""
-    examples = examples_of(spark, root)
-    tasks = [Task(c) for c in _classes(examples)]
-    fits, counts = run_tasks(examples, tasks) if tasks else ([], [])
+    fits, counts = _per_class(spark, root, lambda cs: [Task(c) for c in cs])
     rows = []
     for f, c in zip(fits, counts):
         r = _result_row(f, c)

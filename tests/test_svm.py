@@ -155,3 +155,25 @@ def test_iteration_snapshots_match_separate_runs(store):
             alone = blocks.fit([t], strict=True)[0]
             assert f.iterations_run == alone.iterations_run == t.iterations
             np.testing.assert_array_equal(f.weights, alone.weights)
+
+
+def test_distributed_iterations_equal_in_task(store, monkeypatch):
+    from pelage.operators import svm
+
+    examples, _rows = store
+    tasks = [Task("heath_terrier", "pebble_terrier"), Task("pug", iterations=30)]
+    with TaskBlocks(examples, tasks) as blocks:
+        assert blocks.local
+        local = blocks.fit(tasks, trace=True)
+        local_counts = blocks.evaluate(local)
+    monkeypatch.setattr(svm, "BYTES_PER_PARTITION", 64 * 1024)
+    spread = examples.repartition(4)
+    with TaskBlocks(spread, tasks, rows_per_block=3) as blocks:
+        assert not blocks.local and blocks.n_partitions > 1
+        dist = blocks.fit(tasks, trace=True)
+        dist_counts = blocks.evaluate(dist)
+    for a, b, ca, cb in zip(local, dist, local_counts, dist_counts):
+        assert a.iterations_run == b.iterations_run
+        np.testing.assert_allclose(a.weights, b.weights, rtol=1e-9, atol=1e-12)
+        assert [r[:2] for r in a.trace] == [r[:2] for r in b.trace]
+        assert (ca.tp, ca.fp, ca.fn, ca.tn) == (cb.tp, cb.fp, cb.fn, cb.tn)
