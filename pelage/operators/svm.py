@@ -125,11 +125,18 @@ def _matrix(features: pa.Array) -> np.ndarray:
 
 
 def _pack_blocks(batches, rows_per_block: int):
-    """Re-chunk example rows into dense blocks of at most ``rows_per_block`` rows."""
+    """Re-chunk example rows into dense blocks of at most ``rows_per_block`` rows.
+
+    Rows are ordered by lower-cased class inside each input batch, so every
+    class occupies contiguous row ranges of a block.
+    """
     for batch in batches:
         n = batch.num_rows
         if n == 0:
             continue
+        order = np.argsort(np.asarray(batch.column("class_lower").to_pylist(), dtype=object),
+                           kind="stable")
+        batch = batch.take(pa.array(order))
         X = _matrix(batch.column("features"))
         U = _matrix(batch.column("u"))
         classes = batch.column("class_lower")
@@ -159,18 +166,77 @@ def _block_arrays(batch: pa.RecordBatch, i: int, n_seeds: int):
     return X, U, classes
 
 
-def _memberships(classes, U, params):
-    """Per task and row: selected, on the training side, and positive."""
-    uniq, inverse = np.unique(np.asarray(classes, dtype=object), return_inverse=True)
-    pos = np.array([[p in c for c in uniq] for p in params["pos"]], dtype=bool).reshape(-1, len(uniq))
-    neg = np.array(
-        [[True] * len(uniq) if q is None else [q in c for c in uniq] for q in params["neg"]],
-        dtype=bool,
-    ).reshape(-1, len(uniq))
-    positive = pos[:, inverse]
-    selected = positive | neg[:, inverse]
-    train = U[:, params["seed_index"]].T < params["share"][:, None]
-    return selected, train, positive
+class _Block:
+    """One packed block with the memberships of a task list.
+
+    ``selected``, ``train`` and ``z`` are ``(tasks, rows)``; ``chosen`` says
+    which of the block's classes each task selects, and ``ranges`` gives each
+    class's contiguous rows. Tasks selecting much of the block share one dense
+    product over all rows; the others are handled class by class, one product
+    per class over the tasks that select it, so a pair of classes costs work
+    in proportion to its own rows only.
+    """
+
+    #: A task selecting at most this share of a block's rows works on its
+    #: class ranges alone; others use one dense product with all such tasks.
+    SPARSE_SHARE = 0.25
+
+    def __init__(self, X, U, classes, params):
+        self.X = X
+        uniq, starts, counts = np.unique(np.asarray(classes, dtype=object),
+                                          return_index=True, return_counts=True)
+        order = np.argsort(starts)
+        uniq, starts, counts = uniq[order], starts[order], counts[order]
+        inverse = np.repeat(np.arange(len(uniq)), counts)
+        pos = np.array([[p in c for c in uniq] for p in params["pos"]], dtype=bool).reshape(-1, len(uniq))
+        neg = np.array(
+            [[True] * len(uniq) if q is None else [q in c for c in uniq] for q in params["neg"]],
+            dtype=bool,
+        ).reshape(-1, len(uniq))
+        self.ranges = list(zip(starts.tolist(), (starts + counts).tolist()))
+        self.chosen = pos | neg
+        self.positive = pos[:, inverse]
+        self.selected = self.chosen[:, inverse]
+        self.train = U[:, params["seed_index"]].T < params["share"][:, None]
+        self.member = self.selected & self.train
+        self.z = np.where(self.positive, 1.0, -1.0)
+        share = self.selected.sum(axis=1) / max(1, X.shape[0])
+        self.dense = np.nonzero(share > self.SPARSE_SHARE)[0]
+        sparse = np.nonzero((share <= self.SPARSE_SHARE) & (share > 0))[0]
+        self.by_class = []
+        for c, (lo, hi) in enumerate(self.ranges):
+            tasks = sparse[self.chosen[sparse, c]]
+            if len(tasks):
+                self.by_class.append((lo, hi, tasks))
+
+    def gradient(self, W, rows=None):
+        """Subgradient sums and violator counts for weights ``W`` of tasks ``rows``."""
+        rows = np.arange(W.shape[0]) if rows is None else np.asarray(rows)
+        G = np.zeros((len(rows), self.X.shape[1]))
+        nviol = np.zeros(len(rows), dtype=np.int64)
+        where = {int(t): j for j, t in enumerate(rows)}
+        dense = [t for t in self.dense if int(t) in where]
+        if dense:
+            js = [where[int(t)] for t in dense]
+            z = self.z[dense]
+            viol = self.member[dense] & (z * (W[js] @ self.X.T) < 1.0)
+            G[js] = np.where(viol, z, 0.0) @ self.X
+            nviol[js] = viol.sum(axis=1)
+        if self.by_class:
+            slot = np.full(self.z.shape[0], -1)
+            slot[rows] = np.arange(len(rows))
+            for lo, hi, tasks in self.by_class:
+                js = slot[tasks]
+                keep = js >= 0
+                if not keep.any():
+                    continue
+                tasks, js = tasks[keep], js[keep]
+                Xc = self.X[lo:hi]
+                zc = self.z[tasks, lo:hi]
+                viol = self.member[tasks, lo:hi] & (zc * (W[js] @ Xc.T) < 1.0)
+                G[js] += np.where(viol, zc, 0.0) @ Xc
+                nviol[js] += viol.sum(axis=1)
+        return G, nviol
 
 
 def _gradient_partials(batches, params_bc):
@@ -183,14 +249,9 @@ def _gradient_partials(batches, params_bc):
     for batch in batches:
         for i in range(batch.num_rows):
             X, U, classes = _block_arrays(batch, i, params["n_seeds"])
-            selected, train, positive = _memberships(classes, U, params)
-            z = np.where(positive, 1.0, -1.0)
-            margins = W @ X.T
-            viol = selected & train & (z * margins < 1.0)
-            coef = np.where(viol, z, 0.0)
-            partial = coef @ X
+            partial, nviol = _Block(X, U, classes, params).gradient(W)
             G = partial if G is None else G + partial
-            violators += viol.sum(axis=1)
+            violators += nviol
     if G is None:
         return
     yield pa.RecordBatch.from_pydict(
@@ -242,7 +303,8 @@ def _count_partials(batches, params_bc):
         for i in range(batch.num_rows):
             seen = True
             X, U, classes = _block_arrays(batch, i, params["n_seeds"])
-            selected, train, positive = _memberships(classes, U, params)
+            block = _Block(X, U, classes, params)
+            selected, train, positive = block.selected, block.train, block.positive
             tr = selected & train
             te = selected & ~train
             c[:, 0] += tr.sum(1)
@@ -313,64 +375,60 @@ def descend(gradient, n_train, limits, dim: int, step: float = STEP_SIZE,
     ``(t, n_violators, update_norm, weight_norm, stopped)``.
     """
     n_problems = len(n_train)
-    W = [np.zeros(dim) for _ in range(n_problems)]
-    done = [False] * n_problems
+    W = np.zeros((n_problems, dim))
+    counts = np.asarray(n_train, dtype=np.float64)
+    done = np.zeros(n_problems, dtype=bool)
+    last = np.array([lims[-1] for lims in limits], dtype=np.int64)
     snaps: list[dict] = [{lim: (0, W[p].copy()) for lim in limits[p] if lim <= 0}
                          for p in range(n_problems)]
     traces: list[list] = [[] for _ in range(n_problems)]
-    max_limit = max((lims[-1] for lims in limits), default=0)
+    max_limit = int(last.max()) if n_problems else 0
     t = 0
     while t < max_limit:
-        running = [p for p in range(n_problems) if not done[p] and t < limits[p][-1]]
-        if not running:
+        running = np.nonzero(~done & (t < last))[0]
+        if not len(running):
             break
         t += 1
-        G, nviol = gradient(running, np.stack([W[p] for p in running]))
+        G, nviol = gradient(running.tolist(), W[running])
         eta = step / math.sqrt(t)
-        for j, p in enumerate(running):
-            new = W[p] * (1.0 - eta * reg) + eta * (G[j] / n_train[p])
-            diff = float(np.linalg.norm(new - W[p]))
-            norm = float(np.linalg.norm(new))
-            stop = t > 1 and diff < tol * max(norm, 1.0)
-            traces[p].append((t, int(nviol[j]), diff, norm, bool(stop)))
-            W[p] = new
+        old = W[running]
+        new = old * (1.0 - eta * reg) + eta * (G / counts[running][:, None])
+        diff = np.linalg.norm(new - old, axis=1)
+        norm = np.linalg.norm(new, axis=1)
+        stop = (diff < tol * np.maximum(norm, 1.0)) if t > 1 else np.zeros(len(running), dtype=bool)
+        W[running] = new
+        for j, p in enumerate(running.tolist()):
+            traces[p].append((t, int(nviol[j]), float(diff[j]), float(norm[j]), bool(stop[j])))
             for lim in limits[p]:
-                if lim not in snaps[p] and (stop or lim == t):
-                    snaps[p][lim] = (t, new.copy())
-            done[p] = done[p] or stop
+                if lim not in snaps[p] and (stop[j] or lim == t):
+                    snaps[p][lim] = (t, new[j].copy())
+        done[running] |= stop
     return snaps, traces
 
 
-def _local_memberships(blocks, params):
-    out = []
-    for X, U, classes in blocks:
-        selected, train, positive = _memberships(classes, U, params)
-        out.append((X, selected & train, np.where(positive, 1.0, -1.0)))
-    return out
-
-
 def _train_in_task(batches, params_bc):
-    """All iterations of all problems inside one task, over blocks held in memory."""
+    """All iterations of all problems inside one task, over the rows held in memory.
+
+    The partition's blocks are merged into one block ordered by class, so
+    each class is one contiguous range for the whole run.
+    """
     params = params_bc.value
-    blocks = []
+    parts = []
     for batch in batches:
         for i in range(batch.num_rows):
-            blocks.append(_block_arrays(batch, i, params["n_seeds"]))
-    if not blocks:
+            parts.append(_block_arrays(batch, i, params["n_seeds"]))
+    if not parts:
         return
-    prepared = _local_memberships(blocks, params)
+    classes = np.concatenate([np.asarray(c, dtype=object) for _x, _u, c in parts])
+    order = np.argsort(classes, kind="stable")
+    X = np.concatenate([x for x, _u, _c in parts])[order]
+    U = np.concatenate([u for _x, u, _c in parts])[order]
+    block = _Block(X, U, classes[order].tolist(), params)
+    del parts
     dim = params["dim"]
 
     def gradient(running, W):
-        G = np.zeros((len(running), dim))
-        nviol = np.zeros(len(running), dtype=np.int64)
-        for X, member, z in prepared:
-            m = member[running]
-            zr = z[running]
-            viol = m & (zr * (W @ X.T) < 1.0)
-            G += np.where(viol, zr, 0.0) @ X
-            nviol += viol.sum(axis=1)
-        return G, nviol
+        return block.gradient(W, running)
 
     snaps, traces = descend(gradient, params["n_train"], params["limits"], dim,
                             params["step"], params["reg"], params["tol"])
