@@ -21,22 +21,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_vector(value) -> Column:
-    """Struct ``(valid boolean, n_values int, features array<double>)`` for JSON text.
-
-    ``valid`` is false for empty text, ``[]``, null elements, nested arrays,
-    strings, NaN or Infinity, missing commas, text cut short and text after
-    the closing bracket; ``n_values`` and ``features`` are then null. Each
-    number becomes the nearest double.
-    """
-    text = _col(value)
-    parsed = F.from_json(text, "array<double>", _STRICT_JSON)
+def _checks(text: Column, parsed: Column) -> Column:
+    """Struct ``(valid, n_values, features)`` from the text and its parsed array."""
     trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    finite = F.forall(parsed, lambda x: x.isNotNull() & (F.abs(x) != F.lit(float("inf"))))
+    inf = F.lit(float("inf"))
+    # NaN and Infinity tokens already fail the strict parse; what is left to
+    # refuse is null elements (compacting changes the size) and numbers too
+    # large for a double (the extremes become infinite).
     valid = (
         parsed.isNotNull()
         & (F.size(parsed) >= 1)
-        & finite
+        & (F.size(F.array_compact(parsed)) == F.size(parsed))
+        & (F.array_max(parsed) < inf)
+        & (F.array_min(parsed) > -inf)
         & (F.instr(trimmed, "]") == F.length(trimmed))
     )
     valid = F.coalesce(valid, F.lit(False))
@@ -47,6 +44,29 @@ def parse_vector(value) -> Column:
     )
 
 
+def parse_vector(value) -> Column:
+    """Struct ``(valid boolean, n_values int, features array<double>)`` for JSON text.
+
+    ``valid`` is false for empty text, ``[]``, null elements, nested arrays,
+    strings, NaN or Infinity, missing commas, text cut short and text after
+    the closing bracket; ``n_values`` and ``features`` are then null. Each
+    number becomes the nearest double. As one expression it may parse the
+    text more than once; :func:`with_parsed_vector` parses it once.
+    """
+    text = _col(value)
+    return _checks(text, F.from_json(text, "array<double>", _STRICT_JSON))
+
+
+def with_parsed_vector(df, value: str = "value", name: str = "v"):
+    """``df`` plus the :func:`parse_vector` struct as column ``name``, parsing each text once.
+
+    The parsed array is staged in its own projection; Spark keeps that
+    projection separate because collapsing it would repeat the parse.
+    """
+    staged = df.withColumn("_parsed", F.from_json(F.col(value), "array<double>", _STRICT_JSON))
+    return staged.withColumn(name, _checks(F.col(value), F.col("_parsed"))).drop("_parsed")
+
+
 def serialize_vector(features) -> Column:
     """JSON array text of a vector that parses back to the same doubles, bit for bit.
 

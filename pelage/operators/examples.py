@@ -8,7 +8,8 @@ length. Every other version is given a status saying why it was left out.
 
 Deduplication shuffles once, on ``path``. Picking the latest version uses a
 rank-1 window, which Spark turns into a partial group limit before the shuffle,
-so repeated versions of a path in one input split are cut map-side.
+so repeated versions of a path in one input split are cut map-side. Text is
+parsed in the scan tasks, once per row, before that shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pelage.config import FEATURE_LENGTH, FEATURES_MARKER
 from pelage.functions.paths import class_from_path, example_id, is_marker
-from pelage.functions.vectors import parse_vector
+from pelage.functions.vectors import with_parsed_vector
 
 #: Status values, in the order they are tested.
 STATUSES = ("marker", "not_json", "superseded", "invalid", "wrong_length", "ok")
@@ -42,20 +43,20 @@ def latest_versions(feature_files: DataFrame) -> DataFrame:
 
 
 def parse_versions(feature_files: DataFrame) -> DataFrame:
-    """One row per distinct ``(path, modification_time)`` with the parsed vector."""
-    w = Window.partitionBy("path", "modification_time").orderBy(F.col("length"))
-    distinct = (
-        feature_files.withColumn("_copy", F.row_number().over(w))
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
-    )
-    parsed = parse_vector("value")
+    """One row per distinct ``(path, modification_time)`` with the parsed vector.
+
+    Text is parsed before copies are dropped: each row is parsed once, in the
+    scan's own tasks, and the shuffle carries doubles rather than JSON text.
+    """
+    rows = with_parsed_vector(feature_files.select("path", "modification_time", "value")).drop("value")
+    w = Window.partitionBy("path", "modification_time").orderBy(F.col("v.n_values"))
+    distinct = rows.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1)
     return distinct.select(
         "path",
         "modification_time",
-        parsed["valid"].alias("valid"),
-        parsed["n_values"].alias("n_values"),
-        parsed["features"].alias("features"),
+        F.col("v.valid").alias("valid"),
+        F.col("v.n_values").alias("n_values"),
+        F.col("v.features").alias("features"),
     )
 
 
@@ -104,10 +105,9 @@ def load_examples(feature_files: DataFrame, dimension: int = FEATURE_LENGTH,
     rows = _json_paths(feature_files)
     if as_of is not None:
         rows = rows.where(F.col("modification_time") <= F.lit(as_of))
-    latest = latest_versions(rows.select("path", "modification_time", "value"))
-    parsed = parse_vector("value")
+    parsed = with_parsed_vector(rows.select("path", "modification_time", "value")).drop("value")
     kept = (
-        latest.select("path", "modification_time", parsed.alias("v"))
+        latest_versions(parsed)
         .where(F.col("v.valid") & (F.col("v.n_values") == dimension))
         .select("path", "modification_time", F.col("v.features").alias("features"))
     )
@@ -135,9 +135,11 @@ def feature_versions(feature_files: DataFrame) -> DataFrame:
 
 def vector_length_profile(feature_files: DataFrame) -> DataFrame:
     """Latest ``.json`` versions counted by vector length; null groups unparsable text."""
-    latest = latest_versions(_json_paths(feature_files).select("path", "modification_time", "value"))
+    lengths = with_parsed_vector(
+        _json_paths(feature_files).select("path", "modification_time", "value")
+    ).select("path", "modification_time", F.col("v.n_values").alias("n_values"))
     return (
-        latest.select(parse_vector("value")["n_values"].alias("n_values"))
+        latest_versions(lengths).select("n_values")
         .groupBy("n_values")
         .agg(F.count(F.lit(1)).alias("n_files"))
     )

@@ -12,7 +12,7 @@ from pelage.config import FEATURE_LENGTH
 from pelage.functions.matching import binary_label, name_matches, selects
 from pelage.functions.paths import class_from_path, feature_path_for, image_path_for, is_marker
 from pelage.functions.split import split_side
-from pelage.functions.vectors import parse_vector, serialize_vector
+from pelage.functions.vectors import serialize_vector, with_parsed_vector
 from pelage.operators import examples as ex
 from pelage.runtime import fresh_dir
 from pelage.sinks.files import assert_unique_targets, read_text_file, write_files
@@ -120,10 +120,10 @@ def write_features(spark: SparkSession, root: str, out_dir: str | None = None) -
     assert_unique_targets(rows, "feature_path")
     write_files(rows, "feature_path", "value").count()
     listed = _as_listed(out_dir)
-    back = read_feature_objects(spark, out_dir)
+    back = with_parsed_vector(read_feature_objects(spark, out_dir))
     return back.select(
         F.concat(F.lit(out_dir), F.col("path").substr(len(listed) + 1, 2**31 - 1)).alias("feature_path"),
-        parse_vector("value")["features"].alias("features"),
+        F.col("v.features").alias("features"),
     )
 
 
