@@ -47,6 +47,9 @@ ROWS_PER_BLOCK = 1024
 #: Target size of one partition of the cached training blocks.
 BYTES_PER_PARTITION = 128 * 1024 * 1024
 
+#: Largest weight matrix broadcast per iteration; more tasks train in successive groups.
+MAX_WEIGHT_BYTES = 64 * 1024 * 1024
+
 
 class TrainingError(ValueError):
     """A task cannot be trained: no rows, one label, or ragged vectors."""
@@ -654,14 +657,20 @@ class TaskBlocks:
                 active.append(p)
         if not active:
             return fits
-        run_tasks = [reps[p] for p in active]
-        n_train = [stats[p].n_train for p in active]
-        limits = [sorted({int(tasks[i].iterations) for i in members[p]}) for p in active]
-        if self.local:
-            snaps, traces = self._descend_in_task(run_tasks, n_train, limits, step, reg, tol)
-        else:
-            snaps, traces = descend(self._gradient_job(run_tasks), n_train, limits, self.dim,
-                                    step, reg, tol)
+        group = max(1, MAX_WEIGHT_BYTES // (8 * max(1, self.dim)))
+        snaps, traces = [], []
+        for start in range(0, len(active), group):
+            chunk = active[start:start + group]
+            run_tasks = [reps[p] for p in chunk]
+            n_train = [stats[p].n_train for p in chunk]
+            limits = [sorted({int(tasks[i].iterations) for i in members[p]}) for p in chunk]
+            if self.local:
+                s_part, t_part = self._descend_in_task(run_tasks, n_train, limits, step, reg, tol)
+            else:
+                s_part, t_part = descend(self._gradient_job(run_tasks), n_train, limits, self.dim,
+                                         step, reg, tol)
+            snaps += s_part
+            traces += t_part
         for j, p in enumerate(active):
             for i in members[p]:
                 run, w = snaps[j][int(tasks[i].iterations)]
@@ -682,8 +691,12 @@ class TaskBlocks:
         if not trained:
             return self.counts(tasks)
         dim = trained[0].weights.shape[0]
-        W = np.stack([f.weights if f.ok else np.zeros(dim) for f in fits])
-        counts = self.counts(tasks, W)
+        group = max(1, MAX_WEIGHT_BYTES // (8 * max(1, dim)))
+        counts = []
+        for start in range(0, len(fits), group):
+            part = fits[start:start + group]
+            W = np.stack([f.weights if f.ok else np.zeros(dim) for f in part])
+            counts += self.counts([f.task for f in part], W)
         for f, c in zip(fits, counts):
             if not f.ok:
                 c.tp = c.fp = c.fn = c.tn = None

@@ -177,3 +177,19 @@ def test_distributed_iterations_equal_in_task(store, monkeypatch):
         np.testing.assert_allclose(a.weights, b.weights, rtol=1e-9, atol=1e-12)
         assert [r[:2] for r in a.trace] == [r[:2] for r in b.trace]
         assert (ca.tp, ca.fp, ca.fn, ca.tn) == (cb.tp, cb.fp, cb.fn, cb.tn)
+
+
+def test_task_groups_bound_the_weight_broadcast(store, monkeypatch):
+    from pelage.operators import svm
+
+    examples, _rows = store
+    tasks = [Task(c) for c in ("heath_terrier", "pug", "hound")] + [Task("heath_terrier", "pebble_terrier")]
+    whole, whole_counts = train(examples, tasks)
+    monkeypatch.setattr(svm, "MAX_WEIGHT_BYTES", 8 * 4096)
+    grouped, grouped_counts = train(examples, tasks)
+    assert sum(f.ok for f in whole) >= 2
+    for a, b, ca, cb in zip(whole, grouped, whole_counts, grouped_counts):
+        assert a.ok == b.ok and a.iterations_run == b.iterations_run
+        if a.ok:
+            np.testing.assert_allclose(a.weights, b.weights, rtol=1e-9, atol=1e-12)
+        assert (ca.tp, ca.fp, ca.fn, ca.tn) == (cb.tp, cb.fp, cb.fn, cb.tn)
