@@ -61,14 +61,9 @@ def write_feature_files(featurized: DataFrame, write_root: str | None) -> int:
     return write_files(targets, "target", "text").count()
 
 
-def featurize_objects(objects: DataFrame, spec, write_root: str | None,
-                      quarantine_dir: str | None = None) -> DataFrame:
-    """Featurize decodable objects, write their files and quarantine the rest.
-
-    Returns the persisted ``image_path, feature_path, features`` rows, so the
-    network runs once per image even though the rows are both written and
-    returned.
-    """
+def _featurize_and_write(objects: DataFrame, spec, write_root: str | None,
+                         quarantine_dir: str | None = None):
+    """``(outcome, done)``: the persisted network outcome and the rows whose files were written."""
     outcome = stable(featurize(objects, spec))
     if quarantine_dir:
         outcome.where(F.col("error").isNotNull()).select(
@@ -80,7 +75,18 @@ def featurize_objects(objects: DataFrame, spec, write_root: str | None,
         "features",
     )
     write_feature_files(done, write_root)
-    return done
+    return outcome, done
+
+
+def featurize_objects(objects: DataFrame, spec, write_root: str | None,
+                      quarantine_dir: str | None = None) -> DataFrame:
+    """Featurize decodable objects, write their files and quarantine the rest.
+
+    Returns the persisted ``image_path, feature_path, features`` rows, so the
+    network runs once per image even though the rows are both written and
+    returned.
+    """
+    return _featurize_and_write(objects, spec, write_root, quarantine_dir)[1]
 
 
 def featurize_images(spark: SparkSession, root: str, spec=None,
@@ -199,9 +205,9 @@ def incremental_featurize(spark: SparkSession, root: str, spec=None, state_dir:
                 pending.where(F.col("round") == r).select(F.col("image_path").alias("path")),
                 "path", "left_semi",
             )
-            out = featurize_objects(chosen, spec or QuadrantMeans(), f"{state_dir}/features")
+            outcome, out = _featurize_and_write(chosen, spec or QuadrantMeans(), f"{state_dir}/features")
             out.write.mode("append").parquet(ledger_path)
-            out.unpersist()
+            outcome.unpersist()
     pending.unpersist()
     ledger = _read_ledger(spark, ledger_path)
     wanted = missing_feature_rows(objects, catalog.feature_files(spark, root)).select("image_path")

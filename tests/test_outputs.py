@@ -140,3 +140,17 @@ def test_featurize_stream_matches_batch_job(spark, sf01, tmp_path):
 @pytest.mark.parametrize("job", [store.orphan_features, store.class_coverage])
 def test_audits_run_on_odd_tables(spark, odd, job):
     assert job(spark, odd).count() >= 0
+
+
+def test_incremental_featurize_does_each_image_once(spark, sf01, tmp_path):
+    from pelage.plans.featurization import incremental_featurize, missing_features
+
+    state = str(tmp_path / "state")
+    first = sorted(map(tuple, incremental_featurize(spark, sf01, state_dir=state).collect()))
+    files = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{state}/features/**/*.json", recursive=True)}
+    assert len(files) == len(first) > 0
+    wanted = {r["image_path"] for r in missing_features(spark, sf01).collect()}
+    assert {r[0] for r in first} <= wanted
+    again = sorted(map(tuple, incremental_featurize(spark, sf01, state_dir=state).collect()))
+    assert again == first
+    assert {p: os.stat(p).st_mtime_ns for p in files} == files
