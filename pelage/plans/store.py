@@ -256,6 +256,33 @@ def labeled_vectors(spark: SparkSession, root: str, positive: str = POSITIVE,
 
 
 
+def copy_named_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Examples whose file name marks a copy, with the class the copy mark hides.
+
+    A name ending in `` (n)`` or ``_copy`` before its suffixes is a copy; the
+    class rule then yields a stray class (``pug_877_copy.jpg.json`` is class
+    ``pug_877``). Each such example is listed with ``original_id`` (the id
+    without the copy mark), ``original_class`` (the class of that name) and
+    whether the original is itself in the store. One join on the id, which is
+    unique per example.
+    """
+    examples = _examples(spark, root).select("id", "class_name")
+    original = F.regexp_replace(
+        F.regexp_replace(F.col("id"), r" \(\d+\)(\.[^/]*)$", "$1"), r"_copy(\.[^/]*)$", "$1"
+    )
+    copies = examples.select("id", "class_name", original.alias("original_id")).where(
+        F.col("original_id") != F.col("id")
+    )
+    present = examples.select(F.col("id").alias("original_id"), F.lit(True).alias("present"))
+    return copies.join(present, "original_id", "left").select(
+        "id",
+        "class_name",
+        "original_id",
+        class_from_path("original_id").alias("original_class"),
+        F.coalesce(F.col("present"), F.lit(False)).alias("original_present"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same jobs stated in DuckDB SQL over views named after the source tables
 # ---------------------------------------------------------------------------
@@ -349,3 +376,15 @@ names AS (SELECT class_name, count(*)::BIGINT AS n FROM examples WHERE class_nam
 SELECT a.class_name AS contained, b.class_name AS container, b.n AS n_container
 FROM names a JOIN names b
   ON a.class_name <> b.class_name AND contains(lower(b.class_name), lower(a.class_name))"""
+
+COPY_NAMED_EXAMPLES_SQL = f"""WITH {ex.examples_sql()},
+copies AS (
+  SELECT id, class_name,
+         regexp_replace(regexp_replace(id, ' \\([0-9]+\\)(\\.[^/]*)$', '\\1'),
+                        '_copy(\\.[^/]*)$', '\\1') AS original_id
+  FROM examples
+)
+SELECT c.id, c.class_name, c.original_id, {ex.CLASS_SQL.format(p='c.original_id')} AS original_class,
+       e.id IS NOT NULL AS original_present
+FROM copies c LEFT JOIN examples e ON e.id = c.original_id
+WHERE c.original_id <> c.id"""

@@ -38,6 +38,7 @@ CASES = {
     "class_coverage": (store.class_coverage, store.CLASS_COVERAGE_SQL),
     "count_examples": (store.count_examples, store.COUNT_EXAMPLES_SQL),
     "class_counts": (store.class_counts, store.CLASS_COUNTS_SQL),
+    "copy_named_examples": (store.copy_named_examples, store.COPY_NAMED_EXAMPLES_SQL),
 }
 
 TABLES = ("feature_files", "image_objects", "class_tasks", "image_requests")
