@@ -123,6 +123,41 @@ def rejected_versions(feature_files: DataFrame, dimension: int = FEATURE_LENGTH)
     )
 
 
+class ParsedStore:
+    """Every feature file version parsed once, feeding both the example table and the quarantine.
+
+    Jobs that need the examples and must also record the rejected versions
+    use this instead of parsing the text twice. The parsed versions are
+    persisted (checkpointed when the session names a checkpoint folder) until
+    :meth:`release`.
+    """
+
+    def __init__(self, feature_files: DataFrame, dimension: int = FEATURE_LENGTH,
+                 features_marker: str = FEATURES_MARKER):
+        from pelage.runtime import stable
+
+        self.versions = stable(version_status(feature_files, dimension))
+        self.features_marker = features_marker
+
+    def examples(self) -> DataFrame:
+        ok = self.versions.where(F.col("status") == "ok")
+        return _named(ok.select("path", "modification_time", "features"), self.features_marker)
+
+    def rejected(self) -> DataFrame:
+        return self.versions.where(F.col("status") != "ok").select(
+            "path", "modification_time", "n_values", F.col("status").alias("reason")
+        )
+
+    def release(self) -> None:
+        self.versions.unpersist()
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        self.release()
+
+
 def feature_versions(feature_files: DataFrame) -> DataFrame:
     """Per path: rows (repeats counted), distinct versions, first and last write."""
     return feature_files.groupBy("path").agg(

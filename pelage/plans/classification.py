@@ -17,7 +17,7 @@ from pelage.config import ITERATIONS, SPLIT_SEED, TRAIN_SHARE
 from pelage.functions.matching import binary_label, selects
 from pelage.functions.report import with_report
 from pelage.functions.split import split_side
-from pelage.operators.examples import load_examples, rejected_versions
+from pelage.operators.examples import ParsedStore, load_examples
 from pelage.operators.svm import Counts, Fit, Task, TaskBlocks, TrainingError, score, train
 from pelage.runtime import fresh_dir
 from pelage.sinks.files import write_text_file
@@ -75,12 +75,11 @@ def report_text(spark: SparkSession, row: tuple, style: str = "short") -> str |
 def classify(spark: SparkSession, root: str, task: Task, out_dir: str | None = None,
              style: str = "short") -> DataFrame:
     """Train one task, write its report and the quarantine of rejected files, return its result row."""
-    feature_files = catalog.feature_files(spark, root)
-    examples = load_examples(feature_files)
-    fits, counts = train(examples, [task], strict=True)
-    row = _result_row(fits[0], counts[0])
     out_dir = out_dir or fresh_dir(spark, "classify")
-    rejected_versions(feature_files).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    with ParsedStore(catalog.feature_files(spark, root)) as parsed:
+        fits, counts = train(parsed.examples(), [task], strict=True)
+        parsed.rejected().write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    row = _result_row(fits[0], counts[0])
     text = report_text(spark, row, style)
     if text is not None:
         write_text_file(spark, f"{out_dir}/resultat.txt", text)
