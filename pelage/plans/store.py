@@ -255,6 +255,13 @@ def labeled_vectors(spark: SparkSession, root: str, positive: str = POSITIVE,
     return rows
 
 
+def as_ml_vectors(labeled):
+    """``label, features`` with ``features`` as a dense ``pyspark.ml`` vector, for ML estimators."""
+    from pyspark.ml.functions import array_to_vector
+
+    return labeled.withColumn("features", array_to_vector("features"))
+
+
 
 def copy_named_examples(spark: SparkSession, root: str) -> DataFrame:
     """Examples whose file name marks a copy, with the class the copy mark hides.

@@ -86,3 +86,8 @@ def test_job_equals_sql(spark, folder, duck, name):
     assert [d[0] for d in cur.description] == df.columns
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_labeled_vectors_hand_off_to_ml(spark):
+    rows = store.as_ml_vectors(store.labeled_vectors(spark, data_dir("sf0.01"))).collect()
+    assert rows and all(len(r["features"]) == 4096 and r["label"] in (0.0, 1.0) for r in rows)
