@@ -124,7 +124,7 @@ def resolve_requests(image_requests: DataFrame, image_objects: DataFrame,
     )
     objects = image_objects.select(
         F.col("path").alias("candidate"), is_marker("path").alias("marker")
-    ).dropDuplicates(["candidate"])
+    )
     matched = candidates.join(objects, "candidate", "inner")
     best = matched.groupBy("request_id", "position").agg(
         F.min_by(F.struct("candidate", "marker"), F.col("rank")).alias("hit")
