@@ -13,6 +13,7 @@ from pelage.functions.matching import binary_label, name_matches, selects
 from pelage.functions.paths import class_from_path, feature_path_for, image_path_for, is_marker
 from pelage.functions.split import split_side
 from pelage.functions.vectors import serialize_vector, with_parsed_vector
+from pelage.operators import drift
 from pelage.operators import examples as ex
 from pelage.runtime import fresh_dir
 from pelage.sinks.files import assert_unique_targets, read_text_file, write_files
@@ -290,6 +291,15 @@ def copy_named_examples(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC upload month and vector dimension: count, mean and spread, against all months.
+
+    A month whose means sit several overall standard deviations away on many
+    dimensions marks features made by another network or preprocessing.
+    """
+    return drift.feature_drift(_examples(spark, root))
+
 # ---------------------------------------------------------------------------
 # The same jobs stated in DuckDB SQL over views named after the source tables
 # ---------------------------------------------------------------------------
@@ -395,3 +405,22 @@ SELECT c.id, c.class_name, c.original_id, {ex.CLASS_SQL.format(p='c.original_id'
        e.id IS NOT NULL AS original_present
 FROM copies c LEFT JOIN examples e ON e.id = c.original_id
 WHERE c.original_id <> c.id"""
+
+#: Drift figures stated per month and over all months directly, without merging partial results.
+FEATURE_DRIFT_SQL = f"""WITH {ex.examples_sql()},
+vals AS (
+  SELECT strftime(modification_time AT TIME ZONE 'UTC', '%Y-%m') AS month,
+         generate_subscripts(features, 1) - 1 AS dim, unnest(features) AS value
+  FROM examples
+),
+monthly AS (
+  SELECT month, dim, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS stddev
+  FROM vals GROUP BY month, dim
+),
+overall AS (
+  SELECT dim, avg(value) AS overall_mean, stddev_samp(value) AS overall_stddev FROM vals GROUP BY dim
+)
+SELECT m.month, CAST(m.dim AS INTEGER) AS dim, m.n::BIGINT AS n_examples, m.mean, m.stddev,
+       o.overall_mean, o.overall_stddev,
+       CASE WHEN o.overall_stddev > 0 THEN (m.mean - o.overall_mean) / o.overall_stddev END AS shift
+FROM monthly m JOIN overall o USING (dim)"""
