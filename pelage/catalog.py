@@ -18,12 +18,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt round-robin over the session's cores when its scan has fewer splits.
+
+    A table written as a few large row groups scans in as many tasks, and
+    the heavy per-row work that follows (parsing 45 KB of JSON per feature
+    file, decoding image bytes) would leave the other cores idle. Such a scan
+    is spread before that work; filters and column pruning still reach the
+    Parquet reader below the exchange. A table of real size has at least as
+    many splits as the cluster has cores and is returned as it is, so this
+    adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def image_objects(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "image_objects")
+    return spread(read_table(spark, root, "image_objects"))
 
 
 def feature_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feature_files")
+    return spread(read_table(spark, root, "feature_files"))
 
 
 def class_tasks(spark: SparkSession, root: str) -> DataFrame:

@@ -117,6 +117,11 @@ def test_format_g12_matches_c(spark):
     values = [0.0, 1.0, 0.5, 0.75, 1 / 3, 2 / 3, 0.1, 1e-5, 0.00012345678901234, 123456789012345.0,
               0.98, 0.9838709677419355, 29 / 29, 125 / 144, 1e-4, 9.99999999999995e-5]
     values += [rng.randint(0, 997) / rng.randint(997, 5000) for _ in range(300)]
+    # Exact ties at the twelfth digit (k / 8192 and k / 2**20 are exact 13- and
+    # 20-digit binary fractions), which C rounds to even, and near-ties.
+    values += [k / 8192 for k in range(1, 8192, 7)] + [k / 2**20 for k in range(1, 2**20, 4099)]
+    values += [1.0000000000005, 0.5000000000005, 0.1221923828125, 0.1221923828135, 1.2207031250005e-05]
+    values += [-v for v in values[:20]]
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     got = [r[0] for r in df.select(format_g12("x")).collect()]
     assert got == [c_format(v) for v in values]
