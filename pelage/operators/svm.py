@@ -11,8 +11,11 @@ blocks (a matrix of vectors plus the lower-cased class names and split values
 of each row) and persisted. Each iteration is then one Spark job: every
 partition computes, for all active tasks at once, the task-membership masks,
 the margins ``X @ W.T`` and the partial subgradient sums with NumPy, and the
-partials are summed by task in a second stage so the driver receives exactly
-one vector per task, whatever the number of partitions. A task's membership
+partials of the tasks with violators in a partition are summed by task in a
+second stage, so the driver receives exactly one vector per task, whatever
+the number of partitions. The cached blocks are coalesced to at most a few
+partitions per core (blocks stream through each task in Arrow batches), which
+bounds that shuffle by the size of the cluster. A task's membership
 (which class names it selects and which split side a row falls on) is
 recomputed per block from the broadcast task list, so adding tasks never
 multiplies the cached data.
@@ -47,6 +50,11 @@ ROWS_PER_BLOCK = 1024
 #: Target size of one partition of the cached training blocks.
 BYTES_PER_PARTITION = 128 * 1024 * 1024
 
+#: Most partitions of the cached blocks per core of the session. Every
+#: partition sends one partial vector per contributing task each iteration,
+#: so the iteration's shuffle grows with the cluster, not with the data.
+PARTITIONS_PER_CORE = 3
+
 #: Largest weight matrix broadcast per iteration; more tasks train in successive groups.
 MAX_WEIGHT_BYTES = 64 * 1024 * 1024
 
@@ -255,13 +263,16 @@ def _gradient_partials(batches, params_bc):
             partial, nviol = _Block(X, U, classes, params).gradient(W)
             G = partial if G is None else G + partial
             violators += nviol
-    if G is None:
+    # A task without violators here adds a zero vector; leaving it out keeps
+    # the shuffle to the tasks whose classes this partition holds.
+    keep = np.nonzero(violators)[0]
+    if G is None or not len(keep):
         return
     yield pa.RecordBatch.from_pydict(
         {
-            "task": pa.array(np.arange(k, dtype=np.int32)),
-            "n_violators": pa.array(violators),
-            "g": pa.array([G[j].tobytes() for j in range(k)], pa.binary()),
+            "task": pa.array(keep.astype(np.int32)),
+            "n_violators": pa.array(violators[keep]),
+            "g": pa.array([G[j].tobytes() for j in keep], pa.binary()),
         }
     )
 
@@ -501,6 +512,7 @@ class TaskBlocks:
         self.bytes = self._cached_bytes()
         self.n_partitions = self.blocks.rdd.getNumPartitions()
         target = max(1, math.ceil(self.bytes / BYTES_PER_PARTITION))
+        target = min(target, PARTITIONS_PER_CORE * self.spark.sparkContext.defaultParallelism)
         if target < self.n_partitions:
             self.view = self.blocks.coalesce(target)
             self.n_partitions = target

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,3 +194,26 @@ def test_task_groups_bound_the_weight_broadcast(store, monkeypatch):
         if a.ok:
             np.testing.assert_allclose(a.weights, b.weights, rtol=1e-9, atol=1e-12)
         assert (ca.tp, ca.fp, ca.fn, ca.tn) == (cb.tp, cb.fp, cb.fn, cb.tn)
+
+
+def test_partials_leave_out_tasks_without_violators():
+    from pelage.operators import svm
+
+    batch = pa.RecordBatch.from_pydict({
+        "class_name": ["a_x", "a_x", "b_y"],
+        "class_lower": ["a_x", "a_x", "b_y"],
+        "u": [[0.1], [0.2], [0.3]],
+        "features": [[1.0, 0.0], [0.0, 1.0], [2.0, 0.5]],
+    })
+    blocks = list(svm._pack_blocks([batch], 1024))
+
+    class Params:
+        value = {"pos": ["a_x", "zzz"], "neg": ["b_y", "qqq"], "seed_index": np.array([0, 0]),
+                 "share": np.array([0.7, 0.7]), "n_seeds": 1, "W": np.zeros((2, 2))}
+
+    out = list(svm._gradient_partials(iter(blocks), Params))
+    assert len(out) == 1
+    assert out[0].column("task").to_pylist() == [0]
+    assert out[0].column("n_violators").to_pylist() == [3]
+    g = np.frombuffer(out[0].column("g")[0].as_py(), dtype=np.float64)
+    np.testing.assert_array_equal(g, [1.0 - 2.0, 1.0 - 0.5])
