@@ -62,6 +62,11 @@ def test_results_and_models_merge_by_task(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/results").count() == len(first)
     reports = glob.glob(f"{tmp_path}/reports/task_*.txt")
     assert len(reports) == sum(1 for r in first.values() if r["accuracy"] is not None)
+    lines = {r["task_id"]: r["report"] for r in tasks.format_report(spark, sf001).collect()}
+    for name in reports:
+        task_id = int(os.path.basename(name)[len("task_"):-len(".txt")])
+        with open(name, encoding="utf-8") as f:
+            assert f.read() == lines[task_id]
     models = tasks.train_task_models(spark, sf001, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/models").count() == models.count() == len(first)
 
