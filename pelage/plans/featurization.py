@@ -189,13 +189,15 @@ def incremental_featurize(spark: SparkSession, root: str, spec=None, state_dir:
     state_dir = state_dir or fresh_dir(spark, "incremental")
     ledger_path = f"{state_dir}/ledger"
     objects = catalog.image_objects(spark, root)
-    todo = missing_feature_rows(objects, catalog.feature_files(spark, root)).select("image_path")
-    decodable = decode_all(objects).where("readable").select(F.col("path").alias("image_path"))
-    todo = todo.join(decodable, "image_path", "left_semi")
+    todo = missing_feature_rows(objects, catalog.feature_files(spark, root)).select(
+        F.col("image_path").alias("path")
+    )
     done = _read_ledger(spark, ledger_path)
     if done is not None:
-        todo = todo.join(done.select("image_path"), "image_path", "left_anti")
-    pending = stable(todo.withColumn("round", F.lit(0)))
+        todo = todo.join(done.select(F.col("image_path").alias("path")), "path", "left_anti")
+    # Only the images that still need work are decoded, to set the unreadable ones aside.
+    decodable = decode_all(objects.join(todo, "path", "left_semi")).where("readable")
+    pending = stable(decodable.select(F.col("path").alias("image_path"), F.lit(0).alias("round")))
     n = pending.count()
     rounds = max(1, math.ceil(n / rows_per_round))
     if n:
