@@ -13,7 +13,7 @@ from pelage.functions.matching import binary_label, name_matches, selects
 from pelage.functions.paths import class_from_path, feature_path_for, image_path_for, is_marker
 from pelage.functions.split import split_side
 from pelage.functions.vectors import serialize_vector, with_parsed_vector
-from pelage.operators import drift
+from pelage.operators import drift, duplicates
 from pelage.operators import examples as ex
 from pelage.runtime import fresh_dir
 from pelage.sinks.files import assert_unique_targets, read_text_file, write_files
@@ -300,6 +300,18 @@ def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """
     return drift.feature_drift(_examples(spark, root))
 
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Examples of the store sharing one exact vector, grouped by the smallest id holding it."""
+    return duplicates.duplicate_groups(_examples(spark, root))
+
+
+def split_leakage(spark: SparkSession, root: str, positive: str = POSITIVE,
+                  negative: str | None = NEGATIVE, seed: int = 20,
+                  train_share: float = 0.7) -> DataFrame:
+    """Copies of one vector on both sides of the task's split: test rows the model trained on."""
+    return duplicates.split_leakage(_examples(spark, root), positive, negative, seed, train_share)
+
 # ---------------------------------------------------------------------------
 # The same jobs stated in DuckDB SQL over views named after the source tables
 # ---------------------------------------------------------------------------
