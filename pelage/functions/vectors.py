@@ -21,7 +21,7 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _checks(text: Column, parsed: Column) -> Column:
+def _vector_struct(text: Column, parsed: Column) -> Column:
     """Struct ``(valid, n_values, features)`` from the text and its parsed array."""
     trimmed = F.btrim(text, F.lit(_JSON_SPACE))
     inf = F.lit(float("inf"))
@@ -54,7 +54,7 @@ def parse_vector(value) -> Column:
     text more than once; :func:`with_parsed_vector` parses it once.
     """
     text = _col(value)
-    return _checks(text, F.from_json(text, "array<double>", _STRICT_JSON))
+    return _vector_struct(text, F.from_json(text, "array<double>", _STRICT_JSON))
 
 
 def with_parsed_vector(df, value: str = "value", name: str = "v"):
@@ -64,7 +64,7 @@ def with_parsed_vector(df, value: str = "value", name: str = "v"):
     projection separate because collapsing it would repeat the parse.
     """
     staged = df.withColumn("_parsed", F.from_json(F.col(value), "array<double>", _STRICT_JSON))
-    return staged.withColumn(name, _checks(F.col(value), F.col("_parsed"))).drop("_parsed")
+    return staged.withColumn(name, _vector_struct(F.col(value), F.col("_parsed"))).drop("_parsed")
 
 
 def serialize_vector(features) -> Column:
