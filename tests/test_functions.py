@@ -45,7 +45,7 @@ def test_paths_between_trees(spark):
     assert row["id"] == "batch_1/a_1.jpg.json"
 
 
-def reference_parse(text):
+def plain_python_parse(text):
     """The vector rule in plain Python: one flat, non-empty JSON array of finite numbers."""
 
     def refuse(_token):
@@ -81,7 +81,7 @@ def test_parse_vector_matches_json_rule(spark):
     df = spark.createDataFrame([(t,) for t in TEXTS], "value string")
     rows = df.select("value", parse_vector("value").alias("v")).collect()
     for r in rows:
-        expected = reference_parse(r["value"])
+        expected = plain_python_parse(r["value"])
         assert r["v"]["valid"] == (expected is not None), r["value"]
         if expected is None:
             assert r["v"]["features"] is None and r["v"]["n_values"] is None

@@ -13,7 +13,7 @@ from pelage.operators.examples import load_examples
 from pelage.operators.svm import Task, TaskBlocks, TrainingError, score, train
 
 
-def reference_fit(X, y, iterations=100, step=1.0, reg=0.01, tol=0.001):
+def brute_force_fit(X, y, iterations=100, step=1.0, reg=0.01, tol=0.001):
     """The training rule written out directly, one row at a time."""
     w = np.zeros(X.shape[1])
     z = 2.0 * y - 1.0
@@ -104,15 +104,15 @@ def _task_arrays(rows, pos, neg):
 
 
 @pytest.mark.parametrize("neg", ["pebble_terrier", None])
-def test_matches_reference_rule(store, neg):
+def test_matches_brute_force_rule(store, neg):
     examples, rows = store
     ids, X, y = _task_arrays(rows, "heath_terrier", neg)
     train_side = _split(ids)
-    w_ref, t_ref = reference_fit(X[train_side], y[train_side])
+    w_bf, t_bf = brute_force_fit(X[train_side], y[train_side])
     fits, counts = train(examples, [Task("heath_terrier", neg)], strict=True)
-    assert fits[0].iterations_run == t_ref
-    np.testing.assert_allclose(fits[0].weights, w_ref, rtol=1e-9, atol=1e-12)
-    pred = (X[~train_side] @ w_ref > 0).astype(float)
+    assert fits[0].iterations_run == t_bf
+    np.testing.assert_allclose(fits[0].weights, w_bf, rtol=1e-9, atol=1e-12)
+    pred = (X[~train_side] @ w_bf > 0).astype(float)
     assert counts[0].n_test == int((~train_side).sum())
     assert counts[0].n_correct == int((pred == y[~train_side]).sum())
     assert counts[0].n_train == int(train_side.sum())
