@@ -58,6 +58,11 @@ PARTITIONS_PER_CORE = 3
 #: Largest weight matrix broadcast per iteration; more tasks train in successive groups.
 MAX_WEIGHT_BYTES = 64 * 1024 * 1024
 
+#: Most partial gradients of one task that a single reducer sums. With more
+#: partitions than this, a first level of reducers sums them in salted groups,
+#: so one task's partials never all land on one reducer.
+MAX_PARTIALS_PER_REDUCER = 64
+
 
 class TrainingError(ValueError):
     """A task cannot be trained: no rows, one label, or ragged vectors."""
@@ -305,6 +310,24 @@ def _sum_partials(batches):
     )
 
 
+def _sum_by_task(partials: DataFrame, n_tasks: int, n_partitions: int) -> DataFrame:
+    """One summed gradient row per task from one partial row per partition and task.
+
+    A single task (the usual one-vs-one run) would otherwise send every
+    partition's partial to one reducer. Past ``MAX_PARTIALS_PER_REDUCER``
+    partitions the partials are first summed per task in ``fanout`` groups
+    keyed by source partition, about the square root of the partition count,
+    so each reducer on either level takes about that many vectors per task.
+    """
+    if n_partitions > MAX_PARTIALS_PER_REDUCER:
+        fanout = math.isqrt(n_partitions - 1) + 1
+        salted = partials.withColumn("salt", F.spark_partition_id() % fanout)
+        partials = salted.repartition(min(n_partitions, n_tasks * fanout), "task", "salt").drop(
+            "salt").mapInArrow(_sum_partials, _PARTIAL_SCHEMA)
+    reducers = max(1, min(n_tasks, n_partitions))
+    return partials.repartition(reducers, "task").mapInArrow(_sum_partials, _PARTIAL_SCHEMA)
+
+
 def _count_partials(batches, params_bc):
     """Per partition and task: split sizes, positives and, with weights, the confusion counts."""
     params = params_bc.value
@@ -604,9 +627,7 @@ class TaskBlocks:
             try:
                 partials = self.view.mapInArrow(lambda it: _gradient_partials(it, bc), _PARTIAL_SCHEMA)
                 if self.n_partitions > 1:
-                    reducers = max(1, min(len(running), self.n_partitions))
-                    partials = partials.repartition(reducers, "task").mapInArrow(
-                        _sum_partials, _PARTIAL_SCHEMA)
+                    partials = _sum_by_task(partials, len(running), self.n_partitions)
                 rows = partials.collect()
             finally:
                 bc.unpersist()

@@ -158,9 +158,14 @@ def test_iteration_snapshots_match_separate_runs(store):
             np.testing.assert_array_equal(f.weights, alone.weights)
 
 
-def test_distributed_iterations_equal_in_task(store, monkeypatch):
+@pytest.mark.parametrize("two_level_sum", [False, True])
+def test_distributed_iterations_equal_in_task(store, monkeypatch, two_level_sum):
     from pelage.operators import svm
 
+    if two_level_sum:
+        # Every partition count now takes the salted first level of gradient sums.
+        monkeypatch.setattr(svm, "MAX_PARTIALS_PER_REDUCER", 1)
+
     examples, _rows = store
     tasks = [Task("heath_terrier", "pebble_terrier"), Task("pug", iterations=30)]
     with TaskBlocks(examples, tasks) as blocks:
