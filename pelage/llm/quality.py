@@ -22,6 +22,8 @@ from pelage.llm.words import mix, sequences, text_bytes, words_of
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 RUN = 5
+#: Poor documents that a cutoff must remove for each good one it costs.
+GOOD_FOR_POOR = 5
 #: Share of good documents that all rules together may reject, and the chance that this fails.
 FALSE_REJECTIONS, RISK = 0.04, 0.05
 #: Measures in thousandths; a document is rejected when one lies above its cutoff.
@@ -115,7 +117,7 @@ def cutoffs(labelled: DataFrame, stratum: str, good: str, rate: float = FALSE_RE
             if gain > best:
                 out[key], best = value, gain
             rejected += n_good
-            gain += n_poor - n_good
+            gain += n_poor - GOOD_FOR_POOR * n_good
     return out
 
 
