@@ -36,6 +36,9 @@ POWER = _powers(BASE)
 INVERSE = _powers(pow(BASE, -1, 1 << 64))
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Space and ASCII punctuation, for comparing edited texts.
+PUNCTUATION = SPACE.copy()
+PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 CODE = mix(np.arange(1, 257, dtype=U))
 LOWER = CODE.copy()
 LOWER[65:91] = CODE[97:123]
@@ -71,12 +74,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, places - places[0]
 
 
-def words_of(texts: pa.Array, lower: bool) -> Words:
-    """Split and hash the words of ``texts``; with ``lower``, A to Z count as a to z."""
+def words_of(texts: pa.Array, lower: bool, blank: np.ndarray = SPACE) -> Words:
+    """Split and hash the words of ``texts``; with ``lower``, A to Z count as a to z.
+
+    ``blank`` marks the byte values that separate words.
+    """
     data, places = text_bytes(texts)
     edge = np.zeros(len(data) + 1, bool)
     edge[places] = True
-    inside = np.concatenate(([False], ~SPACE[data], [False]))
+    inside = np.concatenate(([False], ~blank[data], [False]))
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     first = np.searchsorted(starts, places)
