@@ -15,7 +15,7 @@ import pyarrow as pa
 
 U = np.uint64
 #: Bytes hashed with one table of powers; longer words take a digest instead.
-SPAN = 1 << 18
+SPAN = 1 << 15
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -82,7 +82,8 @@ def words_of(texts: pa.Array, lower: bool, blank: np.ndarray = SPACE) -> Words:
     data, places = text_bytes(texts)
     edge = np.zeros(len(data) + 1, bool)
     edge[places] = True
-    inside = np.concatenate(([False], ~blank[data], [False]))
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = np.frombuffer(data.tobytes().translate((~blank).tobytes()), bool)
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     first = np.searchsorted(starts, places)
