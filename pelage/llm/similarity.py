@@ -169,11 +169,16 @@ LINKED = "180 * both >= 80 * (size_a + size_b)"
 
 
 def headed(entries: DataFrame) -> DataFrame:
-    """``a`` and ``b``: each set and the one that heads most of its lists, unless it heads them itself."""
+    """``a`` and ``b``: each set and the one that heads most of its lists, unless it heads them itself.
+
+    Linked sets of one size share a tenth of their shingles in lists. Sets that
+    meet in far fewer have a passage in common and are left to the full count.
+    """
     heads = entries.groupBy("shingle", "block").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
     met = entries.join(heads.select(F.col("shingle").alias("s"), F.col("block").alias("k"), "head"),
                        (F.col("shingle") == F.col("s")) & (F.col("block") == F.col("k")) & (F.col("node") != F.col("head")))
-    return (met.groupBy("node", "head").count().groupBy("node").agg(F.max_by("head", F.struct("count", "head")).alias("b"))
+    return (met.groupBy("node", "head").agg(F.count("*").alias("count"), F.first("size").alias("size"))
+            .where("25 * count >= size").groupBy("node").agg(F.max_by("head", F.struct("count", "head")).alias("b"))
             .select(F.col("node").alias("a"), "b"))
 
 
