@@ -23,11 +23,11 @@ from pelage.llm.words import mix, sequences, words_of
 U = np.uint64
 #: The token that ends each text; it also stands before the first word.
 END = U(0xE0F)
-#: Words of 64 bits in the filter (32 MB), in chunks that are built apart, and entries they hold at 10 bits each.
-FILTER, CHUNKS, PROBES = 1 << 22, 1 << 10, 4
+#: Words of 64 bits in the filter (16 MB), in chunks that are built apart, and entries they hold at 10 bits each.
+FILTER, CHUNKS, PROBES = 1 << 21, 1 << 10, 4
 CAPACITY = FILTER * 64 // 10
 #: Word counts sent to every executor; those of rarer words are joined.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 #: Tokens whose counts are added up in one task at a time.
 TOKENS_A_BUCKET = 1 << 21
 #: Weight of the single-word probability, in uses of the word before.
@@ -101,8 +101,8 @@ def places(values: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.
     at = mix(values + U(0x9E3779B97F4A7C15) * np.asarray(level).astype(U))
     bits = np.zeros(len(values), U)
     for k in range(PROBES):
-        bits |= U(1) << ((at >> U(6 * k)) & U(63))
-    return (at >> U(42)).astype(np.int64), bits
+        bits |= U(1) << ((at >> U(40 + 6 * k)) & U(63))
+    return (at % U(FILTER)).astype(np.int64), bits
 
 
 def build_filter(counted: DataFrame) -> np.ndarray:
