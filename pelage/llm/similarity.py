@@ -28,7 +28,7 @@ from pelage.llm.words import mix, sequences, words_of
 SHINGLE = 5
 #: Shingles known to be frequent are listed last. The order steers speed only, so their number is bounded.
 FREQUENT = 1_000_000
-REPEATED_IN_PIECE = 3
+REPEATED_IN_PIECE = 2
 #: Set sizes in one block differ by less than this factor, the largest between linked sets.
 BLOCK = 1.25
 
@@ -212,7 +212,7 @@ def undecided(entries: DataFrame, known: DataFrame, roots: DataFrame) -> DataFra
         F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).agg(
         F.count("*").alias("met"), F.first("size_x").alias("size_x"), F.first("size_y").alias("size_y"))
     # Beyond the listed shingles a set has one less than 4/5 of its own to share.
-    return pairs.where(wanted.format("met + greatest(ceil(4 * size_x / 5), ceil(4 * size_y / 5)) - 1")).select("a", "b")
+    return pairs.where(wanted.format("met + greatest(ceil(4 * size_x / 5), ceil(4 * size_y / 5)) - 1")).select("a", "b", "met")
 
 
 def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -240,9 +240,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     first = stored(headed(entries), "pairs")
     known = stored(compared(docs, text, key, nodes, first), "known")
     roots = connected(known.where(LINKED).select("a", "b"))
-    later = stored(undecided(entries, known, roots), "pairs")
-    links = known.union(compared(docs, text, key, nodes, later)).where(LINKED).select("a", "b")
-    roots = connected(links)
+    roots = settled(docs, text, key, nodes, stored(undecided(entries, known, roots), "pairs"), known.where(LINKED).select("a", "b"), roots)
 
     parts = nodes.join(roots, "node", "left").select("node", "low", F.coalesce("root", "node").alias("part"))
     lowest = parts.groupBy("part").agg(F.min("low").alias("component_id"))
@@ -252,6 +250,35 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                     F.when(F.col(key).isNotNull(), F.coalesce("component_id", key)).alias("component_id")))
 
 
+#: Pairs compared between two components in each round; the last round compares all that are left.
+ROUNDS = (1, 8, None)
+
+
+def settled(docs: DataFrame, text: str, key: str, nodes: DataFrame, pairs: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Components once ``pairs`` are compared as well.
+
+    Between two components the pairs that meet most often come first. One link
+    makes the other pairs of both components needless.
+    """
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sets = sets_of(docs, text, key, stored(nodes.join(wanted, "node"), "wanted"))
+    for most in ROUNDS:
+        part_a, part_b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"part_{c}")) for c in "ab")
+        pairs = (pairs.select("a", "b", "met").join(part_a, "a", "left").join(part_b, "b", "left")
+                 .withColumns({f"part_{c}": F.coalesce(f"part_{c}", c) for c in "ab"}).where("part_a <> part_b"))
+        if most:
+            between = Window.partitionBy(F.least("part_a", "part_b"), F.greatest("part_a", "part_b")).orderBy(F.desc("met"), "a", "b")
+            pairs = pairs.withColumn("turn", F.row_number().over(between))
+        pairs = stored(pairs, "pairs")
+        if pairs.isEmpty():
+            break
+        now = pairs.where(F.col("turn") <= most) if most else pairs
+        links = stored(links.union(overlaps(now.select("a", "b"), sets).where(LINKED).select("a", "b")), "links")
+        roots = connected(links)
+        pairs = pairs.where(F.col("turn") > most) if most else pairs
+    return roots
+
+
 def compared(docs: DataFrame, text: str, key: str, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``pairs`` with their overlaps; only the texts of sets in a pair are read in full."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
