@@ -70,8 +70,11 @@ def patterns(text: str) -> list[tuple[int, int, int]]:
     return spans + [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits_of(m[0])) <= 15]
 
 
+LOOKS = 16
+
+
 def features(word: str) -> list[float]:
-    """What a word looks like."""
+    """What a word looks like, in ``LOOKS`` numbers."""
     digits = len(digits_of(word))
     letters = any(c.isalpha() for c in word)
     return [1, "@" in word, word.count(".") == 3, digits == len(word), digits > 4, digits > 8, digits > 12, digits > 15, letters,
@@ -116,7 +119,7 @@ class Graph:
                 labels.append(known[k][2] if k < len(known) and known[k][0] < end else 0)
                 before = end
         self.words = words
-        self.looks = np.array(looks, float).reshape(len(words), -1)
+        self.looks = np.array(looks, float).reshape(-1, LOOKS)
         self.labels = np.array(labels, np.int64)
         self.near, self.far = (np.array(x, np.int64).reshape(-1, 2) for x in (near, far))
 
