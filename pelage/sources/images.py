@@ -21,7 +21,7 @@ def read_image_objects(spark: SparkSession, uri: str, glob: str | None = None) -
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(uri)
     return df.select(
-        F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))).alias("path"),
+        "path",
         F.col("modificationTime").alias("modification_time"),
         F.col("length"),
         F.col("content"),
