@@ -14,12 +14,13 @@ parsed in the scan tasks, once per row, before that shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pelage.config import FEATURE_LENGTH, FEATURES_MARKER
 from pelage.functions.paths import class_from_path, example_id, is_marker
 from pelage.functions.vectors import with_parsed_vector
+from pelage.runtime import SharedTable
 
 #: Status values, in the order they are tested.
 STATUSES = ("marker", "not_json", "superseded", "invalid", "wrong_length", "ok")
@@ -42,24 +43,6 @@ def latest_versions(feature_files: DataFrame) -> DataFrame:
     )
 
 
-def parse_versions(feature_files: DataFrame) -> DataFrame:
-    """One row per distinct ``(path, modification_time)`` with the parsed vector.
-
-    Text is parsed before copies are dropped: each row is parsed once, in the
-    scan's own tasks, and the shuffle carries doubles rather than JSON text.
-    """
-    rows = with_parsed_vector(feature_files.select("path", "modification_time", "value")).drop("value")
-    w = Window.partitionBy("path", "modification_time").orderBy(F.col("v.n_values"))
-    distinct = rows.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1)
-    return distinct.select(
-        "path",
-        "modification_time",
-        F.col("v.valid").alias("valid"),
-        F.col("v.n_values").alias("n_values"),
-        F.col("v.features").alias("features"),
-    )
-
-
 def version_status(feature_files: DataFrame, dimension: int = FEATURE_LENGTH) -> DataFrame:
     """Every distinct version with ``n_values`` and the first status that applies.
 
@@ -68,17 +51,21 @@ def version_status(feature_files: DataFrame, dimension: int = FEATURE_LENGTH) ->
     ``wrong_length`` (not ``dimension`` numbers), else ``ok``. The ``ok`` rows
     are exactly the example table.
     """
-    versions = parse_versions(feature_files)
+    rows = with_parsed_vector(feature_files.select("path", "modification_time", "value")).drop("value")
+    # The window over paths comes first, so its shuffle serves the one over versions too.
     latest = F.max("modification_time").over(Window.partitionBy("path"))
+    copies = F.row_number().over(Window.partitionBy("path", "modification_time").orderBy("v.n_values"))
+    versions = rows.withColumn("latest", latest).withColumn("copy", copies).where("copy = 1").select(
+        "path", "modification_time", "latest", "v.valid", "v.n_values", "v.features")
     status = (
         F.when(is_marker("path"), "marker")
         .when(~F.col("path").endswith(".json"), "not_json")
-        .when(F.col("modification_time") < latest, "superseded")
+        .when(F.col("modification_time") < F.col("latest"), "superseded")
         .when(~F.col("valid"), "invalid")
         .when(F.col("n_values") != dimension, "wrong_length")
         .otherwise("ok")
     )
-    return versions.withColumn("status", status)
+    return versions.withColumn("status", status).drop("latest")
 
 
 def _named(df: DataFrame, features_marker: str) -> DataFrame:
@@ -126,36 +113,33 @@ def rejected_versions(feature_files: DataFrame, dimension: int = FEATURE_LENGTH)
 class ParsedStore:
     """Every feature file version parsed once, feeding both the example table and the quarantine.
 
-    Jobs that need the examples and must also record the rejected versions
-    use this instead of parsing the text twice. The parsed versions are
-    persisted (checkpointed when the session names a checkpoint folder) until
-    :meth:`release`.
+    Vectors are kept only for examples whose ``class_name`` meets ``wanted``;
+    of all other versions only the small columns are written. The rows lie in
+    the shared folder until the context ends.
     """
 
     def __init__(self, feature_files: DataFrame, dimension: int = FEATURE_LENGTH,
-                 features_marker: str = FEATURES_MARKER):
-        from pelage.runtime import stable
-
-        self.versions = stable(version_status(feature_files, dimension))
+                 features_marker: str = FEATURES_MARKER, wanted: Column | None = None):
+        wanted = F.lit(True) if wanted is None else wanted
+        versions = version_status(feature_files, dimension).withColumn("class_name", class_from_path("path"))
+        kept = F.when((F.col("status") == "ok") & wanted, F.col("features"))
+        self._table = SharedTable(versions.withColumn("features", kept).drop("class_name", "valid"), "versions")
         self.features_marker = features_marker
 
     def examples(self) -> DataFrame:
-        ok = self.versions.where(F.col("status") == "ok")
-        return _named(ok.select("path", "modification_time", "features"), self.features_marker)
+        kept = self._table.rows.where(F.col("features").isNotNull())
+        return _named(kept.select("path", "modification_time", "features"), self.features_marker)
 
     def rejected(self) -> DataFrame:
-        return self.versions.where(F.col("status") != "ok").select(
+        return self._table.rows.where(F.col("status") != "ok").select(
             "path", "modification_time", "n_values", F.col("status").alias("reason")
         )
 
-    def release(self) -> None:
-        self.versions.unpersist()
-
     def __enter__(self):
         return self
 
     def __exit__(self, *exc):
-        self.release()
+        self._table.release()
 
 
 def feature_versions(feature_files: DataFrame) -> DataFrame:

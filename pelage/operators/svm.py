@@ -6,63 +6,42 @@ The rule (``z = 2 * label - 1``, ``w_0 = 0``, ``eta_t = step / sqrt(t)``)::
 
 stopping after step ``t > 1`` when ``|w_t - w_(t-1)| < tol * max(|w_t|, 1)``.
 
-Many tasks train together. The rows any task needs are packed once into dense
-blocks (a matrix of vectors plus the lower-cased class names and split values
-of each row) and persisted. Each iteration is then one Spark job: every
-partition computes, for all active tasks at once, the task-membership masks,
-the margins ``X @ W.T`` and the partial subgradient sums with NumPy, and the
-partials of the tasks with violators in a partition are summed by task in a
-second stage, so the driver receives exactly one vector per task, whatever
-the number of partitions. The cached blocks are coalesced to at most a few
-partitions per core (blocks stream through each task in Arrow batches), which
-bounds that shuffle by the size of the cluster. A task's membership
-(which class names it selects and which split side a row falls on) is
-recomputed per block from the broadcast task list, so adding tasks never
-multiplies the cached data.
+Many tasks train together. The rows they need are packed once into dense
+blocks, ordered by class, and written to the shared folder. Each iteration is
+one Spark job, whatever the size of the data: every partition adds up the
+subgradients of all running tasks over its blocks with NumPy. The partial
+vectors are cut into as many slices as the square root of the number of
+partitions, and each slice is summed apart, so even the vectors of a single
+task never meet in one reducer; the driver gets one vector a task.
+A class is wholly on one side of a task, so a block is worked through class by
+class, for the tasks that select the class.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pelage.config import (
-    ITERATIONS,
-    REG_PARAM,
-    SPLIT_SEED,
-    STEP_SIZE,
-    TOLERANCE,
-    TRAIN_SHARE,
-)
+from pelage.config import ITERATIONS, REG_PARAM, SPLIT_SEED, STEP_SIZE, TOLERANCE, TRAIN_SHARE
 from pelage.functions.split import split_fraction
-from pelage.runtime import attach_package, stable
+from pelage.runtime import SharedTable, attach_package
 
-#: Rows packed into one cached block (about 32 MB of 4096-long vectors).
+#: Rows packed into one block (about 32 MB of 4096-long vectors).
 ROWS_PER_BLOCK = 1024
 
-#: Target size of one partition of the cached training blocks.
-BYTES_PER_PARTITION = 128 * 1024 * 1024
-
-#: Most partitions of the cached blocks per core of the session. Every
-#: partition sends one partial vector per contributing task each iteration,
-#: so the iteration's shuffle grows with the cluster, not with the data.
-PARTITIONS_PER_CORE = 3
-
 #: Largest weight matrix broadcast per iteration; more tasks train in successive groups.
 MAX_WEIGHT_BYTES = 64 * 1024 * 1024
 
-#: Most partial gradients of one task that a single reducer sums. With more
-#: partitions than this, a first level of reducers sums them in salted groups,
-#: so one task's partials never all land on one reducer.
-MAX_PARTIALS_PER_REDUCER = 64
-
 
 class TrainingError(ValueError):
     """A task cannot be trained: no rows, one label, or ragged vectors."""
@@ -70,13 +49,19 @@ class TrainingError(ValueError):
 
 @dataclass(frozen=True)
 class Task:
-    """One binary problem: ``positive`` against ``negative`` (or all other rows when None)."""
+    """One binary problem: ``positive`` against ``negative`` (or all other rows when None).
+
+    With ``fold = (k, n)`` the task is one part of an n-fold cross-validation
+    on the training side: fold ``k`` is its test side, the others train.
+    """
 
     positive: str
     negative: str | None = None
     train_share: float = TRAIN_SHARE
     seed: int = SPLIT_SEED
     iterations: int = ITERATIONS
+    penalty: float = REG_PARAM
+    fold: tuple[int, int] | None = None
 
     @property
     def mode(self) -> str:
@@ -119,9 +104,7 @@ class Counts:
 
     @property
     def accuracy(self) -> float | None:
-        if self.tp is None or self.n_test == 0:
-            return None
-        return (self.tp + self.tn) / self.n_test
+        return None if self.tp is None or self.n_test == 0 else (self.tp + self.tn) / self.n_test
 
 
 # ---------------------------------------------------------------------------
@@ -140,269 +123,137 @@ def _matrix(features: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(flat, dtype=np.float64).reshape(n, int(lengths[0]))
 
 
+_BLOCK_SCHEMA = "dim int, names array<string>, classes array<string>, ends array<int>, u binary, x binary"
+
+
 def _pack_blocks(batches, rows_per_block: int):
-    """Re-chunk example rows into dense blocks of at most ``rows_per_block`` rows.
+    """Pack example rows into dense blocks of at most ``rows_per_block`` rows, ordered by class.
 
-    Rows are ordered by lower-cased class inside each input batch, so every
-    class occupies contiguous row ranges of a block.
+    ``classes`` has a block's lower-cased class names and ``ends`` the row after
+    the last one of each; ``names`` has the class names as they are written.
     """
     for batch in batches:
-        n = batch.num_rows
-        if n == 0:
+        if not batch.num_rows:
             continue
-        order = np.argsort(np.asarray(batch.column("class_lower").to_pylist(), dtype=object),
-                           kind="stable")
-        batch = batch.take(pa.array(order))
-        X = _matrix(batch.column("features"))
-        U = _matrix(batch.column("u"))
-        classes = batch.column("class_lower")
-        names = batch.column("class_name")
-        for start in range(0, n, rows_per_block):
-            stop = min(n, start + rows_per_block)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "n": pa.array([stop - start], pa.int32()),
-                    "dim": pa.array([X.shape[1]], pa.int32()),
-                    "classes": pa.array([classes.slice(start, stop - start).to_pylist()],
-                                        pa.list_(pa.string())),
-                    "names": pa.array([names.slice(start, stop - start).to_pylist()],
-                                      pa.list_(pa.string())),
-                    "u": pa.array([U[start:stop].tobytes()], pa.binary()),
-                    "x": pa.array([X[start:stop].tobytes()], pa.binary()),
-                }
-            )
-
-
-def _block_arrays(batch: pa.RecordBatch, i: int, n_seeds: int):
-    n = batch.column("n")[i].as_py()
-    dim = batch.column("dim")[i].as_py()
-    X = np.frombuffer(batch.column("x")[i].as_py(), dtype=np.float64).reshape(n, dim)
-    U = np.frombuffer(batch.column("u")[i].as_py(), dtype=np.float64).reshape(n, n_seeds)
-    classes = batch.column("classes")[i].as_py()
-    return X, U, classes
-
-
-class _Block:
-    """One packed block with the memberships of a task list.
-
-    ``selected``, ``train`` and ``z`` are ``(tasks, rows)``; ``chosen`` says
-    which of the block's classes each task selects, and ``ranges`` gives each
-    class's contiguous rows. Tasks selecting much of the block share one dense
-    product over all rows; the others are handled class by class, one product
-    per class over the tasks that select it, so a pair of classes costs work
-    in proportion to its own rows only.
-    """
+        batch = batch.take(pc.sort_indices(batch.column("class_lower")))
+        X, U = _matrix(batch.column("features")), _matrix(batch.column("u"))
+        for start in range(0, batch.num_rows, rows_per_block):
+            rows = slice(start, start + rows_per_block)
+            part = batch.slice(start, rows_per_block)
+            classes = pc.run_end_encode(part.column("class_lower"))
+            yield pa.RecordBatch.from_pydict({
+                "dim": pa.array([X.shape[1]], pa.int32()),
+                "names": pa.array([part.column("class_name").unique().to_pylist()], pa.list_(pa.string())),
+                "classes": pa.array([classes.values.to_pylist()], pa.list_(pa.string())),
+                "ends": pa.array([classes.run_ends.to_pylist()], pa.list_(pa.int32())),
+                "u": pa.array([U[rows].tobytes()], pa.binary()),
+                "x": pa.array([X[rows].tobytes()], pa.binary()),
+            })
 
-    #: A task selecting at most this share of a block's rows works on its
-    #: class ranges alone; others use one dense product with all such tasks.
-    SPARSE_SHARE = 0.25
-
-    def __init__(self, X, U, classes, params):
-        self.X = X
-        uniq, starts, counts = np.unique(np.asarray(classes, dtype=object),
-                                          return_index=True, return_counts=True)
-        order = np.argsort(starts)
-        uniq, starts, counts = uniq[order], starts[order], counts[order]
-        inverse = np.repeat(np.arange(len(uniq)), counts)
-        pos = np.array([[p in c for c in uniq] for p in params["pos"]], dtype=bool).reshape(-1, len(uniq))
-        neg = np.array(
-            [[True] * len(uniq) if q is None else [q in c for c in uniq] for q in params["neg"]],
-            dtype=bool,
-        ).reshape(-1, len(uniq))
-        self.ranges = list(zip(starts.tolist(), (starts + counts).tolist()))
-        self.chosen = pos | neg
-        self.positive = pos[:, inverse]
-        self.selected = self.chosen[:, inverse]
-        self.train = U[:, params["seed_index"]].T < params["share"][:, None]
-        self.member = self.selected & self.train
-        self.z = np.where(self.positive, 1.0, -1.0)
-        share = self.selected.sum(axis=1) / max(1, X.shape[0])
-        self.dense = np.nonzero(share > self.SPARSE_SHARE)[0]
-        sparse = np.nonzero((share <= self.SPARSE_SHARE) & (share > 0))[0]
-        self.by_class = []
-        for c, (lo, hi) in enumerate(self.ranges):
-            tasks = sparse[self.chosen[sparse, c]]
-            if len(tasks):
-                self.by_class.append((lo, hi, tasks))
-
-    def gradient(self, W, rows=None):
-        """Subgradient sums and violator counts for weights ``W`` of tasks ``rows``."""
-        rows = np.arange(W.shape[0]) if rows is None else np.asarray(rows)
-        G = np.zeros((len(rows), self.X.shape[1]))
-        nviol = np.zeros(len(rows), dtype=np.int64)
-        where = {int(t): j for j, t in enumerate(rows)}
-        dense = [t for t in self.dense if int(t) in where]
-        if dense:
-            js = [where[int(t)] for t in dense]
-            z = self.z[dense]
-            viol = self.member[dense] & (z * (W[js] @ self.X.T) < 1.0)
-            G[js] = np.where(viol, z, 0.0) @ self.X
-            nviol[js] = viol.sum(axis=1)
-        if self.by_class:
-            slot = np.full(self.z.shape[0], -1)
-            slot[rows] = np.arange(len(rows))
-            for lo, hi, tasks in self.by_class:
-                js = slot[tasks]
-                keep = js >= 0
-                if not keep.any():
-                    continue
-                tasks, js = tasks[keep], js[keep]
-                Xc = self.X[lo:hi]
-                zc = self.z[tasks, lo:hi]
-                viol = self.member[tasks, lo:hi] & (zc * (W[js] @ Xc.T) < 1.0)
-                G[js] += np.where(viol, zc, 0.0) @ Xc
-                nviol[js] += viol.sum(axis=1)
-        return G, nviol
-
-
-def _gradient_partials(batches, params_bc):
-    """Per partition and task: violator count and subgradient sum of the training rows."""
-    params = params_bc.value
-    W = params["W"]
-    k = W.shape[0]
-    G = None
-    violators = np.zeros(k, dtype=np.int64)
-    for batch in batches:
-        for i in range(batch.num_rows):
-            X, U, classes = _block_arrays(batch, i, params["n_seeds"])
-            partial, nviol = _Block(X, U, classes, params).gradient(W)
-            G = partial if G is None else G + partial
-            violators += nviol
-    # A task without violators here adds a zero vector; leaving it out keeps
-    # the shuffle to the tasks whose classes this partition holds.
-    keep = np.nonzero(violators)[0]
-    if G is None or not len(keep):
-        return
-    yield pa.RecordBatch.from_pydict(
-        {
-            "task": pa.array(keep.astype(np.int32)),
-            "n_violators": pa.array(violators[keep]),
-            "g": pa.array([G[j].tobytes() for j in keep], pa.binary()),
-        }
-    )
-
-
-def _sum_partials(batches):
-    """Sum partial subgradients that share a task."""
-    acc: dict[int, np.ndarray] = {}
-    counts: dict[int, int] = {}
-    for batch in batches:
-        tasks = batch.column("task").to_pylist()
-        nviol = batch.column("n_violators").to_pylist()
-        grads = batch.column("g")
-        for j, t in enumerate(tasks):
-            g = np.frombuffer(grads[j].as_py(), dtype=np.float64)
-            if t in acc:
-                acc[t] = acc[t] + g
-                counts[t] += nviol[j]
-            else:
-                acc[t] = g.copy()
-                counts[t] = nviol[j]
-    if not acc:
-        return
-    keys = sorted(acc)
-    yield pa.RecordBatch.from_pydict(
-        {
-            "task": pa.array(keys, pa.int32()),
-            "n_violators": pa.array([counts[t] for t in keys], pa.int64()),
-            "g": pa.array([acc[t].tobytes() for t in keys], pa.binary()),
-        }
-    )
 
+@dataclass
+class Setup:
+    """What executors need to know of a group of tasks; the weights travel apart."""
+
+    needles: list[str]
+    positive: np.ndarray
+    negative: np.ndarray
+    seed: np.ndarray
+    n_seeds: int
+    share: np.ndarray
+    fold: np.ndarray
+    folds: np.ndarray
+
+    @classmethod
+    def of(cls, tasks: list[Task], lower: dict[str, str], seeds: list[int]) -> Setup:
+        needles = sorted(set(lower.values()))
+        place = {n: i for i, n in enumerate(needles)}
+        return cls(
+            needles,
+            np.array([place[lower[t.positive]] for t in tasks]),
+            np.array([-1 if t.negative is None else place[lower[t.negative]] for t in tasks]),
+            np.array([seeds.index(t.seed) for t in tasks]),
+            len(seeds),
+            np.array([float(t.train_share) for t in tasks]),
+            np.array([t.fold[0] if t.fold else -1 for t in tasks]),
+            np.array([t.fold[1] if t.fold else 1 for t in tasks]),
+        )
 
-def _sum_by_task(partials: DataFrame, n_tasks: int, n_partitions: int) -> DataFrame:
-    """One summed gradient row per task from one partial row per partition and task.
+    def parts(self, block: Row, running: np.ndarray) -> Iterator[tuple]:
+        """``(X, tasks, positive, train, test)`` of each class in a block that a running task selects.
 
-    A single task (the usual one-vs-one run) would otherwise send every
-    partition's partial to one reducer. Past ``MAX_PARTIALS_PER_REDUCER``
-    partitions the partials are first summed per task in ``fanout`` groups
-    keyed by source partition, about the square root of the partition count,
-    so each reducer on either level takes about that many vectors per task.
+        ``tasks`` are places in ``running``; ``train`` and ``test`` are ``(tasks, rows)``.
+        """
+        X = np.frombuffer(block.x, np.float64).reshape(-1, block.dim)
+        U = np.frombuffer(block.u, np.float64).reshape(-1, self.n_seeds)
+        classes, start = block.classes, 0
+        # The last row answers for tasks against all other rows.
+        found = np.array([[n in c for c in classes] for n in self.needles] + [[True] * len(classes)])
+        positive = found[self.positive[running]]
+        chosen = positive | found[self.negative[running]]
+        for c, end in enumerate(block.ends):
+            tasks = np.flatnonzero(chosen[:, c])
+            if len(tasks):
+                of = running[tasks]
+                u = U[start:end, self.seed[of]].T
+                train = u < self.share[of, None]
+                test = ~train
+                if (self.fold[of] >= 0).any():
+                    # The fraction is a 32-bit number over 2^32, so the number comes back exactly.
+                    held = (u * 2.0**32).astype(np.int64) % self.folds[of, None] == self.fold[of, None]
+                    test = np.where(self.fold[of, None] >= 0, train & held, test)
+                    train = train & ~held
+                yield X[start:end], tasks, positive[tasks, c], train, test
+            start = end
+
+
+def _gradient_partials(blocks: Iterable[Row], setup: Setup, slices: int, running: np.ndarray, W: np.ndarray) -> Iterator[tuple]:
+    """``((task, slice), (violators, subgradient sum))`` of one partition's training rows.
+
+    A running task without violators here would add a zero vector and is left out.
     """
-    if n_partitions > MAX_PARTIALS_PER_REDUCER:
-        fanout = math.isqrt(n_partitions - 1) + 1
-        salted = partials.withColumn("salt", F.spark_partition_id() % fanout)
-        partials = salted.repartition(min(n_partitions, n_tasks * fanout), "task", "salt").drop(
-            "salt").mapInArrow(_sum_partials, _PARTIAL_SCHEMA)
-    reducers = max(1, min(n_tasks, n_partitions))
-    return partials.repartition(reducers, "task").mapInArrow(_sum_partials, _PARTIAL_SCHEMA)
-
-
-def _count_partials(batches, params_bc):
-    """Per partition and task: split sizes, positives and, with weights, the confusion counts."""
-    params = params_bc.value
-    W = params.get("W")
-    k = len(params["pos"])
-    c = np.zeros((k, 10), dtype=np.int64)
-    c[:, 9] = np.iinfo(np.int64).max
-    seen = False
-    for batch in batches:
-        for i in range(batch.num_rows):
-            seen = True
-            X, U, classes = _block_arrays(batch, i, params["n_seeds"])
-            block = _Block(X, U, classes, params)
-            selected, train, positive = block.selected, block.train, block.positive
-            tr = selected & train
-            te = selected & ~train
-            c[:, 0] += tr.sum(1)
-            c[:, 1] += (tr & positive).sum(1)
-            c[:, 2] += te.sum(1)
-            c[:, 3] += (te & positive).sum(1)
+    G, violators = np.zeros_like(W), np.zeros(len(W), np.int64)
+    for block in blocks:
+        for X, tasks, positive, train, _test in setup.parts(block, running):
+            z = np.where(positive, 1.0, -1.0)[:, None]
+            wrong = train & (z * (W[tasks] @ X.T) < 1.0)
+            G[tasks] += z * (wrong.astype(np.float64) @ X)
+            violators[tasks] += wrong.sum(axis=1)
+    for j in np.flatnonzero(violators).tolist():
+        for k, part in enumerate(np.array_split(G[j], slices)):
+            yield (j, k), (int(violators[j]), part)
+
+
+def _added(a: tuple, b: tuple) -> tuple:
+    return a[0] + b[0], a[1] + b[1]
+
+
+def _count_partials(blocks: Iterable[Row], setup: Setup, W: np.ndarray | None) -> Iterator[tuple]:
+    """``(task, counts)`` of one partition: split sizes, positives and, with weights, the confusion counts."""
+    n = len(setup.positive)
+    counts = np.zeros((n, 4 if W is None else 8), np.int64)
+    for block in blocks:
+        for X, tasks, positive, train, test in setup.parts(block, np.arange(n)):
+            n_train, n_test = train.sum(axis=1), test.sum(axis=1)
+            found = [n_train, n_train * positive, n_test, n_test * positive]
             if W is not None:
-                pred = (W @ X.T) > 0.0
-                c[:, 4] += (te & positive & pred).sum(1)
-                c[:, 5] += (te & ~positive & pred).sum(1)
-                c[:, 6] += (te & positive & ~pred).sum(1)
-                c[:, 7] += (te & ~positive & ~pred).sum(1)
-            c[:, 8] = np.maximum(c[:, 8], X.shape[1])
-            c[:, 9] = np.minimum(c[:, 9], X.shape[1])
-    if not seen:
-        return
-    yield pa.RecordBatch.from_pydict(
-        {"task": pa.array(np.arange(k, dtype=np.int32)),
-         **{name: pa.array(c[:, j]) for j, name in enumerate(_COUNT_COLUMNS)}}
-    )
-
-
-_COUNT_COLUMNS = ("n_train", "n_train_positive", "n_test", "n_test_positive",
-                  "tp", "fp", "fn", "tn", "dim", "dim_low")
-
-_BLOCK_SCHEMA = T.StructType([
-    T.StructField("n", T.IntegerType()),
-    T.StructField("dim", T.IntegerType()),
-    T.StructField("classes", T.ArrayType(T.StringType())),
-    T.StructField("names", T.ArrayType(T.StringType())),
-    T.StructField("u", T.BinaryType()),
-    T.StructField("x", T.BinaryType()),
-])
-
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("task", T.IntegerType()),
-    T.StructField("n_violators", T.LongType()),
-    T.StructField("g", T.BinaryType()),
-])
-
-_COUNT_SCHEMA = T.StructType(
-    [T.StructField("task", T.IntegerType())]
-    + [T.StructField(name, T.LongType()) for name in _COUNT_COLUMNS]
-)
+                yes = (test & (W[tasks] @ X.T > 0.0)).sum(axis=1)
+                found += [yes * positive, yes * ~positive, (n_test - yes) * positive, (n_test - yes) * ~positive]
+            counts[tasks] += np.stack(found, axis=1)
+    return enumerate(counts)
 
 
 # ---------------------------------------------------------------------------
 # Driver side
 # ---------------------------------------------------------------------------
 
-def _lower_names(spark: SparkSession, names: list[str]) -> dict[str, str]:
+def _lower_names(spark: SparkSession, names: set[str]) -> dict[str, str]:
     """Lower-case names exactly as Spark's ``lower`` does, so matching agrees with SQL."""
-    uniq = sorted(set(names))
-    if not uniq:
-        return {}
-    row = spark.range(1).select(*[F.lower(F.lit(n)).alias(f"n{i}") for i, n in enumerate(uniq)]).first()
-    return {n: row[i] for i, n in enumerate(uniq)}
+    rows = spark.createDataFrame([(n,) for n in sorted(names)], "name string")
+    return {r["name"]: r["low"] for r in rows.select("name", F.lower("name").alias("low")).collect()}
 
 
-def descend(gradient, n_train, limits, dim: int, step: float = STEP_SIZE,
-            reg: float = REG_PARAM, tol: float = TOLERANCE):
+def descend(gradient, n_train, penalties, limits, dim: int, step: float = STEP_SIZE, tol: float = TOLERANCE):
     """Run the update rule for several problems at once.
 
     ``gradient(running, W)`` returns the subgradient sums ``G`` (one row per
@@ -411,31 +262,24 @@ def descend(gradient, n_train, limits, dim: int, step: float = STEP_SIZE,
     dict ``limit -> (iterations_run, weights)`` and the step trace
     ``(t, n_violators, update_norm, weight_norm, stopped)``.
     """
-    n_problems = len(n_train)
-    W = np.zeros((n_problems, dim))
-    counts = np.asarray(n_train, dtype=np.float64)
-    done = np.zeros(n_problems, dtype=bool)
-    last = np.array([lims[-1] for lims in limits], dtype=np.int64)
-    snaps: list[dict] = [{lim: (0, W[p].copy()) for lim in limits[p] if lim <= 0}
-                         for p in range(n_problems)]
-    traces: list[list] = [[] for _ in range(n_problems)]
-    max_limit = int(last.max()) if n_problems else 0
+    W = np.zeros((len(n_train), dim))
+    counts, penalties = np.asarray(n_train, np.float64), np.asarray(penalties, np.float64)
+    done = np.zeros(len(W), dtype=bool)
+    last = np.array([max(lims) for lims in limits], dtype=np.int64)
+    snaps: list[dict] = [{lim: (0, W[p].copy()) for lim in limits[p] if lim <= 0} for p in range(len(W))]
+    traces: list[list] = [[] for _ in limits]
     t = 0
-    while t < max_limit:
-        running = np.nonzero(~done & (t < last))[0]
-        if not len(running):
-            break
+    while len(running := np.flatnonzero(~done & (t < last))):
         t += 1
-        G, nviol = gradient(running.tolist(), W[running])
+        G, violators = gradient(running, W[running])
         eta = step / math.sqrt(t)
         old = W[running]
-        new = old * (1.0 - eta * reg) + eta * (G / counts[running][:, None])
-        diff = np.linalg.norm(new - old, axis=1)
-        norm = np.linalg.norm(new, axis=1)
-        stop = (diff < tol * np.maximum(norm, 1.0)) if t > 1 else np.zeros(len(running), dtype=bool)
+        new = old * (1.0 - eta * penalties[running])[:, None] + eta * (G / counts[running][:, None])
+        diff, norm = np.linalg.norm(new - old, axis=1), np.linalg.norm(new, axis=1)
+        stop = (diff < tol * np.maximum(norm, 1.0)) & (t > 1)
         W[running] = new
         for j, p in enumerate(running.tolist()):
-            traces[p].append((t, int(nviol[j]), float(diff[j]), float(norm[j]), bool(stop[j])))
+            traces[p].append((t, int(violators[j]), float(diff[j]), float(norm[j]), bool(stop[j])))
             for lim in limits[p]:
                 if lim not in snaps[p] and (stop[j] or lim == t):
                     snaps[p][lim] = (t, new[j].copy())
@@ -443,72 +287,12 @@ def descend(gradient, n_train, limits, dim: int, step: float = STEP_SIZE,
     return snaps, traces
 
 
-def _train_in_task(batches, params_bc):
-    """All iterations of all problems inside one task, over the rows held in memory.
-
-    The partition's blocks are merged into one block ordered by class, so
-    each class is one contiguous range for the whole run.
-    """
-    params = params_bc.value
-    parts = []
-    for batch in batches:
-        for i in range(batch.num_rows):
-            parts.append(_block_arrays(batch, i, params["n_seeds"]))
-    if not parts:
-        return
-    classes = np.concatenate([np.asarray(c, dtype=object) for _x, _u, c in parts])
-    order = np.argsort(classes, kind="stable")
-    X = np.concatenate([x for x, _u, _c in parts])[order]
-    U = np.concatenate([u for _x, u, _c in parts])[order]
-    block = _Block(X, U, classes[order].tolist(), params)
-    del parts
-    dim = params["dim"]
-
-    def gradient(running, W):
-        return block.gradient(W, running)
-
-    snaps, traces = descend(gradient, params["n_train"], params["limits"], dim,
-                            params["step"], params["reg"], params["tol"])
-    for p, (snap, trace) in enumerate(zip(snaps, traces)):
-        lims = sorted(snap)
-        yield pa.RecordBatch.from_pydict({
-            "problem": pa.array([p], pa.int32()),
-            "limits": pa.array([lims], pa.list_(pa.int32())),
-            "runs": pa.array([[snap[lim][0] for lim in lims]], pa.list_(pa.int32())),
-            "weights": pa.array([[snap[lim][1].tobytes() for lim in lims]], pa.list_(pa.binary())),
-            "trace": pa.array([trace], pa.list_(pa.struct([
-                ("t", pa.int32()), ("n_violators", pa.int64()), ("update_norm", pa.float64()),
-                ("weight_norm", pa.float64()), ("stopped", pa.bool_())]))),
-        })
-
-
-_LOCAL_SCHEMA = T.StructType([
-    T.StructField("problem", T.IntegerType()),
-    T.StructField("limits", T.ArrayType(T.IntegerType())),
-    T.StructField("runs", T.ArrayType(T.IntegerType())),
-    T.StructField("weights", T.ArrayType(T.BinaryType())),
-    T.StructField("trace", T.ArrayType(T.StructType([
-        T.StructField("t", T.IntegerType()),
-        T.StructField("n_violators", T.LongType()),
-        T.StructField("update_norm", T.DoubleType()),
-        T.StructField("weight_norm", T.DoubleType()),
-        T.StructField("stopped", T.BooleanType()),
-    ]))),
-])
-
-
 class TaskBlocks:
-    """The example rows some tasks need, packed into persisted dense blocks.
+    """The example rows some tasks need, packed into dense blocks in the shared folder.
 
     ``examples`` needs ``id``, ``class_name`` and ``features``. With ``tasks``
     only rows some task selects are kept; without, all rows are. Use as a
-    context manager, or call :meth:`release` when done.
-
-    Training runs in one of two ways, with the same arithmetic. When the
-    packed rows fit in one partition (at most ``BYTES_PER_PARTITION``, checked
-    after packing), all iterations run inside that partition's task. Otherwise
-    each iteration is one Spark job over all partitions, with the partial
-    sums reduced by task before they reach the driver.
+    context manager, or call :meth:`release` when done: it deletes the blocks.
     """
 
     def __init__(self, examples: DataFrame, tasks: list[Task] | None = None,
@@ -516,57 +300,36 @@ class TaskBlocks:
         self.spark = examples.sparkSession
         attach_package(self.spark)
         tasks = list(tasks or [])
-        self.seeds = sorted({int(t.seed) for t in tasks} | set(seeds or [])) or [SPLIT_SEED]
-        self.lower: dict[str, str] = {}
-        self._learn_names(tasks)
+        self.seeds = sorted({t.seed for t in tasks} | set(seeds or [])) or [SPLIT_SEED]
         rows = examples
         if tasks and all(t.negative is not None for t in tasks):
-            wanted = sorted(set(self.lower.values()))
-            needles = F.array(*[F.lit(n) for n in wanted])
+            needles = F.array(*[F.lit(n) for n in sorted(set(self._lowered(tasks).values()))])
             rows = rows.where(F.exists(needles, lambda n: F.contains(F.lower(F.col("class_name")), n)))
         prepared = rows.select(
-            F.col("class_name"),
-            F.lower(F.col("class_name")).alias("class_lower"),
+            "class_name",
+            F.lower("class_name").alias("class_lower"),
             F.array(*[split_fraction(F.col("id"), s) for s in self.seeds]).alias("u"),
-            F.col("features"),
+            "features",
         )
-        blocks = prepared.mapInArrow(lambda it: _pack_blocks(it, rows_per_block), _BLOCK_SCHEMA)
-        self.blocks = stable(blocks)
-        self.bytes = self._cached_bytes()
-        self.n_partitions = self.blocks.rdd.getNumPartitions()
-        target = max(1, math.ceil(self.bytes / BYTES_PER_PARTITION))
-        target = min(target, PARTITIONS_PER_CORE * self.spark.sparkContext.defaultParallelism)
-        if target < self.n_partitions:
-            self.view = self.blocks.coalesce(target)
-            self.n_partitions = target
-        else:
-            self.view = self.blocks
-
-    def _learn_names(self, tasks: list[Task]) -> None:
-        names = [t.positive for t in tasks] + [t.negative for t in tasks if t.negative is not None]
-        missing = [n for n in set(names) if n not in self.lower]
-        if missing:
-            self.lower.update(_lower_names(self.spark, missing))
-        unknown = {int(t.seed) for t in tasks} - set(self.seeds)
-        if unknown:
-            raise ValueError(f"seeds {sorted(unknown)} were not packed; pass them when building")
+        self._table = SharedTable(prepared.mapInArrow(lambda it: _pack_blocks(it, rows_per_block), _BLOCK_SCHEMA), "blocks")
+        # Every iteration runs Python over whole blocks and starts many small stages: an RDD needs no planning for them.
+        self.blocks = self._table.rows.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        low, self.dim = self._table.rows.agg(F.min("dim"), F.coalesce(F.max("dim"), F.lit(0))).first()
+        if self.dim and low != self.dim:
+            self.release()
+            raise TrainingError("feature vectors differ in length")
 
-    def _cached_bytes(self) -> int:
-        row = self.blocks.agg(F.sum(F.length("x") + F.length("u")).alias("b")).first()
-        return int(row["b"] or 0)
-
-    @property
-    def local(self) -> bool:
-        """True when training runs inside one task."""
-        return self.n_partitions == 1 and self.bytes <= BYTES_PER_PARTITION
+    def _lowered(self, tasks: Iterable[Task]) -> dict[str, str]:
+        return _lower_names(self.spark, {n for t in tasks for n in (t.positive, t.negative) if n is not None})
 
     def class_names(self) -> list[str]:
         """Distinct class names of the packed rows, case-sensitive, in code-point order."""
-        rows = self.blocks.select(F.explode("names").alias("c")).distinct().collect()
-        return sorted(r["c"] for r in rows)
+        rows = self._table.rows.select(F.explode("names").alias("name")).distinct().collect()
+        return sorted(r["name"] for r in rows)
 
     def release(self) -> None:
         self.blocks.unpersist()
+        self._table.release()
 
     def __enter__(self):
         return self
@@ -574,174 +337,106 @@ class TaskBlocks:
     def __exit__(self, *exc):
         self.release()
 
-    def _params(self, tasks: list[Task], W: np.ndarray | None = None) -> dict:
-        self._learn_names(tasks)
-        seed_pos = {s: i for i, s in enumerate(self.seeds)}
-        params = {
-            "pos": [self.lower[t.positive] for t in tasks],
-            "neg": [None if t.negative is None else self.lower[t.negative] for t in tasks],
-            "seed_index": np.array([seed_pos[int(t.seed)] for t in tasks], dtype=np.int64),
-            "share": np.array([float(t.train_share) for t in tasks], dtype=np.float64),
-            "n_seeds": len(self.seeds),
-        }
-        if W is not None:
-            params["W"] = W
-        return params
-
-    def counts(self, tasks: list[Task], W: np.ndarray | None = None) -> list[Counts]:
-        """Split sizes and positives per task, and the test confusion counts given weights."""
-        sc = self.spark.sparkContext
-        bc = sc.broadcast(self._params(tasks, W))
-        try:
-            partials = self.view.mapInArrow(lambda it: _count_partials(it, bc), _COUNT_SCHEMA)
-            totals = partials.groupBy("task").agg(
-                *[F.sum(c).alias(c) for c in _COUNT_COLUMNS[:-2]],
-                F.min("dim_low").alias("dim_min"),
-                F.max("dim").alias("dim_max"),
-            ).collect()
-        finally:
-            bc.unpersist()
-        out = [Counts() for _ in tasks]
-        self.dim = 0
-        for r in totals:
-            c = out[r["task"]]
-            c.n_train, c.n_train_positive = int(r["n_train"]), int(r["n_train_positive"])
-            c.n_test, c.n_test_positive = int(r["n_test"]), int(r["n_test_positive"])
-            if W is not None:
-                c.tp, c.fp, c.fn, c.tn = (int(r[x]) for x in ("tp", "fp", "fn", "tn"))
-            if r["dim_min"] != r["dim_max"]:
-                raise TrainingError("feature vectors differ in length")
-            self.dim = int(r["dim_max"])
-        if W is not None:
-            for c in out:
-                if c.tp is None:
-                    c.tp = c.fp = c.fn = c.tn = 0
-        return out
+    def _groups(self, items: Iterable) -> Iterator[list]:
+        """``items`` in groups whose weights fit a broadcast."""
+        return map(list, batched(items, max(1, MAX_WEIGHT_BYTES // (8 * max(1, self.dim)))))
+
+    def _count(self, tasks: list[Task], lower: dict[str, str], W: np.ndarray | None = None) -> list[Counts]:
+        shared = self.spark.sparkContext.broadcast((Setup.of(tasks, lower, self.seeds), W))
+        partials = self.blocks.mapPartitions(lambda blocks: _count_partials(blocks, *shared.value))
+        totals = dict(partials.reduceByKey(lambda a, b: a + b, min(partials.getNumPartitions(), len(tasks))).collect())
+        shared.destroy()
+        return [Counts(*map(int, totals.get(i, [0] * (4 if W is None else 8)))) for i in range(len(tasks))]
 
-    def _gradient_job(self, tasks: list[Task]):
+    def _gradient(self, tasks: list[Task], lower: dict[str, str]):
         """Gradient function running one Spark job per call, for :func:`descend`."""
-        sc = self.spark.sparkContext
+        context = self.spark.sparkContext
+        setup = context.broadcast(Setup.of(tasks, lower, self.seeds))
+        n = self.blocks.getNumPartitions()
+        slices = min(self.dim, math.isqrt(max(0, n - 1)) + 1)
+        ends = np.cumsum([0] + [len(part) for part in np.array_split(np.arange(self.dim), slices)])
 
         def gradient(running, W):
-            bc = sc.broadcast(self._params([tasks[p] for p in running], W))
-            try:
-                partials = self.view.mapInArrow(lambda it: _gradient_partials(it, bc), _PARTIAL_SCHEMA)
-                if self.n_partitions > 1:
-                    partials = _sum_by_task(partials, len(running), self.n_partitions)
-                rows = partials.collect()
-            finally:
-                bc.unpersist()
-            G = np.zeros_like(W)
-            nviol = np.zeros(len(running), dtype=np.int64)
-            for r in rows:
-                G[r["task"]] += np.frombuffer(r["g"], dtype=np.float64)
-                nviol[r["task"]] += r["n_violators"]
-            return G, nviol
+            weights = context.broadcast((running, W))
+            partials = self.blocks.mapPartitions(lambda blocks: _gradient_partials(blocks, setup.value, slices, *weights.value))
+            G, violators = np.zeros_like(W), np.zeros(len(W), np.int64)
+            for (task, k), found in partials.reduceByKey(_added, min(n, len(W) * slices)).collect():
+                violators[task], G[task, ends[k]:ends[k + 1]] = found
+            weights.destroy()
+            return G, violators
 
         return gradient
 
-    def _descend_in_task(self, tasks, n_train, limits, step, reg, tol):
-        params = self._params(tasks)
-        params.update(n_train=n_train, limits=limits, dim=self.dim, step=step, reg=reg, tol=tol)
-        bc = self.spark.sparkContext.broadcast(params)
-        try:
-            rows = self.view.mapInArrow(lambda it: _train_in_task(it, bc), _LOCAL_SCHEMA).collect()
-        finally:
-            bc.unpersist()
-        snaps: list[dict] = [{} for _ in tasks]
-        traces: list[list] = [[] for _ in tasks]
-        for r in rows:
-            p = r["problem"]
-            for lim, run, w in zip(r["limits"], r["runs"], r["weights"]):
-                snaps[p][lim] = (run, np.frombuffer(w, dtype=np.float64).copy())
-            traces[p] = [tuple(x) for x in r["trace"]]
-        return snaps, traces
-
-    def fit(self, tasks: list[Task], *, step: float = STEP_SIZE, reg: float = REG_PARAM,
-            tol: float = TOLERANCE, trace: bool = False, strict: bool = False) -> list[Fit]:
+    def fit(self, tasks: Iterable[Task], *, step: float = STEP_SIZE, tol: float = TOLERANCE,
+            trace: bool = False, strict: bool = False) -> list[Fit]:
         """Train every task; tasks sharing rows and labels train once, up to their largest limit.
 
         A task with no training rows or a single label gets ``error`` set (or
         raises with ``strict``). Weights equal single-task training up to
-        float rounding of the sums.
+        float rounding of the sums. The caller holds all weights; to go through
+        any number of tasks use :meth:`results`.
         """
-        tasks = list(tasks)
-        self._learn_names(tasks)
-        problems: dict[tuple, list[int]] = {}
-        for i, t in enumerate(tasks):
-            problems.setdefault(self._problem(t), []).append(i)
-        members = list(problems.values())
-        reps = [tasks[idx[0]] for idx in members]
-        stats = self.counts(reps)
-        fits = [Fit(task=t) for t in tasks]
-        active: list[int] = []
-        for p, (rep, st) in enumerate(zip(reps, stats)):
+        return [fit for group in self._groups(tasks) for fit in self._fit(group, step, tol, trace, strict)]
+
+    def _fit(self, tasks: list[Task], step: float, tol: float, trace: bool, strict: bool) -> list[Fit]:
+        unknown = {t.seed for t in tasks} - set(self.seeds)
+        if unknown:
+            raise ValueError(f"seeds {sorted(unknown)} were not packed; pass them when building")
+        lower = self._lowered(tasks)
+        problems: dict[tuple, list[Fit]] = {}
+        fits = [Fit(t) for t in tasks]
+        for f in fits:
+            t = f.task
+            rule = (lower[t.positive], t.negative and lower[t.negative], t.negative is None, t.train_share, t.seed, t.penalty, t.fold)
+            problems.setdefault(rule, []).append(f)
+        active = []
+        for same, counts in zip(problems.values(), self._count([same[0].task for same in problems.values()], lower)):
             error = None
-            if st.n_train == 0:
+            if counts.n_train == 0:
                 error = "no training rows"
-            elif st.n_train_positive in (0, st.n_train):
+            elif counts.n_train_positive in (0, counts.n_train):
                 error = "training rows hold one label"
-            for i in members[p]:
-                fits[i].n_train, fits[i].n_train_positive = st.n_train, st.n_train_positive
-                fits[i].error = error
+            for f in same:
+                f.n_train, f.n_train_positive, f.error = counts.n_train, counts.n_train_positive, error
             if error and strict:
-                raise TrainingError(f"{rep.positive!r} vs {rep.negative!r}: {error}")
+                raise TrainingError(f"{same[0].task.positive!r} vs {same[0].task.negative!r}: {error}")
             if not error:
-                active.append(p)
-        if not active:
-            return fits
-        group = max(1, MAX_WEIGHT_BYTES // (8 * max(1, self.dim)))
-        snaps, traces = [], []
-        for start in range(0, len(active), group):
-            chunk = active[start:start + group]
-            run_tasks = [reps[p] for p in chunk]
-            n_train = [stats[p].n_train for p in chunk]
-            limits = [sorted({int(tasks[i].iterations) for i in members[p]}) for p in chunk]
-            if self.local:
-                s_part, t_part = self._descend_in_task(run_tasks, n_train, limits, step, reg, tol)
-            else:
-                s_part, t_part = descend(self._gradient_job(run_tasks), n_train, limits, self.dim,
-                                         step, reg, tol)
-            snaps += s_part
-            traces += t_part
-        for j, p in enumerate(active):
-            for i in members[p]:
-                run, w = snaps[j][int(tasks[i].iterations)]
-                fits[i].iterations_run, fits[i].weights = run, w
-                if trace:
-                    fits[i].trace = [row for row in traces[j] if row[0] <= run]
+                active.append(same)
+        if active:
+            first = [same[0] for same in active]
+            snaps, traces = descend(self._gradient([f.task for f in first], lower), [f.n_train for f in first],
+                                    [f.task.penalty for f in first], [{f.task.iterations for f in same} for same in active],
+                                    self.dim, step, tol)
+            for same, snap, steps in zip(active, snaps, traces):
+                for f in same:
+                    f.iterations_run, f.weights = snap[f.task.iterations]
+                    f.trace = [row for row in steps if row[0] <= f.iterations_run] if trace else []
         return fits
 
-    def _problem(self, t: Task) -> tuple:
-        """Tasks equal in lower-cased names, share and seed have the same rows and labels."""
-        neg = None if t.negative is None else self.lower[t.negative]
-        return (self.lower[t.positive], neg, float(t.train_share), int(t.seed))
-
     def evaluate(self, fits: list[Fit]) -> list[Counts]:
         """Held-out counts of trained tasks; untrained tasks get split sizes only."""
-        trained = [f for f in fits if f.ok]
-        tasks = [f.task for f in fits]
-        if not trained:
-            return self.counts(tasks)
-        dim = trained[0].weights.shape[0]
-        group = max(1, MAX_WEIGHT_BYTES // (8 * max(1, dim)))
-        counts = []
-        for start in range(0, len(fits), group):
-            part = fits[start:start + group]
-            W = np.stack([f.weights if f.ok else np.zeros(dim) for f in part])
-            counts += self.counts([f.task for f in part], W)
-        for f, c in zip(fits, counts):
-            if not f.ok:
-                c.tp = c.fp = c.fn = c.tn = None
-        return counts
+        out = []
+        for group in self._groups(fits):
+            tasks = [f.task for f in group]
+            W = np.stack([f.weights if f.ok else np.zeros(self.dim) for f in group])
+            for f, c in zip(group, self._count(tasks, self._lowered(tasks), W)):
+                if not f.ok:
+                    c.tp = c.fp = c.fn = c.tn = None
+                out.append(c)
+        return out
+
+    def results(self, tasks: Iterable[Task]) -> Iterator[tuple[Fit, Counts]]:
+        """Each task trained and scored; only one group's weights are held at a time."""
+        for group in self._groups(tasks):
+            fits = self.fit(group)
+            yield from zip(fits, self.evaluate(fits))
 
 
 def train(examples: DataFrame, tasks: list[Task], **kwargs) -> tuple[list[Fit], list[Counts]]:
     """Train and evaluate ``tasks`` over ``examples`` in shared passes."""
     with TaskBlocks(examples, tasks) as blocks:
         fits = blocks.fit(tasks, **kwargs)
-        counts = blocks.evaluate(fits)
-    return fits, counts
+        return fits, blocks.evaluate(fits)
 
 
 # ---------------------------------------------------------------------------

@@ -9,6 +9,9 @@ not per model.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from pelage.functions.report import with_report
 from pelage.functions.split import split_side
 from pelage.operators.examples import ParsedStore, load_examples
 from pelage.operators.svm import Counts, Fit, Task, TaskBlocks, TrainingError, score, train
-from pelage.runtime import fresh_dir
+from pelage.runtime import SharedTable, fresh_dir, stored
 from pelage.sinks.files import write_text_file
 
 RESULT_SCHEMA = (
@@ -33,6 +36,9 @@ CURVE_SHARES = (0.1, 0.3, 0.5, 0.7, 0.9)
 #: Iteration limits of the iteration sweep.
 SWEEP_LIMITS = (1, 10, 50, 100, 200)
 
+#: L2 penalties that cross-validation chooses from.
+PENALTIES = (0.001, 0.01, 0.1, 1.0)
+
 #: The default pair: the hot class against another terrier.
 POSITIVE = "heath_terrier"
 NEGATIVE = "pebble_terrier"
@@ -72,13 +78,12 @@ def report_text(spark: SparkSession, row: tuple, style: str = "short") -> str |
     return with_report(df, "positive", "negative", "accuracy", F.lit(style)).first()["report"]
 
 
-def classify(spark: SparkSession, root: str, task: Task, out_dir: str | None = None,
-             style: str = "short") -> DataFrame:
-    """Train one task, write its report and the quarantine of rejected files, return its result row."""
-    out_dir = out_dir or fresh_dir(spark, "classify")
-    with ParsedStore(catalog.feature_files(spark, root)) as parsed:
-        fits, counts = train(parsed.examples(), [task], strict=True)
+def classify(files: DataFrame, task: Task, out_dir: str, style: str = "short", strict: bool = True) -> DataFrame:
+    """Train one task on feature files, write its report and the quarantine of rejected files, return its result row."""
+    spark = files.sparkSession
+    with ParsedStore(files, wanted=selects(task.positive, task.negative, "class_name")) as parsed:
         parsed.rejected().write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        fits, counts = train(parsed.examples(), [task], strict=strict)
     row = _result_row(fits[0], counts[0])
     text = report_text(spark, row, style)
     if text is not None:
@@ -91,14 +96,16 @@ def classify_one_vs_one(spark: SparkSession, root: str, positive: str = POSITIVE
                         seed: int = SPLIT_SEED, iterations: int = ITERATIONS,
                         out_dir: str | None = None) -> DataFrame:
     """Held-out accuracy of an SVM telling two named classes apart."""
-    return classify(spark, root, Task(positive, negative, train_share, seed, iterations), out_dir)
+    return classify(catalog.feature_files(spark, root), Task(positive, negative, train_share, seed, iterations),
+                    out_dir or fresh_dir(spark, "classify"))
 
 
 def classify_one_vs_rest(spark: SparkSession, root: str, positive: str = POSITIVE,
                          train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED,
                          iterations: int = ITERATIONS, out_dir: str | None = None) -> DataFrame:
     """Held-out accuracy of an SVM telling one named class from all other rows."""
-    return classify(spark, root, Task(positive, None, train_share, seed, iterations), out_dir)
+    return classify(catalog.feature_files(spark, root), Task(positive, None, train_share, seed, iterations),
+                    out_dir or fresh_dir(spark, "classify"))
 
 
 def run_tasks(examples: DataFrame, tasks: list[Task]) -> tuple[list[Fit], list[Counts]]:
@@ -137,26 +144,20 @@ def learning_curve(spark: SparkSession, root: str, positive: str = POSITIVE,
     )
 
 
-def _per_class(spark: SparkSession, root: str, make_tasks) -> tuple[list[Fit], list[Counts]]:
-    """Train tasks built from the store's class names, reading and packing the store once.
+def _per_class(spark: SparkSession, root: str, make_tasks) -> list[tuple[Fit, Counts]]:
+    """Train and score tasks built from the store's class names, packing the store once.
 
-    The class list is read from the packed blocks (one name per breed plus
-    stray spellings), so the feature files are parsed a single time.
+    Each group of tasks is scored and its weights dropped before the next one trains.
     """
     with TaskBlocks(examples_of(spark, root)) as blocks:
-        classes = [c for c in blocks.class_names() if c != ""]
-        tasks = make_tasks(classes)
-        if not tasks:
-            return [], []
-        fits = blocks.fit(tasks, strict=False)
-        return fits, blocks.evaluate(fits)
+        tasks = make_tasks([c for c in blocks.class_names() if c != ""])
+        return [(replace(fit, weights=None), counts) for fit, counts in blocks.results(tasks)]
 
 
 def learning_curve_grid(spark: SparkSession, root: str, shares=CURVE_SHARES) -> DataFrame:
     """One-vs-rest learning curves for every class in the store."""
-    fits, counts = _per_class(spark, root, lambda cs: [Task(c, None, s) for c in cs for s in shares])
-    rows = [(f.task.positive, float(f.task.train_share)) + _result_row(f, c)[2:]
-            for f, c in zip(fits, counts)]
+    found = _per_class(spark, root, lambda cs: (Task(c, None, s) for c in cs for s in shares))
+    rows = [(f.task.positive, float(f.task.train_share)) + _result_row(f, c)[2:] for f, c in found]
     return spark.createDataFrame(
         rows,
         "positive string, train_share double, n_train bigint, n_test bigint, n_correct bigint, accuracy double",
@@ -164,18 +165,19 @@ def learning_curve_grid(spark: SparkSession, root: str, shares=CURVE_SHARES) ->
 
 
 def one_vs_one_all_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Accuracy for every pair of classes, to find which breeds the features confuse."""
-    fits, counts = _per_class(
-        spark, root, lambda cs: [Task(a, b) for i, a in enumerate(cs) for b in cs[i + 1:]]
-    )
-    return spark.createDataFrame([_result_row(f, c) for f, c in zip(fits, counts)], RESULT_SCHEMA)
+    """Accuracy for every pair of classes, to find which breeds the features confuse.
+
+    The work grows with the square of the number of classes; ``breed_confusion``
+    answers the same question in two passes.
+    """
+    found = _per_class(spark, root, lambda cs: (Task(a, b) for a, b in combinations(cs, 2)))
+    return spark.createDataFrame([_result_row(f, c) for f, c in found], RESULT_SCHEMA)
 
 
 def one_vs_rest_all_classes(spark: SparkSession, root: str) -> DataFrame:
     """One-vs-rest accuracy for every class at the default split."""
-    fits, counts = _per_class(spark, root, lambda cs: [Task(c) for c in cs])
     rows = []
-    for f, c in zip(fits, counts):
+    for f, c in _per_class(spark, root, lambda cs: (Task(c) for c in cs)):
         r = _result_row(f, c)
         rows.append((r[0], r[2], r[3], int(c.n_test_positive), r[4], r[5]))
     return spark.createDataFrame(
@@ -199,6 +201,30 @@ def iteration_sweep(spark: SparkSession, root: str, positive: str = POSITIVE,
     )
 
 
+def tune_penalty(spark: SparkSession, root: str, positive: str = POSITIVE, penalties=PENALTIES,
+                 folds: int = 5) -> DataFrame:
+    """Cross-validated accuracy of each L2 penalty on the training side; the test side is not looked at.
+
+    All penalties and folds train in the same passes.
+    """
+    return penalty_scores(examples_of(spark, root), positive, penalties, folds)
+
+
+def penalty_scores(examples: DataFrame, positive: str, penalties=PENALTIES, folds: int = 5,
+                   train_share: float = TRAIN_SHARE) -> DataFrame:
+    tasks = [Task(positive, None, train_share, penalty=p, fold=(k, folds)) for p in penalties for k in range(folds)]
+    fits, counts = train(examples, tasks)
+    trained = all(f.ok for f in fits)
+    rows = []
+    for i, penalty in enumerate(penalties):
+        of = counts[i * folds:(i + 1) * folds]
+        n, right = sum(c.n_test for c in of), sum(c.n_correct for c in of) if trained else None
+        rows.append((float(penalty), n, right, right / n if trained else None))
+    best = min(rows, key=lambda r: (-r[2], r[0]))[0] if trained else None
+    return examples.sparkSession.createDataFrame(
+        [(*r, r[0] == best) for r in rows], "penalty double, n_rows bigint, n_correct bigint, accuracy double, best boolean")
+
+
 def confusion_counts(spark: SparkSession, root: str, positive: str = POSITIVE,
                      negative: str = NEGATIVE) -> DataFrame:
     """True and false positives and negatives, one-vs-one and one-vs-rest on the same class."""
@@ -252,14 +278,11 @@ def svm_convergence(spark: SparkSession, root: str, positive: str = POSITIVE,
     )
 
 
-def predictions(spark: SparkSession, root: str, task: Task, side: str | None = "test") -> DataFrame:
-    """Rows of ``task`` (one side, or all with None) scored by its trained weights."""
-    examples = examples_of(spark, root)
-    fit = fit_one(examples, task)
-    rows = task_rows(examples, task)
-    if side is not None:
-        rows = rows.where(F.col("side") == side)
-    return score(rows.drop("side"), fit.weights)
+def predictions(spark: SparkSession, root: str, task: Task) -> DataFrame:
+    """Test rows of ``task`` scored by its trained weights; the feature files are parsed once."""
+    with SharedTable(task_rows(examples_of(spark, root), task), "task-rows") as rows:
+        fit = fit_one(rows, task)
+        return stored(score(rows.where(F.col("side") == "test").drop("side"), fit.weights), "scores")
 
 
 def predict_svm(spark: SparkSession, root: str, positive: str = POSITIVE,
@@ -315,6 +338,6 @@ def accuracy_by_class(spark: SparkSession, root: str, positive: str = POSITIVE)
 def score_with_weights(spark: SparkSession, root: str, positive: str = POSITIVE,
                        negative: str = NEGATIVE) -> DataFrame:
     """Apply one trained model to every example in the store."""
-    examples = examples_of(spark, root)
-    fit = fit_one(examples, Task(positive, negative))
-    return score(examples.select("id", "class_name", "features"), fit.weights)
+    with SharedTable(examples_of(spark, root).select("id", "class_name", "features"), "examples") as examples:
+        fit = fit_one(examples, Task(positive, negative))
+        return stored(score(examples, fit.weights), "scores")

@@ -46,7 +46,7 @@ def class_from_path_job(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Parse every distinct version's text; invalid text is flagged, not dropped."""
-    return ex.parse_versions(_files(spark, root)).select(
+    return ex.version_status(_files(spark, root)).select(
         "path", "modification_time", "valid", "n_values", "features"
     )
 

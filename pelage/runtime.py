@@ -54,6 +54,37 @@ def stable(df: DataFrame) -> DataFrame:
     return out
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet in a new shared folder and read back; the folder stays."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class SharedTable:
+    """Rows of ``df`` written once to a new shared folder, for jobs that pass over them again.
+
+    Lost executors cost no recomputation. The folder is deleted by
+    :meth:`release`, so results that are read later must not depend on it.
+    """
+
+    def __init__(self, df: DataFrame, name: str):
+        self._spark = df.sparkSession
+        self._path = fresh_dir(self._spark, name)
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def release(self) -> None:
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *exc):
+        self.release()
+
+
 _ATTACHED: set[str] = set()
 
 

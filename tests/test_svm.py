@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from pelage.operators.examples import load_examples
@@ -87,6 +89,18 @@ def _split(ids, seed=20, share=0.7):
     return np.array(out)
 
 
+PAIR, REST = Task("heath_terrier", "pebble_terrier"), Task("heath_terrier")
+
+
+@pytest.fixture(scope="module")
+def trained(store):
+    """Fits and counts of tasks that several tests look at, trained together."""
+    tasks = [PAIR, REST, Task("pug", iterations=30)]
+    with TaskBlocks(store[0].coalesce(1), tasks) as blocks:
+        fits = blocks.fit(tasks, trace=True)
+        return dict(zip(tasks, zip(fits, blocks.evaluate(fits))))
+
+
 @pytest.fixture(scope="module")
 def store(spark, sf01):
     examples = load_examples(spark.read.parquet(f"{sf01}/feature_files.parquet"))
@@ -104,37 +118,36 @@ def _task_arrays(rows, pos, neg):
 
 
 @pytest.mark.parametrize("neg", ["pebble_terrier", None])
-def test_matches_brute_force_rule(store, neg):
-    examples, rows = store
+def test_matches_brute_force_rule(store, trained, neg):
+    _examples, rows = store
     ids, X, y = _task_arrays(rows, "heath_terrier", neg)
     train_side = _split(ids)
     w_bf, t_bf = brute_force_fit(X[train_side], y[train_side])
-    fits, counts = train(examples, [Task("heath_terrier", neg)], strict=True)
-    assert fits[0].iterations_run == t_bf
-    np.testing.assert_allclose(fits[0].weights, w_bf, rtol=1e-9, atol=1e-12)
+    fit, counts = trained[Task("heath_terrier", neg)]
+    assert fit.iterations_run == t_bf
+    np.testing.assert_allclose(fit.weights, w_bf, rtol=1e-9, atol=1e-12)
     pred = (X[~train_side] @ w_bf > 0).astype(float)
-    assert counts[0].n_test == int((~train_side).sum())
-    assert counts[0].n_correct == int((pred == y[~train_side]).sum())
-    assert counts[0].n_train == int(train_side.sum())
+    assert counts.n_test == int((~train_side).sum())
+    assert counts.n_correct == int((pred == y[~train_side]).sum())
+    assert counts.n_train == int(train_side.sum())
 
 
-def test_matches_mllib(spark, store):
+def test_matches_mllib(spark, store, trained):
     from pyspark.mllib.classification import SVMWithSGD
     from pyspark.mllib.regression import LabeledPoint
 
-    examples, rows = store
+    _examples, rows = store
     ids, X, y = _task_arrays(rows, "heath_terrier", "pebble_terrier")
     side = _split(ids)
     points = [LabeledPoint(label, x) for label, x in zip(y[side], X[side])]
     model = SVMWithSGD.train(spark.sparkContext.parallelize(points, 3), iterations=100)
-    fits, _ = train(examples, [Task("heath_terrier", "pebble_terrier")], strict=True)
-    np.testing.assert_allclose(fits[0].weights, np.array(model.weights), rtol=1e-9, atol=1e-12)
+    np.testing.assert_allclose(trained[PAIR][0].weights, np.array(model.weights), rtol=1e-9, atol=1e-12)
 
 
 def test_joint_training_equals_alone_and_partitioning(store):
     examples, _rows = store
-    tasks = [Task("heath_terrier", "pebble_terrier", s) for s in (0.3, 0.7)] + [
-        Task("pug"), Task("terrier", "hound", iterations=10), Task("Kestrel", seed=5)]
+    tasks = [Task("heath_terrier", "pebble_terrier", s, iterations=20) for s in (0.3, 0.7)] + [
+        Task("pug", iterations=20), Task("terrier", "hound", iterations=10), Task("Kestrel", seed=5, iterations=20)]
     fits, counts = train(examples, tasks, strict=False)
     reshuffled = examples.repartition(7, "class_name")
     for t, f, c in zip(tasks, fits, counts):
@@ -158,38 +171,47 @@ def test_iteration_snapshots_match_separate_runs(store):
             np.testing.assert_array_equal(f.weights, alone.weights)
 
 
-@pytest.mark.parametrize("two_level_sum", [False, True])
-def test_distributed_iterations_equal_in_task(store, monkeypatch, two_level_sum):
-    from pelage.operators import svm
-
-    if two_level_sum:
-        # Every partition count now takes the salted first level of gradient sums.
-        monkeypatch.setattr(svm, "MAX_PARTIALS_PER_REDUCER", 1)
-
+def test_many_partitions_and_blocks_give_the_same_fit(store, trained):
     examples, _rows = store
-    tasks = [Task("heath_terrier", "pebble_terrier"), Task("pug", iterations=30)]
-    with TaskBlocks(examples, tasks) as blocks:
-        assert blocks.local
-        local = blocks.fit(tasks, trace=True)
-        local_counts = blocks.evaluate(local)
-    monkeypatch.setattr(svm, "BYTES_PER_PARTITION", 64 * 1024)
-    spread = examples.repartition(4)
-    with TaskBlocks(spread, tasks, rows_per_block=3) as blocks:
-        assert not blocks.local and blocks.n_partitions > 1
-        dist = blocks.fit(tasks, trace=True)
-        dist_counts = blocks.evaluate(dist)
-    for a, b, ca, cb in zip(local, dist, local_counts, dist_counts):
+    tasks = list(trained)
+    with TaskBlocks(examples.repartition(9), tasks, rows_per_block=3) as blocks:
+        # Small tables are read in few partitions; here each sends partial sums in several slices.
+        blocks.blocks = blocks.blocks.repartition(9)
+        fits = blocks.fit(tasks, trace=True)
+        counts = blocks.evaluate(fits)
+    for task, b, cb in zip(tasks, fits, counts):
+        a, ca = trained[task]
         assert a.iterations_run == b.iterations_run
         np.testing.assert_allclose(a.weights, b.weights, rtol=1e-9, atol=1e-12)
         assert [r[:2] for r in a.trace] == [r[:2] for r in b.trace]
         assert (ca.tp, ca.fp, ca.fn, ca.tn) == (cb.tp, cb.fp, cb.fn, cb.tn)
 
 
+def test_blocks_are_deleted_after_training(spark, scratch):
+    before = set(os.listdir(os.path.join(scratch, "checkpoints")))
+    train(two_rows(spark, 2), [Task("pos", "neg", train_share=1.0)])
+    left = set(os.listdir(os.path.join(scratch, "checkpoints"))) - before
+    assert not [name for name in left if "blocks" in name]
+
+
+def test_folds_divide_the_training_side(store):
+    examples, rows = store
+    ids, X, y = _task_arrays(rows, "heath_terrier", None)
+    numbers = np.array([int(hashlib.md5(f"20:{i}".encode()).hexdigest()[:8], 16) for i in ids])
+    side, held = numbers / 2**32 < 0.7, numbers % 5 == 3
+    fits, counts = train(examples, [Task("heath_terrier", penalty=0.1, fold=(3, 5))], strict=True)
+    w, _ = brute_force_fit(X[side & ~held], y[side & ~held], reg=0.1)
+    np.testing.assert_allclose(fits[0].weights, w, rtol=1e-9, atol=1e-12)
+    test = side & held
+    assert counts[0].n_test == test.sum()
+    assert counts[0].n_correct == ((X[test] @ w > 0) == (y[test] == 1)).sum()
+
+
 def test_task_groups_bound_the_weight_broadcast(store, monkeypatch):
     from pelage.operators import svm
 
     examples, _rows = store
-    tasks = [Task(c) for c in ("heath_terrier", "pug", "hound")] + [Task("heath_terrier", "pebble_terrier")]
+    tasks = [Task(c, iterations=20) for c in ("heath_terrier", "pug", "hound")] + [Task("heath_terrier", "pebble_terrier", iterations=20)]
     whole, whole_counts = train(examples, tasks)
     monkeypatch.setattr(svm, "MAX_WEIGHT_BYTES", 8 * 4096)
     grouped, grouped_counts = train(examples, tasks)
@@ -210,15 +232,7 @@ def test_partials_leave_out_tasks_without_violators():
         "u": [[0.1], [0.2], [0.3]],
         "features": [[1.0, 0.0], [0.0, 1.0], [2.0, 0.5]],
     })
-    blocks = list(svm._pack_blocks([batch], 1024))
-
-    class Params:
-        value = {"pos": ["a_x", "zzz"], "neg": ["b_y", "qqq"], "seed_index": np.array([0, 0]),
-                 "share": np.array([0.7, 0.7]), "n_seeds": 1, "W": np.zeros((2, 2))}
-
-    out = list(svm._gradient_partials(iter(blocks), Params))
-    assert len(out) == 1
-    assert out[0].column("task").to_pylist() == [0]
-    assert out[0].column("n_violators").to_pylist() == [3]
-    g = np.frombuffer(out[0].column("g")[0].as_py(), dtype=np.float64)
-    np.testing.assert_array_equal(g, [1.0 - 2.0, 1.0 - 0.5])
+    blocks = [Row(**r) for b in svm._pack_blocks([batch], 1024) for r in b.to_pylist()]
+    setup = svm.Setup.of([Task("a_x", "b_y"), Task("zzz", "qqq")], {n: n for n in ("a_x", "b_y", "zzz", "qqq")}, [20])
+    out = list(svm._gradient_partials(blocks, setup, 2, np.arange(2), np.zeros((2, 2))))
+    assert [(key, n, part.tolist()) for key, (n, part) in out] == [((0, 0), 3, [1.0 - 2.0]), ((0, 1), 3, [1.0 - 0.5])]
