@@ -13,20 +13,19 @@ against listings (requests, existing feature files) shuffle, on the path.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage import catalog
 from pelage.config import FEATURES_MARKER
 from pelage.functions.paths import feature_path_for, is_marker
-from pelage.functions.vectors import serialize_vector
+from pelage.functions.vectors import serialize_vector, with_parsed_vector
 from pelage.models import QuadrantMeans
 from pelage.operators.examples import examples_sql, load_examples
-from pelage.operators.images import decode_all, featurize
-from pelage.runtime import fresh_dir, stable
+from pelage.operators.images import featurize
+from pelage.runtime import fresh_dir, stable, stored
 from pelage.sinks.files import assert_unique_targets, write_files
+from pelage.sources.features import read_feature_objects
 
 #: Prefix that relative request paths (``images/...``) live under.
 BUCKET_ROOT = "s3a://petpix-lab.example/"
@@ -177,56 +176,38 @@ def missing_features(spark: SparkSession, root: str) -> DataFrame:
     return missing_feature_rows(catalog.image_objects(spark, root), catalog.feature_files(spark, root))
 
 
-def incremental_featurize(spark: SparkSession, root: str, spec=None, state_dir: str | None = None,
-                          rows_per_round: int = 100_000) -> DataFrame:
+def written_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``file``, ``written_at`` and ``features`` of the whole feature files below ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], "file string, written_at timestamp, features array<double>")
+    below = path.toUri().getPath() + "/"
+    files = with_parsed_vector(read_feature_objects(spark, folder, glob="*.json")).where("v.valid")
+    return files.select(
+        F.col("path").substr(F.instr("path", below) + len(below), F.lit(2**31 - 1)).alias("file"),
+        F.col("modification_time").alias("written_at"), "v.features")
+
+
+def incremental_featurize(spark: SparkSession, root: str, spec=None, state_dir: str | None = None) -> DataFrame:
     """Featurize only images whose feature file is missing or older than the image.
 
-    Finished images are recorded in a ledger under ``state_dir`` after each
-    round of at most ``rows_per_round`` images; a rerun, or a restart after a
-    stop, skips everything in the ledger. Returns the ledger rows of the
+    The files written under ``state_dir`` are the record of what is done: after
+    a stop, and in later runs, an image is done again only when its file there
+    is missing, cut short or older than the image. Returns the vectors of all
     images that needed work, whichever run did them.
     """
-    state_dir = state_dir or fresh_dir(spark, "incremental")
-    ledger_path = f"{state_dir}/ledger"
+    folder = f"{state_dir or fresh_dir(spark, 'incremental')}/features"
     objects = catalog.image_objects(spark, root)
-    todo = missing_feature_rows(objects, catalog.feature_files(spark, root)).select(
-        F.col("image_path").alias("path")
+    needed = (
+        missing_feature_rows(objects, catalog.feature_files(spark, root))
+        .withColumn("file", physical_path("feature_path", "").substr(2, 2**31 - 1))
+        .join(objects.select(F.col("path").alias("image_path"), "modification_time"), "image_path")
     )
-    done = _read_ledger(spark, ledger_path)
-    if done is not None:
-        todo = todo.join(done.select(F.col("image_path").alias("path")), "path", "left_anti")
-    # Only the images that still need work are decoded, to set the unreadable ones aside.
-    decodable = decode_all(objects.join(todo, "path", "left_semi")).where("readable")
-    pending = stable(decodable.select(F.col("path").alias("image_path"), F.lit(0).alias("round")))
-    n = pending.count()
-    rounds = max(1, math.ceil(n / rows_per_round))
-    if n:
-        pending = pending.withColumn("round", F.pmod(F.xxhash64("image_path"), F.lit(rounds)))
-        for r in range(rounds):
-            chosen = objects.join(
-                pending.where(F.col("round") == r).select(F.col("image_path").alias("path")),
-                "path", "left_semi",
-            )
-            outcome, out = _featurize_and_write(chosen, spec or QuadrantMeans(), f"{state_dir}/features")
-            out.write.mode("append").parquet(ledger_path)
-            outcome.unpersist()
-    pending.unpersist()
-    ledger = _read_ledger(spark, ledger_path)
-    wanted = missing_feature_rows(objects, catalog.feature_files(spark, root)).select("image_path")
-    if ledger is None:
-        return spark.createDataFrame([], "image_path string, feature_path string, features array<double>")
-    return ledger.join(wanted, "image_path", "left_semi").dropDuplicates(["image_path"]).select(
-        *FEATURIZED_COLUMNS
-    )
-
-
-def _read_ledger(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    return spark.read.parquet(path)
+    done = stored(
+        needed.join(written_vectors(spark, folder), "file").where("written_at >= modification_time").select(*FEATURIZED_COLUMNS),
+        "featurized")
+    left = needed.join(done, "image_path", "left_anti").select(F.col("image_path").alias("path"))
+    return done.unionByName(featurize_objects(objects.join(left, "path", "left_semi"), spec or QuadrantMeans(), folder))
 
 
 def extract_then_classify(spark: SparkSession, root: str, spec=None, out_dir: str | None = None,
@@ -240,7 +221,6 @@ def extract_then_classify(spark: SparkSession, root: str, spec=None, out_dir: st
     from pelage.operators.svm import Task, train
     from pelage.plans.classification import RESULT_SCHEMA, _result_row, report_text
     from pelage.sinks.files import write_text_file
-    from pelage.sources.features import read_feature_objects
 
     out_dir = out_dir or fresh_dir(spark, "extract-classify")
     write_root = f"{out_dir}/features"

@@ -159,3 +159,28 @@ def test_incremental_featurize_does_each_image_once(spark, sf01, tmp_path):
     again = sorted(map(tuple, incremental_featurize(spark, sf01, state_dir=state).collect()))
     assert again == first
     assert {p: os.stat(p).st_mtime_ns for p in files} == files
+
+
+def test_incremental_featurize_redoes_new_uploads_and_broken_files(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pelage.plans.featurization import incremental_featurize
+
+    state, root = str(tmp_path / "state"), str(tmp_path / "tables")
+    first = sorted(map(tuple, incremental_featurize(spark, sf01, state_dir=state).collect()))
+    files = sorted(glob.glob(f"{state}/features/**/*.json", recursive=True))
+    assert len(files) >= 3
+    # As a stop in the middle of a run leaves them: one file cut short, one never written.
+    with open(files[0], "r+") as f:
+        f.truncate(5)
+    os.remove(files[1])
+    # A photo uploaded again after its vector was written.
+    again = next(r[0] for r in first if r[1].endswith(files[2].split("/features/", 1)[1]))
+    images = spark.read.parquet(f"{sf01}/image_objects.parquet")
+    images.withColumn("modification_time", F.when(F.col("path") == again, F.current_timestamp()).otherwise(
+        F.col("modification_time"))).write.parquet(f"{root}/image_objects.parquet")
+    spark.read.parquet(f"{sf01}/feature_files.parquet").write.parquet(f"{root}/feature_files.parquet")
+    before = {p: os.stat(p).st_mtime_ns for p in files if os.path.exists(p)}
+    assert sorted(map(tuple, incremental_featurize(spark, root, state_dir=state).collect())) == first
+    changed = {p for p in files if before.get(p) != os.stat(p).st_mtime_ns}
+    assert changed == set(files[:3])
