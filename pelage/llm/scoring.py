@@ -2,9 +2,10 @@
 
 Counts are kept as powers of two in a log-frequency Bloom filter: a sequence is
 entered once for each level its count reaches, and looking it up means probing
-level after level until one is missing. The filter has a fixed size, so it fits
-on every executor whatever the corpus; the rarest sequences stay out when it is
-full.
+level after level until one is missing. Every executor has one filter with all
+words and the most frequent pairs. All pairs are also in filter blocks, one for
+each range of hashes; pairs that the first filter lacks are sent to their block,
+so no count is lost however large the corpus is.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ from pelage.llm.words import mix, sequences, words_of
 U = np.uint64
 #: The token that ends each text; it also stands before the first word.
 END = U(0xE0F)
-#: Words of 64 bits in the filter (16 MB), in chunks that are built apart, and entries they hold at 10 bits each.
+#: Least words of 64 bits in the shared filter (16 MB), chunks that are built apart, and bits set for an entry.
 FILTER, CHUNKS, PROBES = 1 << 21, 1 << 10, 4
-CAPACITY = FILTER * 64 // 10
+#: Bits of a filter for each entry, and entries that the shared filter has for pairs beside those of all words.
+BITS_AN_ENTRY = 10
+PAIR_ENTRIES = FILTER * 64 // BITS_AN_ENTRY * 3 // 4
 #: Word counts sent to every executor; those of rarer words are joined.
 KNOWN_WORDS = 250_000
 #: Tokens whose counts are added up in one task at a time.
@@ -60,16 +64,19 @@ def added_up(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.n
 COUNTED = "bucket long, words binary, word_counts binary, pairs binary, pair_counts binary"
 
 
-def count_sequences(texts: DataFrame, column: str) -> DataFrame:
-    """Counts of all words and word pairs, packed by ranges of their hashes.
+def bucket_bits(column: str, *tables: DataFrame) -> int:
+    """Leading bits of a hash that name its bucket, so that the largest table has few tokens in each."""
+    sizes = [t.agg(F.coalesce(F.sum(F.octet_length(column)), F.lit(0))).first()[0] for t in tables]
+    return max(4, int(max(sizes) // 5 // TOKENS_A_BUCKET).bit_length())
 
-    Each row has the words and pairs of one bucket as sorted 64-bit hashes with
-    64-bit counts. The number of buckets follows the size of the corpus, so
-    each is small; a very frequent word adds one count a batch, not one a use.
-    """
-    size = texts.agg(F.coalesce(F.sum(F.octet_length(column)), F.lit(0))).first()[0]
-    bits = max(4, int(size // 5 // TOKENS_A_BUCKET).bit_length())
 
+def count_sequences(texts: DataFrame, column: str, bits: int) -> DataFrame:
+    """Counts of all words and word pairs, packed by the first ``bits`` of their hashes.
+
+    Each row has the words of one bucket, and its pairs seen more than once, as
+    sorted 64-bit hashes with 64-bit counts; ``block`` is a filter over all its
+    pairs. A very frequent word adds one count a batch, not one a use.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, column, COUNTED_BYTES):
             tokens, _ = tokens_of(batch.column(column))
@@ -85,10 +92,17 @@ def count_sequences(texts: DataFrame, column: str) -> DataFrame:
         columns = [table.column("bucket").slice(0, 1)]
         for name in ("word", "pair"):
             values, often = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in ((f"{name}s", U), (f"{name}_counts", np.int64)))
-            columns += [pa.array([x.tobytes()], pa.binary()) for x in added_up(values, often)]
-        return pa.table(columns, table.column_names)
+            values, often = added_up(values, often)
+            if name == "pair":
+                top = levels(often)
+                block = np.zeros(int(top.sum()) * BITS_AN_ENTRY // 64 + 1, U)
+                at, bits = entries(values, top, len(block))
+                block[at] = bits
+                values, often = values[often > 1], often[often > 1]
+            columns += [pa.array([x.tobytes()], pa.binary()) for x in (values, often)]
+        return pa.table([*columns, pa.array([block.tobytes()], pa.binary())], [*table.column_names, "block"])
 
-    return stored(texts.select(column).mapInArrow(count, COUNTED).groupBy("bucket").applyInArrow(total, COUNTED), "counts")
+    return stored(texts.select(column).mapInArrow(count, COUNTED).groupBy("bucket").applyInArrow(total, f"{COUNTED}, block binary"), "counts")
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -96,66 +110,76 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1]
 
 
-def places(values: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The filter word of a value at a level, and its bits in that word."""
+def middle(level: np.ndarray | int) -> np.ndarray:
+    """The count that stands for all counts of a level."""
+    return np.where(np.asarray(level) > 0, 1.5 * 2.0 ** (np.asarray(level) - 1.0) - 0.5, 0.0)
+
+
+def places(values: np.ndarray, level: np.ndarray | int, size: int = FILTER) -> tuple[np.ndarray, np.ndarray]:
+    """The word of a filter of ``size`` words for a value at a level, and its bits in that word."""
     at = mix(values + U(0x9E3779B97F4A7C15) * np.asarray(level).astype(U))
     bits = np.zeros(len(values), U)
     for k in range(PROBES):
         bits |= U(1) << ((at >> U(40 + 6 * k)) & U(63))
-    return (at % U(FILTER)).astype(np.int64), bits
+    return (at % U(size)).astype(np.int64), bits
 
 
-def build_filter(counted: DataFrame) -> np.ndarray:
-    """The filter over all counts that it has room for, the most frequent first."""
+def entries(values: np.ndarray, top: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct filter words, sorted, and their bits once each value is entered at all levels up to its ``top``."""
+    found = [places(values[top >= level], level, size) for level in range(1, int(top.max(initial=0)) + 1)]
+    at, bits = (np.concatenate([np.zeros(0, t), *(f[i] for f in found)]) for i, t in enumerate((np.int64, U)))
+    order = np.argsort(at)
+    at, bits = at[order], bits[order]
+    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))[:len(at)]
+    return at[first], np.bitwise_or.reduceat(bits, first) if len(first) else bits
+
+
+def build_filter(counted: DataFrame) -> tuple[np.ndarray, int]:
+    """The shared filter over all words and the most frequent pairs, and the least level of pairs in it."""
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in ("word_counts", "pair_counts"):
                 for packed in batch.column(name).to_pylist():
                     level, often = np.unique(levels(np.frombuffer(packed, np.int64)), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(level, pa.int32()), pa.array(often, pa.int64())], ["level", "n"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(level), pa.string()), pa.array(level, pa.int32()), pa.array(often, pa.int64())], ["name", "level", "n"])
 
-    sizes = counted.select("word_counts", "pair_counts").mapInArrow(histogram, "level int, n long").groupBy("level").agg(F.sum("n").alias("n"))
-    least, entries = 64, 0
-    for r in sizes.orderBy(F.desc("level")).collect():
-        entries += r["n"] * r["level"]
-        if entries > CAPACITY:
-            break
-        least = r["level"]
+    sizes = (counted.select("word_counts", "pair_counts").mapInArrow(histogram, "name string, level int, n long")
+             .groupBy("name", "level").agg(F.sum("n").alias("n")).orderBy(F.desc("level")).collect())
+    least, held = 64, 0
+    for r in sizes:
+        if r["name"] == "pair_counts":
+            if held + r["n"] * r["level"] > PAIR_ENTRIES:
+                break
+            least, held = r["level"], held + r["n"] * r["level"]
+    held += sum(r["n"] * r["level"] for r in sizes if r["name"] == "word_counts")
+    part = max(FILTER, held * BITS_AN_ENTRY // 64) // CHUNKS + 1
+    size = part * CHUNKS
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                at, bits = [np.zeros(0, np.int64)], [np.zeros(0, U)]
-                for name in ("word", "pair"):
-                    values, often = (np.frombuffer(batch.column(c)[row].as_py(), t) for c, t in ((f"{name}s", U), (f"{name}_counts", np.int64)))
-                    top = levels(often)
-                    values, top = values[top >= least], top[top >= least]
-                    for level in range(1, int(top.max(initial=0)) + 1):
-                        found = places(values[top >= level], level)
-                        at.append(found[0])
-                        bits.append(found[1])
-                at, bits = np.concatenate(at), np.concatenate(bits)
-                order = np.argsort(at)
-                at, bits = at[order], bits[order]
-                first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))[:len(at)]
-                at, bits = at[first], np.bitwise_or.reduceat(bits, first) if len(first) else bits
-                ends = np.searchsorted(at, np.arange(CHUNKS + 1) * (FILTER // CHUNKS))
+                words, word_counts, pairs, pair_counts = (
+                    np.frombuffer(batch.column(c)[row].as_py(), t) for c, t in (("words", U), ("word_counts", np.int64), ("pairs", U), ("pair_counts", np.int64)))
+                top = levels(pair_counts)
+                at, bits = entries(np.concatenate((words, pairs[top >= least])), np.concatenate((levels(word_counts), top[top >= least])), size)
+                ends = np.searchsorted(at, np.arange(CHUNKS + 1) * part)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(CHUNKS), pa.int32()), *(pa.array([x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for x in (at, bits))],
                     ["chunk", "at", "bits"])
 
     def join(keys: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = np.zeros(FILTER // CHUNKS, U)
+        chunk = np.zeros(part, U)
         for table in tables:
             for at, bits in zip(table.column("at").to_pylist(), table.column("bits").to_pylist()):
                 chunk[np.frombuffer(at, np.int64) % len(chunk)] |= np.frombuffer(bits, U)
         yield pa.RecordBatch.from_arrays([pa.array([keys[0].as_py()], pa.int32()), pa.array([chunk.tobytes()], pa.binary())], ["chunk", "bits"])
 
-    out = np.zeros(FILTER, U)
-    chunks = counted.mapInArrow(enter, "chunk int, at binary, bits binary").groupBy("chunk").applyInArrow(join, "chunk int, bits binary")
+    out = np.zeros(size, U)
+    chunks = counted.select("words", "word_counts", "pairs", "pair_counts").mapInArrow(enter, "chunk int, at binary, bits binary").groupBy("chunk").applyInArrow(join, "chunk int, bits binary")
     for chunk, bits in chunks.toLocalIterator():
-        out[chunk * (FILTER // CHUNKS):(chunk + 1) * (FILTER // CHUNKS)] = np.frombuffer(bits, U)
-    return out
+        out[chunk * part:(chunk + 1) * part] = np.frombuffer(bits, U)
+    return out, least
 
 
 def looked_up(table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -163,37 +187,53 @@ def looked_up(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     out = np.zeros(len(values))
     left, level = np.arange(len(values)), 1
     while len(left):
-        at, bits = places(values[left], level)
+        at, bits = places(values[left], level, len(table))
         left = left[table[at] & bits == bits]
-        out[left] = 1 if level == 1 else 1.5 * 2.0 ** (level - 1) - 0.5
+        out[left] = middle(level)
         level += 1
     return out
 
 
 @dataclass
 class Model:
-    """Corpus counts in reach of a task: the filter, and the exact counts of frequent words."""
+    """Corpus counts in reach of a task: the shared filter, and the exact counts of frequent words."""
 
     table: np.ndarray
+    least: int
     words: np.ndarray
     counts: np.ndarray
     total: int
     distinct: int
 
-    def score(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
+    def single(self, often: np.ndarray) -> np.ndarray:
+        """Weighted probability of words that occurred ``often``, whatever stands before them."""
+        return SMOOTHING * (often + 1) / (self.total + self.distinct + 1)
+
+    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """log10 probability of each token after the one before it, and what is missing in it.
+
+        For tokens whose pair has to be looked up in its block, only the
+        divisor is in the result. Their places follow, their pairs, and the
+        levels of their words.
+        """
         words, word = np.unique(tokens, return_inverse=True)
-        pairs, pair = np.unique(pairs_of(tokens), return_inverse=True)
+        runs = pairs_of(tokens)
+        pairs, pair = np.unique(runs, return_inverse=True)
         often = looked_up(self.table, words)
-        single = ((often + 1) / (self.total + self.distinct + 1))[word]
         before = np.concatenate((looked_up(self.table, np.array([END])), often[word][:-1]))
-        both = np.minimum(looked_up(self.table, pairs)[pair], before)
-        return np.log10((both + SMOOTHING * single) / (before + SMOOTHING))
+        often = often[word]
+        both = looked_up(self.table, pairs)[pair]
+        rare = both < middle(self.least)
+        # A pair with an unseen word is unseen.
+        asked = np.flatnonzero(rare & (before > 0) & (often > 0))
+        out = np.log10(np.where(rare, 0, np.minimum(both, before)) + self.single(often))
+        out[asked] = 0
+        return out - np.log10(before + SMOOTHING), asked, runs[asked], levels(often[asked]).astype(np.uint8)
 
 
-def train(texts: DataFrame, column: str = "text") -> tuple[Model, DataFrame]:
-    """A model of all ``texts``, and the packed counts it was made from."""
-    counted = count_sequences(texts, column)
+def train(texts: DataFrame, column: str, bits: int) -> tuple[Model, DataFrame]:
+    """A model of all ``texts``, and the packed counts it was made from, in buckets by ``bits``."""
+    counted = count_sequences(texts, column, bits)
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,7 +254,7 @@ def train(texts: DataFrame, column: str = "text") -> tuple[Model, DataFrame]:
     frequent = word_counts(counted, least).toPandas()
     words = frequent["word"].to_numpy(np.int64).view(U)
     order = np.argsort(words)
-    return Model(build_filter(counted), words[order], frequent["count"].to_numpy(np.int64)[order],
+    return Model(*build_filter(counted), words[order], frequent["count"].to_numpy(np.int64)[order],
                  sum(r["uses"] for r in found), sum(r["n"] for r in found)), counted
 
 
@@ -231,6 +271,40 @@ def word_counts(counted: DataFrame, least: int = 1, below: int = 65) -> DataFram
     return counted.select("words", "word_counts").mapInArrow(unpack, "word long, count long")
 
 
+def looked_up_in_blocks(asked: DataFrame, counted: DataFrame, model: Broadcast, bits: int) -> DataFrame:
+    """``row`` and the sums of what its ``pairs`` add to the score, each after a look into the pair's block."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "pairs"):
+            packed = batch.column("pairs").to_pylist()
+            pairs, level = np.frombuffer(b"".join(packed), U), np.frombuffer(b"".join(batch.column("levels").to_pylist()), np.uint8)
+            owner = np.repeat(np.arange(len(packed)), [len(x) // 8 for x in packed])
+            bucket = (pairs >> U(64 - bits)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            ends = np.searchsorted(bucket[order], np.arange((1 << bits) + 1))
+            rows = batch.column("row").to_numpy()
+            for k in np.flatnonzero(np.diff(ends)):
+                here = order[ends[k]:ends[k + 1]]
+                texts, uses = np.unique(owner[here], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in (rows[texts], uses.astype(np.int32), pairs[here], level[here]))],
+                    ["bucket", "rows", "uses", "pairs", "levels"])
+
+    def answer(sent: pa.Table, blocks: pa.Table) -> pa.Table:
+        rows, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+        if sent.num_rows:
+            block = np.frombuffer(blocks.column("block")[0].as_py(), U)
+            single = model.value.single(middle(np.arange(65)))
+            for texts, uses, pairs, level in zip(*(sent.column(c).to_pylist() for c in ("rows", "uses", "pairs", "levels"))):
+                logs = np.log10(looked_up(block, np.frombuffer(pairs, U)) + single[np.frombuffer(level, np.uint8)])
+                uses = np.frombuffer(uses, np.int32)
+                rows.append(np.frombuffer(texts, np.int64))
+                sums.append(np.add.reduceat(logs, np.cumsum(uses) - uses))
+        return pa.table([np.concatenate(rows), np.concatenate(sums)], ["row", "pair_logs"])
+
+    sent = asked.mapInArrow(send, "bucket long, rows binary, uses binary, pairs binary, levels binary")
+    return sent.groupBy("bucket").cogroup(counted.select("bucket", "block").groupBy("bucket")).applyInArrow(answer, "row long, pair_logs double")
+
+
 def scored(docs: DataFrame, text: str, keys: list[str], texts: DataFrame) -> DataFrame:
     """``keys`` of ``docs`` with scores from a model of ``texts``, whose column is ``text`` as well.
 
@@ -240,7 +314,8 @@ def scored(docs: DataFrame, text: str, keys: list[str], texts: DataFrame) -> Dat
     training texts, which have ``train_tokens``. A null text counts as empty;
     repeated rows are scored each.
     """
-    model, counted = train(texts, text)
+    bits = bucket_bits(text, docs, texts)
+    model, counted = train(texts, text, bits)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,22 +327,28 @@ def scored(docs: DataFrame, text: str, keys: list[str], texts: DataFrame) -> Dat
             logs = np.zeros(len(tokens))
             logs[known] = np.log10(model.counts[at[known]] + 1.0)
             rare = [tokens[a:b][~known[a:b]].view(np.int64) for a, b in zip(first[:-1], first[1:])]
-            sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), logs, model.score(tokens))]
+            score, asked, pairs, level = model.score(tokens)
+            sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), logs, score)]
+            ends = np.searchsorted(asked, first)
+            packed = [pa.array([x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for x in (pairs, level)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in keys] + [pa.array(np.diff(first)), *map(pa.array, sums), pa.array(rare, pa.list_(pa.int64()))],
-                [*keys, "n_tokens", "known", "logs", "score", "rare"])
+                [batch.column(c) for c in keys] + [pa.array(np.diff(first)), *map(pa.array, sums), pa.array(rare, pa.list_(pa.int64())), *packed],
+                [*keys, "n_tokens", "known", "logs", "part_score", "rare", "pairs", "levels"])
 
     rows = docs.select(*dict.fromkeys([*keys, text]))
     kinds = "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in keys)
-    part = stored(rows.mapInArrow(apply, f"{kinds}n_tokens long, known long, logs double, score double, rare array<long>")
+    part = stored(rows.mapInArrow(apply, f"{kinds}n_tokens long, known long, logs double, part_score double, rare array<long>, pairs binary, levels binary")
                   .withColumn("row", F.monotonically_increasing_id()), "scores")
     uses = part.select("row", F.explode("rare").alias("rare_word"))
     rest = (uses.join(word_counts(counted), F.col("rare_word") == F.col("word")).groupBy("row")
             .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")))
+    pairs = (looked_up_in_blocks(part.select("row", "pairs", "levels"), counted, shared, bits)
+             .groupBy("row").agg(F.sum("pair_logs").alias("pair_logs")))
     spread = float(np.log10(model.total + model.distinct + 1))
-    return part.join(rest, "row", "left").select(
+    return part.join(rest, "row", "left").join(pairs, "row", "left").select(
         *keys, "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * spread).alias("base_score"), "score")
+        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * spread).alias("base_score"),
+        (F.col("part_score") + F.coalesce("pair_logs", F.lit(0.0))).alias("score"))
 
 
 def held_out(key: Column) -> Column:

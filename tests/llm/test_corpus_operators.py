@@ -137,6 +137,28 @@ def test_scores_add_up_and_prefer_seen_order(spark):
     assert found[0]["score"] > found[50]["score"] > found[51]["score"] * 10
 
 
+def test_scores_use_every_count_when_the_shared_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "PAIR_ENTRIES", 50)
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 400}" for _ in range(60))) for i in range(80)]
+    docs = table(spark, [*ODD, *rows])
+    found = {r["doc_id"]: r["score"] for r in scoring.scored(docs, "text", ["doc_id"], docs.where("doc_id < 60")).collect()}
+    texts = {i: [None, *t.split(), None] for i, t in rows}
+    words = Counter(w for i in range(60) for w in texts[i][1:])
+    pairs = Counter(p for i in range(60) for p in zip(texts[i], texts[i][1:]))
+    total = sum(words.values()) + len(words) + 1
+
+    def about(count):
+        return 1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count else 0
+
+    errors = []
+    for i, tokens in texts.items():
+        expected = sum(np.log10((about(pairs[a, b]) + 2000 * (about(words[b]) + 1) / total) / (about(words[a]) + 2000)) for a, b in zip(tokens, tokens[1:]))
+        errors.append(abs(found[i] - expected))
+    # A filter may take an unseen pair for one seen once, in about one of a hundred cases.
+    assert np.median(errors) < 1e-6 and max(errors) < 2
+
+
 def test_filter_never_forgets_and_rarely_invents():
     table = np.zeros(scoring.FILTER, np.uint64)
     known = scoring.mix(np.arange(1, 100_001, dtype=np.uint64))
