@@ -1,7 +1,7 @@
 """Benchmark items that leaked into training documents, whole, edited or paraphrased.
 
-Three-word sequences of an item that are rare in the corpus are its seeds. A
-document that holds a seed is aligned with the item around it by the
+All three-word sequences of an item are its seeds. Where a document holds a seed
+and enough of the item's words around it, the two are aligned by the
 Smith-Waterman method over words, which forgives changed, added and missing
 words.
 """
@@ -23,8 +23,6 @@ from pelage.llm.words import PUNCTUATION, Words, sequences, words_of
 SEED = 3
 #: Items of fewer words are too common as phrases to prove a leak and are not searched.
 SHORTEST_ITEM = 6
-#: A seed is rare when it is at most this many times as frequent as the item's median one.
-COMMON = 20
 #: Alignment score a matching, a differing and a missing word, and the share of a full match that counts as a leak.
 MATCH, DIFFER, GAP = 1.0, -0.5, -0.5
 LEAKED = 0.5
@@ -51,18 +49,6 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return cls(ids, words, seeds[order], item[order], place[order])
 
-    def rare(self, counts: dict[int, int]) -> Items:
-        """Without the seeds that are far more frequent than others of their item.
-
-        The measure is relative, so an item that leaked thousands of times keeps its seeds.
-        """
-        often = np.array([counts.get(int(h), 0) for h in self.seeds.view(np.int64)], float)
-        median = np.zeros(len(self.ids))
-        for k in np.unique(self.item):
-            median[k] = max(1.0, np.median(often[self.item == k]))
-        keep = often <= COMMON * median[self.item]
-        return Items(self.ids, self.words, self.seeds[keep], self.item[keep], self.place[keep])
-
 
 def seed_places(words: Words, seeds: np.ndarray) -> np.ndarray:
     """Word numbers at which one of the sorted ``seeds`` begins within one text."""
@@ -110,7 +96,9 @@ def leaks(words: Words, items: Items) -> Iterator[tuple[int, int, float, int, in
         start = max(words.first[t], begins[a] - size // 2)
         passage = words.hashes[start:min(words.first[t + 1], begins[b - 1] + size + size // 2)]
         wanted = items.words[k]
-        if np.isin(wanted, passage).mean() < LEAKED:
+        # The alignment cannot score more than the words that both have.
+        there = set(passage.tolist())
+        if sum(w in there for w in wanted.tolist()) < LEAKED * size:
             continue
         score, end = align(wanted, passage)
         back, begin = align(wanted[::-1], passage[:end][::-1])
@@ -127,18 +115,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     ``similarity`` is 1 for a verbatim copy; ``first_word`` and ``n_words`` say
     where the passage lies. Case and punctuation do not count. Null texts match
     nothing, repeated rows are reported each, and empty tables give no pairs.
-    The documents are read twice for each block of items and never shuffled.
+    The documents are read once for each block of items and never shuffled.
     """
     spark = docs.sparkSession
     rows = docs.select(key, text)
     kind, item_kind = rows.schema[key].dataType, benchmark.schema[item_key].dataType
 
     def searched(items: Items) -> DataFrame:
-        rare = rare_seeds(rows, text, items)
+        shared = spark.sparkContext.broadcast(items)
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, text):
-                found = list(leaks(words_of(batch.column(text), True, PUNCTUATION), rare.value))
+                found = list(leaks(words_of(batch.column(text), True, PUNCTUATION), shared.value))
                 if found:
                     owner, *columns = zip(*found)
                     yield pa.RecordBatch.from_arrays(
@@ -160,36 +148,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     return out
 
 
-def rare_seeds(docs: DataFrame, text: str, items: Items) -> Broadcast:
-    """``items`` with the seeds that are rare among all texts, sent to the executors."""
-    context = docs.sparkSession.sparkContext
-    everywhere = context.broadcast(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, text):
-            words = words_of(batch.column(text), True, PUNCTUATION)
-            runs = sequences(words.hashes, SEED)[seed_places(words, everywhere.value)]
-            seeds, often = np.unique(runs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(often)], ["seed", "often"])
-
-    often = docs.select(text).mapInArrow(count, "seed long, often long").groupBy("seed").agg(F.sum("often").alias("often"))
-    return context.broadcast(items.rare({r["seed"]: r["often"] for r in often.collect()}))
-
-
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                   item_text: str = "text", item_key: str = "item_id") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns and in their place."""
-    def clean(rare: Broadcast):
+    def clean(items: Broadcast):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, text):
                 kept = np.ones(batch.num_rows, bool)
-                kept[[found[0] for found in leaks(words_of(batch.column(text), True, PUNCTUATION), rare.value)]] = False
+                kept[[found[0] for found in leaks(words_of(batch.column(text), True, PUNCTUATION), items.value)]] = False
                 yield batch.filter(pa.array(kept))
         return keep
 
     out = docs
     for block in blocks_of(benchmark, item_key, item_text):
-        out = out.mapInArrow(clean(rare_seeds(docs, text, Items.of(*block))), docs.schema)
+        out = out.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(Items.of(*block))), docs.schema)
     return out
 
 

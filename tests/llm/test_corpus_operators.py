@@ -185,6 +185,17 @@ def test_leaks_are_found_after_edits(spark):
     assert decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_an_edited_passage_is_found_in_each_of_many_documents(spark):
+    rng = random.Random(9)
+    item = [f"w{i}" for i in range(30)]
+    edited = [w if k % 5 != 4 else f"x{k}" for k, w in enumerate(item)]
+    around = [[f"a{rng.randrange(5000)}" for _ in range(40)] for _ in range(31)]
+    docs = table(spark, [*((i, " ".join(around[i] + edited)) for i in range(30)), (30, " ".join(around[30] + item))])
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontamination.find_leaks(docs.where("doc_id < 30"), benchmark).collect()) == list(range(30))
+    assert decontamination.without_leaks(docs, benchmark).count() == 0
+
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 
