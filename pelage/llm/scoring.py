@@ -27,8 +27,8 @@ U = np.uint64
 END = U(0xE0F)
 #: Least words of 64 bits in the shared filter (16 MB), chunks that are built apart, and bits set for an entry.
 FILTER, CHUNKS, PROBES = 1 << 21, 1 << 10, 4
-#: Bits of a filter for each entry, and entries that the shared filter has for pairs beside those of all words.
-BITS_AN_ENTRY = 10
+#: Bits of the shared filter and of a block for each entry, and entries that the shared filter has for pairs beside those of all words.
+BITS_AN_ENTRY, BLOCK_BITS = 10, 16
 PAIR_ENTRIES = FILTER * 64 // BITS_AN_ENTRY * 3 // 4
 #: Word counts sent to every executor; those of rarer words are joined.
 KNOWN_WORDS = 250_000
@@ -47,8 +47,19 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pairs_of(tokens: np.ndarray) -> np.ndarray:
-    """Each token with the one before it; an end stands before the first."""
-    return sequences(np.concatenate(([END], tokens)), 2)
+    """Each token with the one before it, as hashes of 48 leading bits; an end stands before the first."""
+    return sequences(np.concatenate(([END], tokens)), 2) & ~U(0xFFFF)
+
+
+def packed_pairs(pairs: np.ndarray) -> bytes:
+    """The six bytes of each pair that can differ from 0."""
+    return np.ascontiguousarray(pairs, "<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked_pairs(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return out.reshape(-1).view("<u8")
 
 
 def added_up(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -81,21 +92,21 @@ def count_sequences(texts: DataFrame, column: str, bits: int) -> DataFrame:
         for batch in pieces(batches, column, COUNTED_BYTES):
             tokens, _ = tokens_of(batch.column(column))
             columns = [pa.array(range(1 << bits), pa.int64())]
-            for values in (tokens, pairs_of(tokens)):
+            for values, packed in ((tokens, np.ndarray.tobytes), (pairs_of(tokens), packed_pairs)):
                 found, often = added_up(values)
                 ends = np.searchsorted(found >> U(64 - bits), np.arange((1 << bits) + 1, dtype=U))
-                for x in (found, often.astype(np.int64)):
-                    columns.append(pa.array([x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
+                for x, pack in ((found, packed), (often.astype(np.int64), np.ndarray.tobytes)):
+                    columns.append(pa.array([pack(x[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, COUNTED.replace(",", "").split()[::2])
 
     def total(table: pa.Table) -> pa.Table:
         columns = [table.column("bucket").slice(0, 1)]
         for name in ("word", "pair"):
-            values, often = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in ((f"{name}s", U), (f"{name}_counts", np.int64)))
-            values, often = added_up(values, often)
+            values, often = (b"".join(table.column(c).to_pylist()) for c in (f"{name}s", f"{name}_counts"))
+            values, often = added_up(unpacked_pairs(values) if name == "pair" else np.frombuffer(values, U), np.frombuffer(often, np.int64))
             if name == "pair":
                 top = levels(often)
-                block = np.zeros(int(top.sum()) * BITS_AN_ENTRY // 64 + 1, U)
+                block = np.zeros(int(top.sum()) * BLOCK_BITS // 64 + 1, U)
                 at, bits = entries(values, top, len(block))
                 block[at] = bits
                 values, often = values[often > 1], often[often > 1]
@@ -272,12 +283,15 @@ def word_counts(counted: DataFrame, least: int = 1, below: int = 65) -> DataFram
 
 
 def looked_up_in_blocks(asked: DataFrame, counted: DataFrame, model: Broadcast, bits: int) -> DataFrame:
-    """``row`` and the sums of what its ``pairs`` add to the score, each after a look into the pair's block."""
+    """``row`` and the sum of what its ``pairs`` add to the score, each after a look into the pair's block.
+
+    Pairs and answers travel packed, one row for each batch of texts and block.
+    """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "pairs"):
             packed = batch.column("pairs").to_pylist()
-            pairs, level = np.frombuffer(b"".join(packed), U), np.frombuffer(b"".join(batch.column("levels").to_pylist()), np.uint8)
-            owner = np.repeat(np.arange(len(packed)), [len(x) // 8 for x in packed])
+            pairs, level = unpacked_pairs(b"".join(packed)), np.frombuffer(b"".join(batch.column("levels").to_pylist()), np.uint8)
+            owner = np.repeat(np.arange(len(packed)), [len(x) // 6 for x in packed])
             bucket = (pairs >> U(64 - bits)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange((1 << bits) + 1))
@@ -286,23 +300,29 @@ def looked_up_in_blocks(asked: DataFrame, counted: DataFrame, model: Broadcast,
                 here = order[ends[k]:ends[k + 1]]
                 texts, uses = np.unique(owner[here], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in (rows[texts], uses.astype(np.int32), pairs[here], level[here]))],
-                    ["bucket", "rows", "uses", "pairs", "levels"])
+                    [pa.array([k], pa.int64()), pa.array(rows[:1]),
+                     *(pa.array([x], pa.binary()) for x in (rows[texts].tobytes(), uses.astype(np.int32).tobytes(), packed_pairs(pairs[here]), level[here].tobytes()))],
+                    ["bucket", "batch", "rows", "uses", "pairs", "levels"])
 
     def answer(sent: pa.Table, blocks: pa.Table) -> pa.Table:
-        rows, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+        sums = []
         if sent.num_rows:
             block = np.frombuffer(blocks.column("block")[0].as_py(), U)
             single = model.value.single(middle(np.arange(65)))
-            for texts, uses, pairs, level in zip(*(sent.column(c).to_pylist() for c in ("rows", "uses", "pairs", "levels"))):
-                logs = np.log10(looked_up(block, np.frombuffer(pairs, U)) + single[np.frombuffer(level, np.uint8)])
+            for uses, pairs, level in zip(*(sent.column(c).to_pylist() for c in ("uses", "pairs", "levels"))):
+                logs = np.log10(looked_up(block, unpacked_pairs(pairs)) + single[np.frombuffer(level, np.uint8)])
                 uses = np.frombuffer(uses, np.int32)
-                rows.append(np.frombuffer(texts, np.int64))
-                sums.append(np.add.reduceat(logs, np.cumsum(uses) - uses))
-        return pa.table([np.concatenate(rows), np.concatenate(sums)], ["row", "pair_logs"])
+                sums.append(np.add.reduceat(logs, np.cumsum(uses) - uses).tobytes())
+        return pa.table([sent.column("batch"), sent.column("rows"), pa.array(sums, pa.binary())], ["batch", "rows", "sums"])
+
+    def add(answers: pa.Table) -> pa.Table:
+        rows, sums = (np.frombuffer(b"".join(answers.column(c).to_pylist()), t) for c, t in (("rows", np.int64), ("sums", np.float64)))
+        rows, at = np.unique(rows, return_inverse=True)
+        return pa.table([rows, np.bincount(at, sums, len(rows))], ["row", "pair_logs"])
 
-    sent = asked.mapInArrow(send, "bucket long, rows binary, uses binary, pairs binary, levels binary")
-    return sent.groupBy("bucket").cogroup(counted.select("bucket", "block").groupBy("bucket")).applyInArrow(answer, "row long, pair_logs double")
+    sent = asked.mapInArrow(send, "bucket long, batch long, rows binary, uses binary, pairs binary, levels binary")
+    answers = sent.groupBy("bucket").cogroup(counted.select("bucket", "block").groupBy("bucket")).applyInArrow(answer, "batch long, rows binary, sums binary")
+    return answers.groupBy("batch").applyInArrow(add, "row long, pair_logs double")
 
 
 def scored(docs: DataFrame, text: str, keys: list[str], texts: DataFrame) -> DataFrame:
@@ -330,7 +350,8 @@ def scored(docs: DataFrame, text: str, keys: list[str], texts: DataFrame) -> Dat
             score, asked, pairs, level = model.score(tokens)
             sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), logs, score)]
             ends = np.searchsorted(asked, first)
-            packed = [pa.array([x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for x in (pairs, level)]
+            packed = [pa.array([pack(x[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+                      for x, pack in ((pairs, packed_pairs), (level, np.ndarray.tobytes))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in keys] + [pa.array(np.diff(first)), *map(pa.array, sums), pa.array(rare, pa.list_(pa.int64())), *packed],
                 [*keys, "n_tokens", "known", "logs", "part_score", "rare", "pairs", "levels"])
@@ -342,8 +363,7 @@ def scored(docs: DataFrame, text: str, keys: list[str], texts: DataFrame) -> Dat
     uses = part.select("row", F.explode("rare").alias("rare_word"))
     rest = (uses.join(word_counts(counted), F.col("rare_word") == F.col("word")).groupBy("row")
             .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")))
-    pairs = (looked_up_in_blocks(part.select("row", "pairs", "levels"), counted, shared, bits)
-             .groupBy("row").agg(F.sum("pair_logs").alias("pair_logs")))
+    pairs = looked_up_in_blocks(part.select("row", "pairs", "levels"), counted, shared, bits)
     spread = float(np.log10(model.total + model.distinct + 1))
     return part.join(rest, "row", "left").join(pairs, "row", "left").select(
         *keys, "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),

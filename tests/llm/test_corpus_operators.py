@@ -140,7 +140,7 @@ def test_scores_add_up_and_prefer_seen_order(spark):
 def test_scores_use_every_count_when_the_shared_filter_is_full(spark, monkeypatch):
     monkeypatch.setattr(scoring, "PAIR_ENTRIES", 50)
     rng = random.Random(4)
-    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 400}" for _ in range(60))) for i in range(80)]
+    rows = [(i, " ".join(f"w{rng.randrange(60)}" for _ in range(60))) for i in range(80)]
     docs = table(spark, [*ODD, *rows])
     found = {r["doc_id"]: r["score"] for r in scoring.scored(docs, "text", ["doc_id"], docs.where("doc_id < 60")).collect()}
     texts = {i: [None, *t.split(), None] for i, t in rows}
