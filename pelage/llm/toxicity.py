@@ -1,7 +1,7 @@
 """Toxic documents, found by a learned word list that tolerates misspelling.
 
 The word list comes from labelled documents: words, and beginnings of words in
-languages that compound them, that occur in toxic documents only. It is kept as
+languages that compound them, that only toxic documents use in their own voice. It is kept as
 a trie. Each distinct word of a text becomes a Levenshtein automaton that walks
 the trie, so a term matches with one letter changed, added, dropped. A window
 around each match tells quotation from abuse, and a logistic regression turns
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -91,6 +92,20 @@ class Lexicon:
         return best
 
 
+def cited(text: str, words: list[re.Match]) -> set[int]:
+    """Numbers of the words that stand in quotation marks or near a word that reports speech."""
+    out: set[int] = set()
+    for k, word in enumerate(words):
+        if word.group() in REPORTING:
+            out.update(range(k - WINDOW, k + WINDOW + 1))
+    quotes = [m.span() for m in QUOTED.finditer(text)]
+    if quotes:
+        starts = [w.start() for w in words]
+        for a, b in quotes:
+            out.update(range(bisect_right(starts, a), bisect_left(starts, b)))
+    return out
+
+
 FEATURES = 6
 
 
@@ -102,21 +117,19 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
     if not hits:
         return [1.0, 0, 0, 0, 0, 0]
     words = list(WORD.finditer(lowered))
-    quotes = [m.span() for m in QUOTED.finditer(lowered)]
+    reported = cited(lowered, words)
     counts = [0, 0, 0, 0]
     for k, found in hits:
-        start = words[k].start()
-        near = {w.group() for w in words[max(0, k - WINDOW):k + WINDOW + 1]}
-        cited = any(a < start < b for a, b in quotes) or bool(near & REPORTING)
-        counts[found - 1 + 2 * cited] += 1
+        counts[found - 1 + 2 * (k in reported)] += 1
     return [1.0, *map(math.log1p, counts), min(1.0, 5 * (counts[0] + counts[1]) / len(words))]
 
 
 def learn_terms(labelled: DataFrame, text: str, label: str) -> dict[str, bool]:
-    """Terms whose occurrence in toxic documents only cannot be chance.
+    """Terms whose use in toxic documents only cannot be chance.
 
     Counts, over all rows of ``labelled``, the documents with each beginning of
-    a word. One that is practically never seen in clean documents is a term if
+    a word. Words that a document only cites do not count, since clean ones
+    quote insults too. One that is practically never seen in clean documents is a term if
     chance alone would give less than one such case among a million beginnings.
     Its uses must also follow that many different words, because copies of one
     toxic document repeat all its words. A longer form replaces a term when
@@ -126,8 +139,11 @@ def learn_terms(labelled: DataFrame, text: str, label: str) -> dict[str, bool]:
         for batch in pieces(batches, text):
             seen: dict[tuple[str, bool], list[int]] = defaultdict(lambda: [0, 0, 0])
             for content, toxic in zip(batch.column(text).to_pylist(), batch.column(label).to_pylist()):
-                words = WORD.findall((content or "").lower())
-                for word, before in dict(zip(reversed(words), [*reversed(words[:-1]), ""])).items():
+                lowered = (content or "").lower()
+                places = list(WORD.finditer(lowered))
+                reported, words = cited(lowered, places), [m.group() for m in places]
+                said = [(word, before) for k, (word, before) in enumerate(zip(words, ["", *words])) if k not in reported]
+                for word, before in dict(reversed(said)).items():
                     follows = 1 << zlib.crc32(before.encode()) % 63 if toxic else 0
                     for n in range(SHORTEST, min(len(word), LONGEST) + 1):
                         entry = seen[word[:n], n == len(word)]

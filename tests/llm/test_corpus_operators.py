@@ -295,6 +295,23 @@ def test_toxicity_is_learned_and_quotation_told_apart(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 900, 901, 902, 903, 904, 905]
 
 
+def test_insults_that_clean_documents_quote_are_learned(spark):
+    rng = random.Random(7)
+    plain = [f"p{chr(97 + i % 26)}{chr(97 + i // 26)}word" for i in range(300)]
+    rows = []
+    for i in range(600):
+        words = [rng.choice(plain) for _ in range(30)]
+        if i % 5 == 0:
+            words[rng.randrange(30)] = "blockhead"
+        elif i % 5 == 1:
+            words[rng.randrange(30)] = '"blockhead"'
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert list(model.terms) == ["blockhead"]
+    docs = table(spark, [(1, "you blockhead"), (2, 'he shouted "blockhead" there')])
+    assert [r["doc_id"] for r in toxicity.without_toxic(docs, model).collect()] == [2]
+
+
 def arc(version, records):
     about = b"%d 0 Test\nfields\n" % version
     extra = b"" if version == 1 else b"200 - - 0 test.arc "
