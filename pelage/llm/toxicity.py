@@ -15,7 +15,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,15 +41,20 @@ REMEMBERED = 400_000
 class Lexicon:
     """A trie of terms; ``match`` says whether a word is a term, a misspelled one or neither."""
 
-    def __init__(self, terms: dict[str, bool]):
-        """``terms``: each term, and whether longer words that begin with it count too."""
+    def __init__(self, terms: dict[str, bool], forms: Iterable[str] = ()):
+        """``terms``: each term, and whether longer words that begin with it count too.
+
+        ``forms``: whole words that begin with such an open term. Only whole
+        words match when misspelled.
+        """
         self.root: dict = {}
-        self.longest = max(map(len, terms), default=0)
-        for term, opens in terms.items():
+        self.longest = max(map(len, [*terms, *forms]), default=0)
+        whole = {*forms, *(term for term, opens in terms.items() if not opens)}
+        for term in {*terms, *whole}:
             node = self.root
             for letter in term:
                 node = node.setdefault(letter, {})
-            node[""] = (opens, len(term) >= MISSPELLED_FROM and not opens)
+            node[""] = (terms.get(term, False), len(term) >= MISSPELLED_FROM and term in whole)
         self.known: dict[str, int] = {}
 
     def match(self, word: str) -> int:
@@ -124,8 +129,8 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
     return [1.0, *map(math.log1p, counts), min(1.0, 5 * (counts[0] + counts[1]) / len(words))]
 
 
-def learn_terms(labelled: DataFrame, text: str, label: str) -> dict[str, bool]:
-    """Terms whose use in toxic documents only cannot be chance.
+def learn_terms(labelled: DataFrame, text: str, label: str) -> tuple[dict[str, bool], list[str]]:
+    """Terms whose use in toxic documents only cannot be chance, and the frequent whole words of open terms.
 
     Counts, over all rows of ``labelled``, the documents with each beginning of
     a word. Words that a document only cites do not count, since clean ones
@@ -157,7 +162,7 @@ def learn_terms(labelled: DataFrame, text: str, label: str) -> dict[str, bool]:
     rows = labelled.select(F.col(text), (F.col(label) == 1).cast("int").alias(label))
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum(label), F.lit(0))).first()
     if not toxic or toxic == total:
-        return {}
+        return {}, []
     ends = F.sum(F.when(F.col("whole"), F.col("toxic")).otherwise(0))
     starts = (rows.mapInArrow(count, "start string, whole boolean, toxic long, clean long, follows long").groupBy("start")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), ends.alias("ends"),
@@ -174,7 +179,8 @@ def learn_terms(labelled: DataFrame, text: str, label: str) -> dict[str, bool]:
                          and r["toxic"] >= 0.9 * row["toxic"]]:
             row, start = longer[0], longer[0]["start"]
         terms[start] = row["ends"] < 0.9 * row["toxic"]
-    return terms
+    open_terms = tuple(term for term, opens in terms.items() if opens)
+    return terms, sorted(s for s, r in found.items() if r["ends"] >= least and s.startswith(open_terms))
 
 
 def fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
@@ -192,16 +198,16 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
 class Model:
     """A word list with the weights of its kinds of matches."""
 
-    def __init__(self, terms: dict[str, bool], weights: np.ndarray):
-        self.terms, self.weights = terms, weights
+    def __init__(self, terms: dict[str, bool], forms: list[str], weights: np.ndarray):
+        self.terms, self.forms, self.weights = terms, forms, weights
 
     def score(self, docs: DataFrame, text: str = "text", column: str = "score") -> DataFrame:
         """``docs`` with the chance that each text is toxic, from 0 to 1; a null text counts as empty."""
-        terms, weights = self.terms, self.weights
+        terms, forms, weights = self.terms, self.forms, self.weights
 
         @F.pandas_udf("double")
         def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            lexicon = Lexicon(terms)
+            lexicon = Lexicon(terms, forms)
             for texts in batches:
                 x = np.array([features(t or "", lexicon) for t in texts]).reshape(-1, FEATURES)
                 yield pd.Series(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
@@ -215,18 +221,18 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Mode
     The texts' feature values, six numbers a row, are gathered on the driver.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(text, label)
-    terms = learn_terms(rows, text, label)
+    terms, forms = learn_terms(rows, text, label)
 
     @F.pandas_udf("array<double>")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lexicon = Lexicon(terms)
+        lexicon = Lexicon(terms, forms)
         for texts in batches:
             yield pd.Series([features(t or "", lexicon) for t in texts])
 
     found = rows.select(described(text).alias("x"), (F.col(label) == 1).cast("int").alias("y")).collect()
     if not found:
-        return Model({}, np.array([-3.0, 0, 0, 0, 0, 0]))
-    return Model(terms, fit(np.array([r["x"] for r in found]), np.array([r["y"] for r in found], float)))
+        return Model({}, [], np.array([-3.0, 0, 0, 0, 0, 0]))
+    return Model(terms, forms, fit(np.array([r["x"] for r in found]), np.array([r["y"] for r in found], float)))
 
 
 #: Most labelled documents that a model is trained on; the sample is the same in every run.

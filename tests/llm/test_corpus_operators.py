@@ -312,6 +312,21 @@ def test_insults_that_clean_documents_quote_are_learned(spark):
     assert [r["doc_id"] for r in toxicity.without_toxic(docs, model).collect()] == [2]
 
 
+def test_insults_with_endings_match_when_misspelled(spark):
+    rng = random.Random(8)
+    plain = [f"p{chr(97 + i % 26)}{chr(97 + i // 26)}word" for i in range(300)]
+    rows = []
+    for i in range(600):
+        words = [rng.choice(plain) for _ in range(30)]
+        if i % 5 == 0:
+            words[rng.randrange(30)] = "blockheads" if i % 25 == 0 else "blockhead"
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert model.terms == {"blockhead": True}
+    lexicon = toxicity.Lexicon(model.terms, model.forms)
+    assert [lexicon.match(w) for w in ("blockhead", "blockheads", "bl0ckhead", "bl0ckheads", "blackbird")] == [1, 1, 2, 2, 0]
+
+
 def arc(version, records):
     about = b"%d 0 Test\nfields\n" % version
     extra = b"" if version == 1 else b"200 - - 0 test.arc "
