@@ -34,9 +34,14 @@ def _numbered(distinct: DataFrame, name: str) -> DataFrame:
     return stored(distinct.sortWithinPartitions(*distinct.columns).withColumn("name", F.monotonically_increasing_id()), name)
 
 
+def _computed(key: str) -> Column:
+    """The column ``key``, never null here, as a join key whose sides are both shuffled, so that Spark can split a very common value."""
+    return F.coalesce(F.col(key), F.lit(b"") if key == "block" else F.lit(0))
+
+
 def _matched(rows: DataFrame, names: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with the name of their ``keys``. Computed keys have both sides shuffled, so Spark can split a very common one."""
-    named = names.select("name", *[(F.col(k) + 0 if k != "block" else F.col(k)).alias(f"named_{k}") for k in keys])
+    """``rows`` with the name of their ``keys``."""
+    named = names.select("name", *[_computed(k).alias(f"named_{k}") for k in keys])
     on = [F.col(k) == F.col(f"named_{k}") for k in keys]
     return rows.join(named, on).drop(*[f"named_{k}" for k in keys])
 
@@ -84,7 +89,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     named = named_texts(docs, id_col, text_col, **options)
     groups = named.groupBy("parts", "name").agg(F.max("id").alias("largest"), F.count("*").alias("n")).where("n > 1")
-    groups = groups.select((F.col("parts") + 0).alias("p"), (F.col("name") + 0).alias("m"), "largest", "n")
+    groups = groups.select(_computed("parts").alias("p"), _computed("name").alias("m"), "largest", "n")
     return named.join(groups, (F.col("parts") == F.col("p")) & (F.col("name") == F.col("m")), "left").select(
         "id", F.coalesce("largest", "id").alias("keep_id"), F.coalesce("n", F.lit(1).cast("long")).alias("group_size"))
 
