@@ -10,6 +10,7 @@ loses none.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,13 +26,17 @@ from pelage.llm.words import mix, words_of
 from pelage.runtime import SharedTable
 
 U = np.uint64
-#: Text bytes that share one dictionary of words.
-BLOCK_BYTES = 16 << 20
+#: Words of a task that share one dictionary.
+BLOCK_WORDS = 4 << 20
 #: Characters between which words form a piece; phrases do not reach over them.
 STOPS = np.zeros(256, bool)
 STOPS[[*b".,;:!?\n\v\f\r"]] = True
 BLANKS = STOPS.copy()
 BLANKS[[9, 32]] = True
+#: Tokens whose phrases are looked at together.
+STEP = 1 << 18
+#: Frequent words that are sent to every task, some 20 MB.
+SENT_WORDS = 1_000_000
 #: Words are dealt over so many buckets before ids are given.
 BUCKETS = 4096
 #: Bits by which key ranges are split at a time, and bytes of filters that merge in one task.
@@ -42,11 +47,21 @@ MAP_BITS = 1 << 26
 BLOCK_SCHEMA = "lang string, n_words long, words array<struct<word:string,n:long>>, tokens binary"
 
 
-def _block(lang: str, texts: pa.Array) -> pa.RecordBatch:
-    """One block: its distinct words with counts, and its tokens, 0 between pieces or else a word's place plus 1."""
+def _packed(tokens: np.ndarray) -> bytes:
+    return tokens.nbytes.to_bytes(8, "little") + pa.compress(pa.py_buffer(tokens), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: pa.BinaryScalar, kind: str) -> np.ndarray:
+    buffer = data.as_buffer()
+    size = int.from_bytes(buffer[:8].to_pybytes(), "little")
+    return np.frombuffer(pa.decompress(buffer[8:], size, codec="zstd"), kind)
+
+
+def _part(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Hashes, spelling and counts of the distinct words of ``texts``; tokens: 0 before a piece, or else a word's place plus 1."""
     words = words_of(texts, True, BLANKS)
     n = len(words.hashes)
-    _, first, place, counts = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
+    hashes, first, place, counts = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
     stops = np.concatenate([[0], np.cumsum(STOPS[words.data], dtype=np.int64)])
     apart = np.ones(n, bool)
     apart[1:] = stops[words.starts[1:]] > stops[words.ends[:-1]]
@@ -57,19 +72,35 @@ def _block(lang: str, texts: pa.Array) -> pa.RecordBatch:
     ends = np.cumsum(sizes)
     data = words.data[np.repeat(words.starts[first] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes().lower()
     offsets = np.concatenate([[0], ends]).astype(np.int64)
-    spelled = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
-    entries = pa.StructArray.from_arrays([spelled, pa.array(counts, pa.int64())], ["word", "n"])
+    return hashes, pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data)), counts, tokens
+
+
+def _block(lang: str, parts: list[tuple]) -> pa.RecordBatch:
+    """One row for all ``parts``, with a dictionary of their own."""
+    hashes, spelled, counts, tokens = zip(*parts)
+    _, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    total, names, before = np.zeros(len(first), np.int64), [], 0
+    np.add.at(total, place, np.concatenate(counts))
+    for part, local in zip(hashes, tokens):
+        names.append(np.append(0, place[before:before + len(part)] + 1).astype("<u4")[local])
+        before += len(part)
+    words = pa.concat_arrays(spelled).take(pa.array(first)).cast(pa.string())
+    entries = pa.StructArray.from_arrays([words, pa.array(total)], ["word", "n"])
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), pa.array([n]), pa.ListArray.from_arrays(pa.array([0, len(first)], pa.int32()), entries),
-         pa.array([tokens.tobytes()], pa.binary())], ["lang", "n_words", "words", "tokens"])
+        [pa.array([lang]), pa.array([total.sum()]), pa.ListArray.from_arrays(pa.array([0, len(first)], pa.int32()), entries),
+         pa.array([_packed(np.concatenate(names))], pa.binary())], ["lang", "n_words", "words", "tokens"])
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text", BLOCK_BYTES):
+    """The texts of a task by language, as rows of about ``BLOCK_WORDS`` words."""
+    held = defaultdict(list)
+    for batch in pieces(batches, "text"):
         for lang in pc.unique(batch.column("lang")).to_pylist():
-            texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
-            if texts.null_count < len(texts):
-                yield _block(lang, texts)
+            held[lang].append(_part(batch.column("text").filter(pc.equal(batch.column("lang"), lang))))
+            if sum(len(tokens) for *_, tokens in held[lang]) >= BLOCK_WORDS:
+                yield _block(lang, held.pop(lang))
+    for lang, parts in held.items():
+        yield _block(lang, parts)
 
 
 def _runs(tokens: np.ndarray, length: int) -> np.ndarray:
@@ -110,20 +141,24 @@ def _count(encoded: DataFrame, length: int, bits: int, marks) -> DataFrame:
     """Filters of all phrases of ``length`` words that may be frequent: ``shard`` (the key's first bits) and ``filter``."""
     head = min(length, 64 // bits) * bits
 
+    def keys(tokens: np.ndarray) -> np.ndarray:
+        runs = _runs(tokens, length)
+        if marks is None:
+            runs = runs[(runs != 0).all(axis=1)]
+        elif len(runs):
+            parts = _runs(tokens, length - 1)
+            slots = _slots(_keys(parts, bits))
+            known = (marks.value[slots >> U(6)] >> (slots & U(63)) & U(1) == 1) & (parts != 0).all(axis=1)
+            runs = runs[known[:-1] & known[1:]]
+        return quotient.permute(_keys(runs, bits), head)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column("tokens"):
-                tokens = np.frombuffer(data.as_buffer(), "<u8" if bits > 32 else "<u4").astype(U)
-                runs = _runs(tokens, length)
-                if marks is None:
-                    runs = runs[(runs != 0).all(axis=1)]
-                else:
-                    parts = _runs(tokens, length - 1)
-                    slots = _slots(_keys(parts, bits))
-                    known = (marks.value[slots >> U(6)] >> (slots & U(63)) & U(1) == 1) & (parts != 0).all(axis=1)
-                    runs = runs[known[:-1] & known[1:]]
-                keys = _keys(runs, bits)
-                yield from _cut(*quotient.counted(quotient.permute(keys, head)), head, SPLIT_BITS)
+                tokens = _unpacked(data, "<u8" if bits > 32 else "<u4")
+                found = [keys(tokens[k:k + STEP + length - 1].astype(U)) for k in range(0, len(tokens), STEP)]
+                if found:
+                    yield from _cut(*quotient.counted(np.concatenate(found)), head, SPLIT_BITS)
 
     return encoded.mapInArrow(find, "shard long, filter binary")
 
@@ -194,22 +229,46 @@ def _marked(phrases: DataFrame, length: int, bits: int) -> np.ndarray:
     return marks.view(U)
 
 
-def _encoded(rows: DataFrame, vocabulary: DataFrame, entries: DataFrame, wide: bool) -> DataFrame:
-    """The tokens of each block as word ids, with 0 for rare words and between pieces."""
-    known = (entries.join(vocabulary, ["lang", "word"]).groupBy("block")
-             .agg(F.collect_list("at").alias("at"), F.collect_list("id").alias("id")))
+def _renamed(data: pa.BinaryScalar, ids: np.ndarray) -> pa.RecordBatch:
+    """A block's tokens, places in ``ids``, as word ids; 0 for rare words and between pieces."""
+    tokens = ids[_unpacked(data, "<u4")]
+    tokens = tokens[(tokens != 0) | (np.append(0, tokens[:-1]) != 0)]
+    return pa.RecordBatch.from_arrays([pa.array([_packed(tokens)], pa.binary())], ["tokens"])
+
+
+def _encoded(rows: DataFrame, entries: DataFrame, vocabulary: DataFrame, kind: str) -> DataFrame:
+    """The tokens of each block as word ids.
+
+    A vocabulary of up to ``SENT_WORDS`` is sent to all tasks. A larger one is
+    joined with the dictionaries of the blocks, so each task gets its own words.
+    """
+    if vocabulary.count() <= SENT_WORDS:
+        sent = rows.sparkSession.sparkContext.broadcast(vocabulary.select("lang", "word", "id").toArrow().combine_chunks())
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = {}
+            for batch in batches:
+                for lang, words, data in zip(batch.column("lang").to_pylist(), batch.column("word"), batch.column("tokens")):
+                    if lang not in known:
+                        known[lang] = sent.value.filter(pc.equal(sent.value["lang"], lang)).combine_chunks()
+                    at = pc.index_in(words.values, known[lang]["word"])
+                    ids = pc.fill_null(known[lang]["id"].take(at), 0).to_numpy()
+                    yield _renamed(data, np.append(0, ids).astype(kind))
+
+        return rows.select("lang", F.col("words.word").alias("word"), "tokens").mapInArrow(look_up, "tokens binary")
+
+    found = (entries.join(vocabulary.select("lang", "word", "id"), ["lang", "word"]).groupBy("block")
+             .agg(F.collect_list(F.struct("at", "id")).alias("found"), F.max("size").alias("size")))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, ids, data in zip(batch.column("at"), batch.column("id"), batch.column("tokens")):
-                local = np.frombuffer(data.as_buffer(), "<u4")
-                names = np.zeros(int(local.max(initial=0)) + 1, "<u8" if wide else "<u4")
-                names[at.values.to_numpy() + 1] = ids.values.to_numpy()
-                tokens = names[local]
-                tokens = tokens[(tokens != 0) | (np.append(0, tokens[:-1]) != 0)]
-                yield pa.RecordBatch.from_arrays([pa.array([tokens.tobytes()], pa.binary())], ["tokens"])
+            for size, at, known, data in zip(*map(batch.column, ("size", "at", "id", "tokens"))):
+                ids = np.zeros(size.as_py() + 1, kind)
+                ids[at.values.to_numpy() + 1] = known.values.to_numpy()
+                yield _renamed(data, ids)
 
-    return rows.select("block", "tokens").join(known, "block").select("at", "id", "tokens").mapInArrow(encode, "tokens binary")
+    return rows.select("block", "tokens").join(found, "block").select(
+        "size", F.col("found.at").alias("at"), F.col("found.id").alias("id"), "tokens").mapInArrow(place, "tokens binary")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -221,7 +280,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
     """
     rows = stored(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(blocks, BLOCK_SCHEMA)
                   .withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    entries = rows.select("block", "lang", F.posexplode("words").alias("at", "entry")).select("block", "lang", "at", "entry.*")
+    entries = rows.select("block", "lang", F.size("words").alias("size"), F.posexplode("words").alias("at", "entry")).select(
+        "block", "size", "lang", "at", "entry.word", "entry.n")
     counts = entries.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     bucket = F.pmod(F.xxhash64("lang", "word"), F.lit(BUCKETS))
     numbered = counts.withColumn("bucket", bucket).withColumn("nth", F.expr("row_number() over (partition by bucket order by lang, word)"))
@@ -230,7 +290,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
                         .join(totals, "lang").select("lang", "word", "id", "a", "n"), "vocabulary")
     bits = max(1, (vocabulary.agg(F.max("id")).first()[0] or 0).bit_length())
     found, marks = [vocabulary.select(F.array("id").alias("ids"), "a")], None
-    with SharedTable(_encoded(rows, vocabulary.select("lang", "word", "id"), entries.drop("n"), bits > 32), "word-ids") as encoded:
+    with SharedTable(_encoded(rows, entries, vocabulary, "<u8" if bits > 32 else "<u4"), "word-ids") as encoded:
         for length in range(2, longest + 1):
             with SharedTable(_count(encoded, length, bits, marks), "phrase-filters") as filters:
                 found.append(stored(_frequent(filters, length, bits, least), "phrases"))

@@ -55,9 +55,11 @@ def texts(count):
     return [*rows, (900, None, "en"), (901, "", None), (902, " .\n", "xx"), (903, "a " * 5000, "en")]
 
 
-@pytest.mark.parametrize("merge_bytes", [phrases.MERGE_BYTES, 200])
-def test_phrases_equal_a_plain_count(spark, monkeypatch, merge_bytes):
+@pytest.mark.parametrize("merge_bytes,sent_words", [(phrases.MERGE_BYTES, phrases.SENT_WORDS), (200, 3)])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, merge_bytes, sent_words):
     monkeypatch.setattr(phrases, "MERGE_BYTES", merge_bytes)
+    monkeypatch.setattr(phrases, "SENT_WORDS", sent_words)
+    monkeypatch.setattr(phrases, "STEP", 1000)
     rows = texts(200)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, lang string, n int").repartition(4)
     found = phrases.collocations(docs, longest=5, least=6, top=40)
