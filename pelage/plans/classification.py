@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage import catalog
-from pelage.config import ITERATIONS, SPLIT_SEED, TRAIN_SHARE
+from pelage.config import FEATURE_LENGTH, ITERATIONS, SPLIT_SEED, TRAIN_SHARE
 from pelage.functions.matching import binary_label, selects
 from pelage.functions.report import with_report
 from pelage.functions.split import split_side
@@ -24,6 +24,8 @@ from pelage.operators.examples import ParsedStore, load_examples
 from pelage.operators.svm import Counts, Fit, Task, TaskBlocks, TrainingError, score, train
 from pelage.runtime import SharedTable, fresh_dir, stored
 from pelage.sinks.files import write_text_file
+from pelage.sources.folder import read_folder
+from pelage.sources.tasks import REST_SENTINEL
 
 RESULT_SCHEMA = (
     "positive string, negative string, n_train bigint, n_test bigint, "
@@ -108,6 +110,28 @@ def classify_one_vs_rest(spark: SparkSession, root: str, positive: str = POSITIV
                     out_dir or fresh_dir(spark, "classify"))
 
 
+def classify_folder(spark: SparkSession, folder: str, pairs: list[tuple[str, str | None]], out_dir: str | None = None,
+                    dimension: int = FEATURE_LENGTH) -> DataFrame:
+    """Held-out accuracy for each ``(positive, negative)`` from the ``.json`` files lying directly in ``folder``.
+
+    A negative of ``None``, as text or value, stands for all other classes. The
+    files are parsed once and all models train in the same passes. An example's
+    id is its file name. Reports in the long layout go to ``out_dir``/reports,
+    numbered as in ``pairs``; files without a valid vector to ``out_dir``/quarantine.
+    """
+    out_dir = out_dir or fresh_dir(spark, "classify-folder")
+    files = read_folder(spark, folder, recursive=False, suffix=".json").select(
+        "path", "modification_time", F.col("content").cast("string").alias("value"))
+    tasks = [Task(positive, None if negative == REST_SENTINEL else negative) for positive, negative in pairs]
+    with ParsedStore(files, dimension) as parsed:
+        parsed.rejected().write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        rows = [_result_row(fit, counts) for fit, counts in zip(*run_tasks(parsed.examples(), tasks))]
+    for k, row in enumerate(rows, 1):
+        if (text := report_text(spark, row, "long")) is not None:
+            write_text_file(spark, f"{out_dir}/reports/{k}.txt", text)
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
 def run_tasks(examples: DataFrame, tasks: list[Task]) -> tuple[list[Fit], list[Counts]]:
     """Train and score tasks together; failed tasks carry an error instead of raising."""
     return train(examples, tasks, strict=False)

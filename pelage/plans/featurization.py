@@ -25,7 +25,7 @@ from pelage.operators.examples import examples_sql, load_examples
 from pelage.operators.images import featurize
 from pelage.runtime import fresh_dir, stable, stored
 from pelage.sinks.files import assert_unique_targets, write_files
-from pelage.sources.features import read_feature_objects
+from pelage.sources.folder import read_folder
 
 #: Prefix that relative request paths (``images/...``) live under.
 BUCKET_ROOT = "s3a://petpix-lab.example/"
@@ -181,11 +181,9 @@ def written_vectors(spark: SparkSession, folder: str) -> DataFrame:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], "file string, written_at timestamp, features array<double>")
-    below = path.toUri().getPath() + "/"
-    files = with_parsed_vector(read_feature_objects(spark, folder, glob="*.json")).where("v.valid")
-    return files.select(
-        F.col("path").substr(F.instr("path", below) + len(below), F.lit(2**31 - 1)).alias("file"),
-        F.col("modification_time").alias("written_at"), "v.features")
+    files = read_folder(spark, folder, suffix=".json").withColumn("value", F.col("content").cast("string")).drop("content")
+    return with_parsed_vector(files).where("v.valid").select(
+        F.col("path").alias("file"), F.col("modification_time").alias("written_at"), "v.features")
 
 
 def incremental_featurize(spark: SparkSession, root: str, spec=None, state_dir: str | None = None) -> DataFrame:
@@ -227,7 +225,8 @@ def extract_then_classify(spark: SparkSession, root: str, spec=None, out_dir: st
     featurized = featurize_images(spark, root, spec, out_dir)
     dimension = len(featurized.select("features").first()[0]) if featurized.take(1) else 0
     featurized.unpersist()
-    files = read_feature_objects(spark, write_root, glob="*.json")
+    files = read_folder(spark, write_root, suffix=".json").select(
+        "path", "modification_time", F.col("content").cast("string").alias("value"))
     examples = load_examples(files, dimension=dimension)
     fits, counts = train(examples, [Task(positive, negative)], strict=True)
     row = _result_row(fits[0], counts[0])

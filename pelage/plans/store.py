@@ -16,8 +16,9 @@ from pelage.functions.vectors import serialize_vector, with_parsed_vector
 from pelage.operators import drift, duplicates
 from pelage.operators import examples as ex
 from pelage.runtime import fresh_dir
-from pelage.sinks.files import assert_unique_targets, read_text_file, write_files
-from pelage.sources.features import read_feature_objects, scan_feature_folder, scan_feature_prefix
+from pelage.sinks.files import assert_unique_targets, qualified, read_text_file, write_files
+from pelage.sources.features import scan_feature_folder, scan_feature_prefix
+from pelage.sources.folder import read_folder
 
 #: Folder the local classifier reads: feature files lying directly in it.
 FEATURE_FOLDER = "s3a://petpix-lab.example/features/"
@@ -112,27 +113,19 @@ def build_feature_table(spark: SparkSession, root: str, table_dir: str | None =
 
 
 def write_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """One JSON file per example at ``out_dir + id``, read back as ``feature_path, features``."""
+    """One JSON file per example at ``out_dir + id``, read back as ``feature_path, features``.
+
+    Files are read back whatever their names, also those starting with ``_`` or ``.``.
+    """
     out_dir = (out_dir or fresh_dir(spark, "write-features")).rstrip("/") + "/"
     rows = _examples(spark, root).select(
-        F.concat(F.lit(out_dir), F.col("id")).alias("feature_path"),
+        F.concat(F.lit(qualified(spark, out_dir) + "/"), F.col("id")).alias("feature_path"),
         serialize_vector("features").alias("value"),
     )
     assert_unique_targets(rows, "feature_path")
     write_files(rows, "feature_path", "value").count()
-    listed = _as_listed(out_dir)
-    back = with_parsed_vector(read_feature_objects(spark, out_dir))
-    return back.select(
-        F.concat(F.lit(out_dir), F.col("path").substr(len(listed) + 1, 2**31 - 1)).alias("feature_path"),
-        F.col("v.features").alias("features"),
-    )
-
-
-def _as_listed(uri: str) -> str:
-    """A folder URI the way Spark's file listing spells it (local paths gain ``file:``)."""
-    if "://" in uri or uri.startswith("file:"):
-        return uri
-    return "file:" + uri
+    back = with_parsed_vector(read_folder(spark, out_dir).select("path", F.col("content").cast("string").alias("value")))
+    return back.select(F.concat(F.lit(out_dir), "path").alias("feature_path"), F.col("v.features").alias("features"))
 
 
 def write_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -34,6 +34,36 @@ def arrow_filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """``uri`` with the scheme of the file system that the session reads it from."""
+    fs, path = _hadoop_path(spark, uri)
+    return fs.makeQualified(path).toString()
+
+
+def _copy_rows(batches, source_col: str, target_col: str):
+    import shutil
+
+    created: set[str] = set()
+    for batch in batches:
+        targets = batch.column(target_col).to_pylist()
+        for source, target in zip(batch.column(source_col).to_pylist(), targets):
+            (source_fs, source_path), (target_fs, target_path) = arrow_filesystem(source), arrow_filesystem(target)
+            parent = target_path.rsplit("/", 1)[0]
+            if parent not in created:
+                target_fs.create_dir(parent, recursive=True)
+                created.add(parent)
+            with source_fs.open_input_stream(source_path) as read, target_fs.open_output_stream(target_path) as write:
+                shutil.copyfileobj(read, write, 1 << 20)
+        yield pa.RecordBatch.from_arrays([pa.array(targets, pa.string())], [target_col])
+
+
+def copy_files(df: DataFrame, source_col: str, target_col: str) -> DataFrame:
+    """Lazily copy each row's file to its target, replacing it; executors copy, and only names are in the table."""
+    attach_package(df.sparkSession)
+    return df.select(source_col, target_col).mapInArrow(
+        lambda it: _copy_rows(it, source_col, target_col), T.StructType([T.StructField(target_col, T.StringType())]))
+
+
 def _write_rows(batches, path_col: str, text_col: str):
     cache: dict[str, tuple] = {}
     created: set[str] = set()
