@@ -110,6 +110,26 @@ def rejected_versions(feature_files: DataFrame, dimension: int = FEATURE_LENGTH)
     )
 
 
+def stored_versions(feature_files: DataFrame, path: str, dimension: int = FEATURE_LENGTH,
+                    features_marker: str = FEATURES_MARKER) -> DataFrame:
+    """The example table, from one write of all versions to ``path``, a folder for each status.
+
+    ``status=ok`` holds the examples; the other folders are the quarantine, with
+    their status as the reason.
+    """
+    versions = version_status(feature_files, dimension).drop("valid")
+    kept = versions.withColumn("features", F.when(F.col("status") == "ok", F.col("features")))
+    kept.write.mode("overwrite").partitionBy("status").parquet(path)
+    rows = feature_files.sparkSession.read.schema(kept.schema).parquet(path).where("status = 'ok'")
+    return _named(rows.select("path", "modification_time", "features"), features_marker)
+
+
+def checked_vector(features: str, dimension: int = FEATURE_LENGTH) -> Column:
+    """The vector itself; the job fails on one that has not ``dimension`` numbers."""
+    wrong = F.concat(F.lit(f"a feature vector has not {dimension} numbers but "), F.size(features))
+    return F.when(F.size(features) == dimension, F.col(features)).otherwise(F.raise_error(wrong).cast("array<double>"))
+
+
 class ParsedStore:
     """Every feature file version parsed once, feeding both the example table and the quarantine.
 

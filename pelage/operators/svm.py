@@ -337,7 +337,7 @@ class TaskBlocks:
     def __exit__(self, *exc):
         self.release()
 
-    def _groups(self, items: Iterable) -> Iterator[list]:
+    def groups(self, items: Iterable) -> Iterator[list]:
         """``items`` in groups whose weights fit a broadcast."""
         return map(list, batched(items, max(1, MAX_WEIGHT_BYTES // (8 * max(1, self.dim)))))
 
@@ -376,7 +376,7 @@ class TaskBlocks:
         float rounding of the sums. The caller holds all weights; to go through
         any number of tasks use :meth:`results`.
         """
-        return [fit for group in self._groups(tasks) for fit in self._fit(group, step, tol, trace, strict)]
+        return [fit for group in self.groups(tasks) for fit in self._fit(group, step, tol, trace, strict)]
 
     def _fit(self, tasks: list[Task], step: float, tol: float, trace: bool, strict: bool) -> list[Fit]:
         unknown = {t.seed for t in tasks} - set(self.seeds)
@@ -416,7 +416,7 @@ class TaskBlocks:
     def evaluate(self, fits: list[Fit]) -> list[Counts]:
         """Held-out counts of trained tasks; untrained tasks get split sizes only."""
         out = []
-        for group in self._groups(fits):
+        for group in self.groups(fits):
             tasks = [f.task for f in group]
             W = np.stack([f.weights if f.ok else np.zeros(self.dim) for f in group])
             for f, c in zip(group, self._count(tasks, self._lowered(tasks), W)):
@@ -427,7 +427,7 @@ class TaskBlocks:
 
     def results(self, tasks: Iterable[Task]) -> Iterator[tuple[Fit, Counts]]:
         """Each task trained and scored; only one group's weights are held at a time."""
-        for group in self._groups(tasks):
+        for group in self.groups(tasks):
             fits = self.fit(group)
             yield from zip(fits, self.evaluate(fits))
 

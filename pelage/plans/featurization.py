@@ -251,10 +251,13 @@ def feature_keys_job(spark: SparkSession, root: str) -> DataFrame:
     return feature_keys(catalog.image_objects(spark, root))
 
 
-def decode_images_job(spark: SparkSession, root: str) -> DataFrame:
-    from pelage.operators.images import decode_images
+def decode_images_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Pixels of every decodable image, decoded once; ``out_dir``/readable=false lists the others with the reason."""
+    from pelage.operators.images import DECODED_SCHEMA, decode_all
 
-    return decode_images(catalog.image_objects(spark, root))
+    out_dir = out_dir or fresh_dir(spark, "decoded")
+    decode_all(catalog.image_objects(spark, root)).write.mode("overwrite").partitionBy("readable").parquet(out_dir)
+    return spark.read.schema(DECODED_SCHEMA).parquet(out_dir).where("readable").select("path", "height", "width", "n_channels", "data")
 
 
 def unreadable_images_job(spark: SparkSession, root: str) -> DataFrame:

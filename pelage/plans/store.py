@@ -57,9 +57,13 @@ def serialize_vectors(spark: SparkSession, root: str) -> DataFrame:
     return _examples(spark, root).select("id", serialize_vector("features").alias("value"))
 
 
-def load_examples(spark: SparkSession, root: str) -> DataFrame:
-    """The example table: ``id, path, class_name, features``."""
-    return _examples(spark, root).select("id", "path", "class_name", "features")
+def load_examples(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The example table: ``id, path, class_name, features``.
+
+    ``out_dir``/versions gets all versions of the feature files, by status; those that are no examples are the quarantine.
+    """
+    out_dir = out_dir or fresh_dir(spark, "examples")
+    return ex.stored_versions(_files(spark, root), f"{out_dir}/versions").select("id", "path", "class_name", "features")
 
 
 def features_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -103,10 +107,9 @@ def build_feature_table(spark: SparkSession, root: str, table_dir: str | None =
     re-parsing JSON.
     """
     table_dir = table_dir or fresh_dir(spark, "feature-table")
-    files = _files(spark, root)
-    examples = ex.load_examples(files, dimension=dimension)
-    examples.sortWithinPartitions("id").write.mode("overwrite").parquet(f"{table_dir}/examples")
-    ex.rejected_versions(files, dimension).write.mode("overwrite").parquet(f"{table_dir}/quarantine")
+    with ex.ParsedStore(_files(spark, root), dimension) as parsed:
+        parsed.examples().sortWithinPartitions("id").write.mode("overwrite").parquet(f"{table_dir}/examples")
+        parsed.rejected().write.mode("overwrite").parquet(f"{table_dir}/quarantine")
     return spark.read.parquet(f"{table_dir}/examples").select(
         "id", "path", "class_name", "modification_time", "features"
     )
@@ -234,19 +237,15 @@ def train_test_split(spark: SparkSession, root: str, positive: str = POSITIVE,
 
 def labeled_vectors(spark: SparkSession, root: str, positive: str = POSITIVE,
                     negative: str = NEGATIVE, seed: int = 20, train_share: float = 0.7) -> DataFrame:
-    """Training rows of the pair as ``id, label, features``; raises on ragged vectors."""
-    rows = _examples(spark, root).where(
+    """Training rows of the pair as ``id, label, features``; the job fails on ragged vectors."""
+    return _examples(spark, root).where(
         selects(positive, negative, "class_name")
         & (split_side("id", seed, train_share) == "train")
     ).select(
         "id",
         binary_label(positive, "class_name").cast("double").alias("label"),
-        "features",
+        ex.checked_vector("features").alias("features"),
     )
-    sizes = rows.agg(F.min(F.size("features")).alias("lo"), F.max(F.size("features")).alias("hi")).first()
-    if sizes["lo"] is not None and sizes["lo"] != sizes["hi"]:
-        raise ValueError("feature vectors differ in length")
-    return rows
 
 
 def as_ml_vectors(labeled):

@@ -36,7 +36,7 @@ def arrow_filesystem(uri: str):
 
 def qualified(spark: SparkSession, uri: str) -> str:
     """``uri`` with the scheme of the file system that the session reads it from."""
-    fs, path = _hadoop_path(spark, uri)
+    fs, path = hadoop_path(spark, uri)
     return fs.makeQualified(path).toString()
 
 
@@ -113,7 +113,7 @@ def assert_unique_targets(df: DataFrame, path_col: str) -> None:
         raise ValueError(f"two rows would write the same file: {dup[0][path_col]}")
 
 
-def _hadoop_path(spark: SparkSession, uri: str):
+def hadoop_path(spark: SparkSession, uri: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -122,7 +122,7 @@ def _hadoop_path(spark: SparkSession, uri: str):
 
 def write_text_file(spark: SparkSession, uri: str, text: str) -> None:
     """Replace the file at ``uri`` with ``text`` (UTF-8, no newline added)."""
-    fs, path = _hadoop_path(spark, uri)
+    fs, path = hadoop_path(spark, uri)
     out = fs.create(path, True)
     try:
         out.write(bytearray(text.encode("utf-8")))

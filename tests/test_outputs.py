@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pelage.operators.examples import load_examples
 from pelage.plans import store, tasks
+from pelage.sinks.tables import latest
 from pelage.streaming import featurize as featurize_stream
 from pelage.streaming import ingest
 
@@ -56,10 +57,10 @@ def test_feature_table_and_quarantine(spark, odd, tmp_path):
 
 def test_results_and_models_merge_by_task(spark, sf001, tmp_path):
     first = {r["task_id"]: r for r in tasks.run_class_tasks(spark, sf001, str(tmp_path)).collect()}
-    table = spark.read.parquet(f"{tmp_path}/results")
+    table = latest(spark, f"{tmp_path}/results")
     assert table.count() == len(first) == table.select("task_id").distinct().count()
     tasks.run_class_tasks(spark, sf001, str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/results").count() == len(first)
+    assert latest(spark, f"{tmp_path}/results").count() == len(first)
     reports = glob.glob(f"{tmp_path}/reports/task_*.txt")
     assert len(reports) == sum(1 for r in first.values() if r["accuracy"] is not None)
     lines = {r["task_id"]: r["report"] for r in tasks.format_report(spark, sf001).collect()}
@@ -68,7 +69,7 @@ def test_results_and_models_merge_by_task(spark, sf001, tmp_path):
         with open(name, encoding="utf-8") as f:
             assert f.read() == lines[task_id]
     models = tasks.train_task_models(spark, sf001, str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/models").count() == models.count() == len(first)
+    assert latest(spark, f"{tmp_path}/models").count() == models.count() == len(first)
 
 
 def _split_into_files(src: str, folder: str, parts: int) -> list[str]:
