@@ -7,9 +7,10 @@ The rule (``z = 2 * label - 1``, ``w_0 = 0``, ``eta_t = step / sqrt(t)``)::
 stopping after step ``t > 1`` when ``|w_t - w_(t-1)| < tol * max(|w_t|, 1)``.
 
 Many tasks train together. The rows they need are packed once into dense
-blocks, ordered by class, and written to the shared folder. Each iteration is
-one Spark job, whatever the size of the data: every partition adds up the
-subgradients of all running tasks over its blocks with NumPy. The partial
+blocks, ordered by class, and written to the shared folder. Every partition adds
+up the subgradients of all running tasks over its blocks with NumPy. Later
+iterations only look again at rows that could have changed sides of the margin
+since, whatever the size of the data (:class:`Subgradients`). The partial
 vectors are cut into as many slices as the square root of the number of
 partitions, and each slice is summed apart, so even the vectors of a single
 task never meet in one reducer; the driver gets one vector a task.
@@ -23,6 +24,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import batched
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -207,25 +209,69 @@ class Setup:
             start = end
 
 
-def _gradient_partials(blocks: Iterable[Row], setup: Setup, slices: int, running: np.ndarray, W: np.ndarray) -> Iterator[tuple]:
-    """``((task, slice), (violators, subgradient sum))`` of one partition's training rows.
+#: How many steps ahead rows may be screened for.
+AHEAD = (4, 16, 64)
 
-    A running task without violators here would add a zero vector and is left out.
+
+def _sliced(G: np.ndarray, counts: np.ndarray, slices: int) -> Iterator[tuple]:
+    """``((task, slice), vector)`` of one partition's sums; the counts of a task follow its last slice.
+
+    Tasks whose sums are zero here are left out.
+    """
+    for j in np.flatnonzero(G.any(axis=1)).tolist():
+        for k, part in enumerate(np.array_split(G[j], slices)):
+            yield (j, k), part
+    for j in np.flatnonzero(counts.any(axis=1)).tolist():
+        yield (j, slices), counts[j]
+
+
+def _gradient_partials(blocks: Iterable[Row], setup: Setup, slices: int, running: np.ndarray, W: np.ndarray, step: np.ndarray) -> Iterator[tuple]:
+    """Subgradient sums of one partition's training rows, with counts of violators and rows.
+
+    Also counts the rows whose side of the margin may change while the weights
+    move by at most ``AHEAD`` times ``step``: a product moves by no more than
+    the weights do times the row's length.
     """
-    G, violators = np.zeros_like(W), np.zeros(len(W), np.int64)
+    G, counts = np.zeros_like(W), np.zeros((len(W), 2 + len(AHEAD)), np.int64)
     for block in blocks:
         for X, tasks, positive, train, _test in setup.parts(block, running):
             z = np.where(positive, 1.0, -1.0)[:, None]
-            wrong = train & (z * (W[tasks] @ X.T) < 1.0)
+            margin = z * (W[tasks] @ X.T)
+            wrong = train & (margin < 1.0)
             G[tasks] += z * (wrong.astype(np.float64) @ X)
-            violators[tasks] += wrong.sum(axis=1)
-    for j in np.flatnonzero(violators).tolist():
-        for k, part in enumerate(np.array_split(G[j], slices)):
-            yield (j, k), (int(violators[j]), part)
+            apart, reach = np.abs(margin - 1.0), step[tasks, None] * np.linalg.norm(X, axis=1)
+            near = [(train & (apart <= k * reach)).sum(axis=1) for k in AHEAD]
+            counts[tasks] += np.stack([wrong.sum(axis=1), train.sum(axis=1), *near], axis=1)
+    return _sliced(G, counts, slices)
+
 
+def _near_rows(blocks: Iterable[Row], setup: Setup, running: np.ndarray, W: np.ndarray, reach: np.ndarray) -> Iterator[tuple]:
+    """``(X, tasks, sides)`` of the training rows that may change sides while the weights move by at most ``reach``.
 
-def _added(a: tuple, b: tuple) -> tuple:
-    return a[0] + b[0], a[1] + b[1]
+    A side is 1 or -1 by label for a row that keeps the margin, 2 or -2 for a
+    violator, and 0 where the row is certain for the task.
+    """
+    for block in blocks:
+        for X, tasks, positive, train, _test in setup.parts(block, running):
+            z = np.where(positive, 1, -1)[:, None]
+            margin = z * (W[tasks] @ X.T)
+            near = train & (np.abs(margin - 1.0) <= reach[tasks, None] * np.linalg.norm(X, axis=1))
+            rows = near.any(axis=0)
+            if rows.any():
+                yield X[rows], running[tasks], (near * z * np.where(margin < 1.0, 2, 1))[:, rows].astype(np.int8)
+
+
+def _change_partials(near: Iterable[tuple], slices: int, running: np.ndarray, W: np.ndarray) -> Iterator[tuple]:
+    """What the rows of :func:`_near_rows` that changed sides add to the sums and violators."""
+    G, counts = np.zeros_like(W), np.zeros((len(W), 1), np.int64)
+    for X, tasks, sides in near:
+        here = np.isin(tasks, running)
+        at, sides = np.searchsorted(running, tasks[here]), sides[here]
+        z = np.sign(sides)
+        change = ((z != 0) & (z * (W[at] @ X.T) < 1.0)).astype(np.int64) - (np.abs(sides) == 2)
+        G[at] += (z * change).astype(np.float64) @ X
+        counts[at, 0] += change.sum(axis=1)
+    return _sliced(G, counts, slices)
 
 
 def _count_partials(blocks: Iterable[Row], setup: Setup, W: np.ndarray | None) -> Iterator[tuple]:
@@ -287,6 +333,96 @@ def descend(gradient, n_train, penalties, limits, dim: int, step: float = STEP_S
     return snaps, traces
 
 
+class Subgradients:
+    """Subgradient sums of some tasks for weights that move a little at a time, from few looks at the rows.
+
+    A look at all rows says which of them could change sides of the margin
+    while the weights stay within reach. Until they leave it only those rows
+    are multiplied again, and when there are none no Spark job runs at all.
+    The sums are those of all rows, up to rounding.
+
+    ``products`` counts the rows multiplied with a task's weights so far.
+    """
+
+    def __init__(self, blocks: RDD, setup: Setup, dim: int):
+        self._blocks, self._context = blocks, blocks.context
+        self._setup = self._context.broadcast(setup)
+        self._slices = min(dim, math.isqrt(max(0, blocks.getNumPartitions() - 1)) + 1)
+        self._ends = np.cumsum([0] + [len(part) for part in np.array_split(np.arange(dim), self._slices)])
+        n = len(setup.positive)
+        self._seen, self._G, self._violators = np.zeros((n, dim)), np.zeros((n, dim)), np.zeros(n, np.int64)
+        self._reach, self._calls = np.full(n, -1.0), 1
+        self._near: RDD | None = None
+        self._n_near = np.zeros(n, np.int64)
+        self._held: list = []
+        self._rows = self.products = 0
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        self._forget()
+        self._setup.destroy()
+
+    def _forget(self) -> None:
+        if self._near is not None:
+            self._near.unpersist()
+        for shared in self._held:
+            shared.destroy()
+        self._near, self._held = None, []
+
+    def _sum(self, partials: RDD, W: np.ndarray, n_counts: int) -> tuple[np.ndarray, np.ndarray]:
+        G, counts = np.zeros_like(W), np.zeros((len(W), n_counts), np.int64)
+        for (task, k), found in partials.reduceByKey(add, min(partials.getNumPartitions(), len(W) * self._slices)).collect():
+            if k == self._slices:
+                counts[task] = found
+            else:
+                G[task, self._ends[k]:self._ends[k + 1]] = found
+        return G, counts
+
+    def _look(self, running: np.ndarray, W: np.ndarray, step: np.ndarray) -> None:
+        """Add up all rows and choose how far the weights may move before the next look."""
+        self._forget()
+        setup, slices, shared = self._setup, self._slices, self._context.broadcast((running, W, step))
+        G, counts = self._sum(self._blocks.mapPartitions(lambda rows: _gradient_partials(rows, setup.value, slices, *shared.value)), W, 2 + len(AHEAD))
+        shared.destroy()
+        self._seen[running], self._G[running], self._violators[running] = W, G, counts[:, 0]
+        rows = self._rows = int(counts[:, 1].sum())
+        self.products += rows
+        # Products an iteration costs: the rows near the margin, and its part of the next look and of picking those rows.
+        costs = [near / max(1, rows) + (2 if near else 1) / k for k, near in zip(AHEAD, counts[:, 2:].sum(axis=0).tolist())]
+        best = int(np.argmin(costs))
+        self._reach[:] = -1.0
+        if costs[best] < 1.0:
+            self._reach[running], self._n_near[running] = AHEAD[best] * step, counts[:, 2 + best]
+
+    def _pick(self, running: np.ndarray) -> None:
+        """Keep the rows near the margin for the following iterations; lost ones are picked anew from the blocks."""
+        setup, shared = self._setup, self._context.broadcast((running, self._seen[running], self._reach[running]))
+        self._held.append(shared)
+        self._near = self._blocks.mapPartitions(lambda rows: _near_rows(rows, setup.value, *shared.value)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.products += self._rows
+
+    def __call__(self, running: np.ndarray, W: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Subgradient sums and violators of the tasks ``running`` for their weights ``W``."""
+        moved = np.linalg.norm(W - self._seen[running], axis=1)
+        if not (moved <= self._reach[running] * (1.0 - 1e-6)).all():
+            self._look(running, W, moved / self._calls)
+            self._calls = 1
+            return self._G[running], self._violators[running]
+        self._calls += 1
+        G, violators = self._G[running], self._violators[running]
+        if self._n_near[running].any():
+            if self._near is None:
+                self._pick(running)
+            slices, shared = self._slices, self._context.broadcast((running, W))
+            change, counts = self._sum(self._near.mapPartitions(lambda rows: _change_partials(rows, slices, *shared.value)), W, 1)
+            shared.destroy()
+            self.products += int(self._n_near[running].sum())
+            G, violators = G + change, violators + counts[:, 0]
+        return G, violators
+
+
 class TaskBlocks:
     """The example rows some tasks need, packed into dense blocks in the shared folder.
 
@@ -348,25 +484,6 @@ class TaskBlocks:
         shared.destroy()
         return [Counts(*map(int, totals.get(i, [0] * (4 if W is None else 8)))) for i in range(len(tasks))]
 
-    def _gradient(self, tasks: list[Task], lower: dict[str, str]):
-        """Gradient function running one Spark job per call, for :func:`descend`."""
-        context = self.spark.sparkContext
-        setup = context.broadcast(Setup.of(tasks, lower, self.seeds))
-        n = self.blocks.getNumPartitions()
-        slices = min(self.dim, math.isqrt(max(0, n - 1)) + 1)
-        ends = np.cumsum([0] + [len(part) for part in np.array_split(np.arange(self.dim), slices)])
-
-        def gradient(running, W):
-            weights = context.broadcast((running, W))
-            partials = self.blocks.mapPartitions(lambda blocks: _gradient_partials(blocks, setup.value, slices, *weights.value))
-            G, violators = np.zeros_like(W), np.zeros(len(W), np.int64)
-            for (task, k), found in partials.reduceByKey(_added, min(n, len(W) * slices)).collect():
-                violators[task], G[task, ends[k]:ends[k + 1]] = found
-            weights.destroy()
-            return G, violators
-
-        return gradient
-
     def fit(self, tasks: Iterable[Task], *, step: float = STEP_SIZE, tol: float = TOLERANCE,
             trace: bool = False, strict: bool = False) -> list[Fit]:
         """Train every task; tasks sharing rows and labels train once, up to their largest limit.
@@ -404,9 +521,9 @@ class TaskBlocks:
                 active.append(same)
         if active:
             first = [same[0] for same in active]
-            snaps, traces = descend(self._gradient([f.task for f in first], lower), [f.n_train for f in first],
-                                    [f.task.penalty for f in first], [{f.task.iterations for f in same} for same in active],
-                                    self.dim, step, tol)
+            with Subgradients(self.blocks, Setup.of([f.task for f in first], lower, self.seeds), self.dim) as gradient:
+                snaps, traces = descend(gradient, [f.n_train for f in first], [f.task.penalty for f in first],
+                                        [{f.task.iterations for f in same} for same in active], self.dim, step, tol)
             for same, snap, steps in zip(active, snaps, traces):
                 for f in same:
                     f.iterations_run, f.weights = snap[f.task.iterations]

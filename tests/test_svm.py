@@ -234,5 +234,29 @@ def test_partials_leave_out_tasks_without_violators():
     })
     blocks = [Row(**r) for b in svm._pack_blocks([batch], 1024) for r in b.to_pylist()]
     setup = svm.Setup.of([Task("a_x", "b_y"), Task("zzz", "qqq")], {n: n for n in ("a_x", "b_y", "zzz", "qqq")}, [20])
-    out = list(svm._gradient_partials(blocks, setup, 2, np.arange(2), np.zeros((2, 2))))
-    assert [(key, n, part.tolist()) for key, (n, part) in out] == [((0, 0), 3, [1.0 - 2.0]), ((0, 1), 3, [1.0 - 0.5])]
+    out = svm._gradient_partials(blocks, setup, 2, np.arange(2), np.zeros((2, 2)), np.ones(2))
+    # Three violators of three rows, all within reach of the margin.
+    assert [(key, part.tolist()) for key, part in out] == [((0, 0), [1.0 - 2.0]), ((0, 1), [1.0 - 0.5]), ((0, 2), [3, 3, 3, 3, 3])]
+
+
+def test_screened_rows_change_no_weight(spark):
+    """Overlapping classes: some rows stay near the margin, the others need no new product."""
+    from pelage.operators import svm
+
+    rng = np.random.default_rng(7)
+    y = (rng.random(600) < 0.4).astype(float)
+    X = rng.normal(size=(600, 12)) + np.outer(2 * y - 1, np.linspace(0, 1.2, 12))
+    rows = [(f"r{i}", "pos" if label else "neg", x.tolist()) for i, (label, x) in enumerate(zip(y, X))]
+    examples = spark.createDataFrame(rows, "id string, class_name string, features array<double>")
+    task = Task("pos", "neg", train_share=1.0, iterations=300)
+    w, steps = brute_force_fit(X, y, iterations=300, tol=0)
+    with TaskBlocks(examples, [task], rows_per_block=100) as blocks:
+        setup = svm.Setup.of([task], {"pos": "pos", "neg": "neg"}, blocks.seeds)
+        with svm.Subgradients(blocks.blocks, setup, blocks.dim) as gradient:
+            snaps, traces = svm.descend(gradient, [600], [task.penalty], [{300}], blocks.dim, tol=0)
+            products = gradient.products
+        violators = {t: int(((2 * y - 1) * (X @ brute_force_fit(X, y, iterations=t - 1, tol=0)[0]) < 1).sum()) for t in (2, 60, 300)}
+    np.testing.assert_allclose(snaps[0][300][1], w, rtol=1e-9)
+    assert {t: traces[0][t - 1][1] for t in violators} == violators
+    assert min(violators.values()) > 0
+    assert products < 0.6 * 300 * 600, products
