@@ -211,6 +211,8 @@ class Setup:
 
 #: How many steps ahead rows may be screened for.
 AHEAD = (4, 16, 64)
+#: Least share of a look that any Spark job takes; it steers speed only.
+JOB = 0.25
 
 
 def _sliced(G: np.ndarray, counts: np.ndarray, slices: int) -> Iterator[tuple]:
@@ -389,8 +391,8 @@ class Subgradients:
         self._seen[running], self._G[running], self._violators[running] = W, G, counts[:, 0]
         rows = self._rows = int(counts[:, 1].sum())
         self.products += rows
-        # Products an iteration costs: the rows near the margin, and its part of the next look and of picking those rows.
-        costs = [near / max(1, rows) + (2 if near else 1) / k for k, near in zip(AHEAD, counts[:, 2:].sum(axis=0).tolist())]
+        # What an iteration costs, in looks: a job with the rows near the margin, and its part of the next look and of picking those rows.
+        costs = [(JOB + near / max(1, rows) + 2 / k if near else 1 / k) for k, near in zip(AHEAD, counts[:, 2:].sum(axis=0).tolist())]
         best = int(np.argmin(costs))
         self._reach[:] = -1.0
         if costs[best] < 1.0:
