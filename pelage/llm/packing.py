@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,9 +27,28 @@ SEQUENCE = 1024
 END_OF_TEXT = 2
 #: How the vocabulary's authors split text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A run of white space this long is encoded apart; the splitting expression gives up on a million.
+LONG_BLANK = 100_000
 SPECIAL = {"<|endoftext|>": 50256}
 
 
+def blanks(least: int) -> re.Pattern:
+    """Runs of at least ``least`` characters that Unicode calls white space."""
+    return re.compile(r"[^\S\x1c-\x1f]{%d,}" % least)
+
+
+BLANKS = blanks(LONG_BLANK)
+
+
+def encoding_of(ranks: bytes):
+    """The tokenizer of a file of byte-pair ranks."""
+    import tiktoken
+
+    lines = map(bytes.split, ranks.splitlines())
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, special_tokens=SPECIAL,
+                             mergeable_ranks={base64.b64decode(a): int(b) for a, b in lines})
+
+
 class OpenSequences:
     """Sequences with room left, by how much, in a segment tree.
 
@@ -99,6 +119,18 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
     return runs
 
 
+def token_ids(encoding, text: str) -> np.ndarray:
+    """Token ids of ``text``, also when it holds very long runs of white space."""
+    parts, done = [], 0
+    for run in BLANKS.finditer(text) if len(text) > LONG_BLANK else ():
+        # The last blank of a run goes with the word after it.
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[done:run.start()], allowed_special="all"),
+                  np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32)]
+        done = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[done:], allowed_special="all")])
+
+
 def token_pieces(docs: DataFrame, text: str, keys: list[str], vocabulary: str, capacity: int) -> DataFrame:
     """Each text's token ids with an end mark, cut into pieces of ``capacity`` counted from the end.
 
@@ -107,16 +139,12 @@ def token_pieces(docs: DataFrame, text: str, keys: list[str], vocabulary: str, c
     ranks = docs.sparkSession.sparkContext.broadcast(open(vocabulary, "rb").read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        lines = map(bytes.split, ranks.value.splitlines())
-        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, special_tokens=SPECIAL,
-                                     mergeable_ranks={base64.b64decode(a): int(b) for a, b in lines})
+        encoding = encoding_of(ranks.value)
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in pieces(batches, text):
             rows: list[tuple] = []
             for k, content in enumerate(batch.column(text).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(content or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
+                ids = np.append(token_ids(encoding, content or ""), END_OF_TEXT).astype("<u4")
                 ends = [*range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip([0, *ends], ends)):
                     rows.append((k, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), task, seen[end - start]))

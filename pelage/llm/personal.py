@@ -203,8 +203,10 @@ TRAINING_ROWS = 5_000
 
 def train(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> Model:
     """A model of at most ``rows`` texts with digits or at signs, labelled by the patterns."""
-    sample = (docs.where(F.col(text).rlike("[0-9@]")).select(F.xxhash64(text).alias("order"), F.col(text).alias("text"))
-              .orderBy("order").limit(rows).select("text").toLocalIterator())
+    known = docs.where(F.col(text).rlike("[0-9@]")).select(F.xxhash64(text).alias("order"), F.col(text).alias("text"))
+    # The hashes alone say which texts are needed, so that no task gets more texts than the sample has.
+    last = known.select("order").orderBy("order").limit(rows).agg(F.max("order")).first()[0]
+    sample = known.where(F.col("order") <= F.lit(last)).orderBy("order").limit(rows).select("text").toLocalIterator()
     graphs, held = [], []
     for row in sample:
         held.append(row["text"])

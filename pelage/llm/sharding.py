@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelage.llm.common import checkpointed, read
+from pelage.llm.common import checkpointed, free_name, read
 from pelage.llm.words import mix
 
 ROUNDS = 6
@@ -55,19 +55,20 @@ def number_rows(df: DataFrame, order_by: list[Column]) -> tuple[DataFrame, int]:
     rows spread over partitions too. Only a count a partition reaches the driver.
     """
     spark = df.sparkSession
-    order = [*order_by, F.col("input_place")]
-    ordered = checkpointed(df.withColumn("input_place", F.monotonically_increasing_id())
-                           .repartitionByRange(*order).sortWithinPartitions(*order).drop("input_place"))
-    placed = ordered.withColumn("partition", F.spark_partition_id()).withColumn(
-        "place", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
-    counts = sorted((r["partition"], r["count"]) for r in placed.groupBy("partition").count().collect())
+    place, partition, offset = (free_name(df, name) for name in ("place", "partition", "before"))
+    order = [*order_by, F.col(place)]
+    ordered = checkpointed(df.withColumn(place, F.monotonically_increasing_id())
+                           .repartitionByRange(*order).sortWithinPartitions(*order).drop(place))
+    placed = ordered.withColumn(partition, F.spark_partition_id()).withColumn(
+        place, F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
+    counts = sorted(tuple(r) for r in placed.groupBy(F.col(partition).alias("part")).count().collect())
     before, total = [], 0
-    for partition, count in counts:
-        before.append((partition, total))
+    for part, count in counts:
+        before.append((part, total))
         total += count
-    offsets = spark.createDataFrame(before, "partition int, before long")
-    numbered = placed.join(F.broadcast(offsets), "partition").withColumn("row_number", F.col("before") + F.col("place"))
-    return numbered.drop("partition", "place", "before"), total
+    offsets = spark.createDataFrame(before, f"{partition} int, {offset} long")
+    numbered = placed.join(F.broadcast(offsets), partition).withColumn("row_number", F.col(offset) + F.col(place))
+    return numbered.drop(partition, place, offset), total
 
 
 def shuffle_into_shards(df: DataFrame, order_by: list[Column], shards: int = 8, seed: int = 0) -> DataFrame:
@@ -79,15 +80,16 @@ def shuffle_into_shards(df: DataFrame, order_by: list[Column], shards: int = 8,
     repeated rows get places of their own; an empty table stays empty. Columns
     of ``df`` named like the new ones are replaced.
     """
-    numbered, total = number_rows(df.drop("row_number", "shard", "slot", "partition", "place", "before"), order_by)
+    numbered, total = number_rows(df.drop("row_number", "shard", "slot"), order_by)
 
     @F.pandas_udf("long")
     def position(rows: pd.Series) -> pd.Series:
         return pd.Series(permute(rows.to_numpy(), total, seed))
 
-    return (numbered.withColumn("position", position("row_number"))
-            .withColumn("shard", (F.col("position") % shards).cast("int"))
-            .withColumn("slot", F.expr(f"position div {int(shards)}")).drop("position"))
+    at = free_name(numbered, "position")
+    return (numbered.withColumn(at, position("row_number"))
+            .withColumn("shard", (F.col(at) % shards).cast("int"))
+            .withColumn("slot", F.expr(f"{at} div {int(shards)}")).drop(at))
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pelage.llm.common import pieces, read, stored
+from pelage.llm.common import free_name, pieces, read, stored
 from pelage.llm.components import connected
 from pelage.llm.words import mix, sequences, words_of
 
@@ -295,5 +295,6 @@ def one_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id")
 
     Of rows that repeat a kept key, all stay; so do rows whose key is null.
     """
-    dropped = similar_groups(docs, text, key).where(F.col(key) != F.col("component_id")).select(F.col(key).alias("dropped_key")).distinct()
-    return docs.join(stored(dropped, "dropped"), docs[key] == F.col("dropped_key"), "left_anti")
+    name = free_name(docs, "dropped_key")
+    dropped = similar_groups(docs, text, key).where(F.col(key) != F.col("component_id")).select(F.col(key).alias(name)).distinct()
+    return docs.join(stored(dropped, "dropped"), F.col(key) == F.col(name), "left_anti")

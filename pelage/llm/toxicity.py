@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelage.llm.common import pieces, read
+from pelage.llm.common import free_name, pieces, read, stored
 
 WORD = re.compile(r"[^\W_]+")
 QUOTED = re.compile(r"\"[^\"\n]*\"|“[^”\n]*”|„[^“\n]*“|«[^»\n]*»")
@@ -250,7 +250,7 @@ def trained_on(spark: SparkSession, root: str, rows: int = TRAINING_ROWS) -> Mod
     labels = read(spark, root, "labels").where("toxic is not null and doc_id is not null").where(~held_out())
     sample = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
     docs = read(spark, root, "documents").select("doc_id", "text")
-    return train(docs.join(F.broadcast(sample), "doc_id").cache())
+    return train(stored(docs.join(F.broadcast(sample), "doc_id"), "labelled"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +263,5 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs`` that the model does not reject, with their columns."""
-    column = "toxicity"
-    while column in docs.columns:
-        column += "_"
+    column = free_name(docs, "toxicity")
     return model.score(docs, "text", column).where(F.col(column) < REJECTED_FROM).drop(column)

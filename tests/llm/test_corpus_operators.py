@@ -83,6 +83,18 @@ def edited_texts(count, seed):
         yield i, " ".join(words + (bases[0][:20] if rng.random() < 0.3 else []))
 
 
+def test_shards_keep_columns_named_like_working_ones(spark):
+    from pyspark.sql import functions as F
+
+    names = ["place", "partition", "before", "position", "part"]
+    rows = [(i, *(f"{name}{i}" for name in names)) for i in range(40)]
+    placed = sharding.shuffle_into_shards(spark.createDataFrame(rows, ["doc_id", *names]), [F.col("doc_id")], shards=3)
+    assert placed.columns == ["doc_id", *names, "row_number", "shard", "slot"]
+    got = placed.orderBy("doc_id").collect()
+    assert [tuple(r)[:6] for r in got] == rows
+    assert sorted((r["slot"], r["shard"]) for r in got) == [(k // 3, k % 3) for k in range(40)]
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rows = [*edited_texts(400, 5), *ODD, (906, "one")]
     found = similarity.similar_groups(table(spark, rows)).collect()
@@ -257,6 +269,24 @@ def test_pieces_hold_the_tokenizer_s_ids(spark):
     assert sorted(tuple(r)[:5] for r in found) == sorted(expected)
 
 
+def test_very_long_blanks_have_the_ids_of_short_ones(spark, monkeypatch):
+    vocabulary = packing.rank_file()
+    texts = ["a" + " " * 1_100_000 + "b", "end" + "\n" * 1_100_000, "one  \t\t  two \u3000\u3000\u3000 three    ", "    "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def checksums(docs):
+        cut = packing.token_pieces(docs, "text", ["doc_id"], vocabulary, 1024)
+        return sorted(map(tuple, cut.select("doc_id", "piece", "start", "length", "ids_crc32").collect()))
+
+    whole = checksums(docs)
+    assert {k for k, *_ in whole} == {0, 1, 2, 3}
+    encoding = packing.encoding_of(open(vocabulary, "rb").read())
+    plain = [encoding.encode(t) for t in texts[2:]]
+    monkeypatch.setattr(packing, "LONG_BLANK", 2)
+    monkeypatch.setattr(packing, "BLANKS", packing.blanks(2))
+    assert [packing.token_ids(encoding, t).tolist() for t in texts[2:]] == plain
+
+
 def test_quality_counts_equal_their_plain_form():
     rng = random.Random(3)
     texts = [None, "", "  ", " \n a\n a\n\n a"] + ["".join(rng.choice(["a", "b", "é ", " ", "\n", "\x85", "#", "ab c d "]) for _ in range(60)) for _ in range(200)]
