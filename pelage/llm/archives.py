@@ -28,6 +28,8 @@ ARC_FIELDS = {
 END = b"\r\n\r\n"
 #: Payloads of fewer bytes are stored again instead of referred to.
 SHORTEST_SHARED = 100
+#: Writer options: most of the time goes into compression, and the lowest level makes files little larger.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 #: Bytes of records handed to Spark at a time.
 BATCH = 4 << 20
 
@@ -97,7 +99,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
                     head, cut, payload = body.partition(END) if body.startswith(b"HTTP/") else (b"", b"", body)
                     name = hashlib.sha256(f"{file}:{place}".encode()).digest()[:16]
                     yield (f"urn:uuid:{uuid.UUID(bytes=name, version=4)}", header["url"].decode(errors="replace"), header["ip"].decode(),
-                           timestamp(header["date"]), header["mime"].decode(errors="replace"), head + cut, zlib.compress(payload, 4), len(payload),
+                           timestamp(header["date"]), header["mime"].decode(errors="replace"), head + cut, zlib.compress(payload, 1), len(payload),
                            hashlib.sha256(payload).hexdigest())
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +146,7 @@ def write_warc(records: DataFrame, path: str, first_by: Column) -> None:
 
     # A record ends with two line ends, which the text writer puts after each row.
     (typed.mapInArrow(render, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", END.decode()).option("compression", "gzip").text(path))
+     .write.option("lineSep", END.decode()).options(**FAST_GZIP).text(path))
 
 
 def warc_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
