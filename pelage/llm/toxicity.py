@@ -34,6 +34,8 @@ WINDOW = 4
 SHORTEST, LONGEST = 4, 16
 #: Only terms of this many letters match when misspelled.
 MISSPELLED_FROM = 5
+#: Text bytes whose words are counted together; a worker holds an entry for each beginning of a word in them.
+COUNTED_BYTES = 1 << 19
 #: Verdicts on words that a worker remembers before it starts anew.
 REMEMBERED = 400_000
 
@@ -141,7 +143,7 @@ def learn_terms(labelled: DataFrame, text: str, label: str) -> tuple[dict[str, b
     nine tenths of its uses go on that way.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, text):
+        for batch in pieces(batches, text, COUNTED_BYTES):
             seen: dict[tuple[str, bool], list[int]] = defaultdict(lambda: [0, 0, 0])
             for content, toxic in zip(batch.column(text).to_pylist(), batch.column(label).to_pylist()):
                 lowered = (content or "").lower()
