@@ -7,9 +7,11 @@ already known about similar sets:
 * Each set lists its rarest shingles only, as many as any partner must share.
   A list is stored in blocks of similar set size; from a place deep in a set
   only smaller partners are still possible, so the other blocks are skipped.
-* A set is first compared with the one that heads most of its lists. What both
-  have in common, and what lies outside, bounds the overlap of any two sets
-  that were compared with the same head, and most pairs need no comparison.
+* A set is first compared with the one that heads most of its lists. Where the
+  two differ is kept as a bit pattern. The patterns of two sets with the same
+  head bound their overlap, and most pairs need no comparison.
+* Large groups grow together through a few entries of each list. Only sets that
+  are still apart are set against whole lists.
 """
 
 from __future__ import annotations
@@ -25,10 +27,11 @@ from pelage.llm.common import free_name, pieces, read, stored
 from pelage.llm.components import connected
 from pelage.llm.words import mix, sequences, words_of
 
+U = np.uint64
 SHINGLE = 5
-#: Shingles known to be frequent are listed last. The order steers speed only, so their number is bounded.
-FREQUENT = 1_000_000
-REPEATED_IN_PIECE = 2
+#: Counters of the sketch that tells frequent shingles, which are listed last, and the parts it is summed in.
+#: A shingle counts as frequent when its counter is this many standard deviations above the usual one.
+COUNTERS, PARTS, UNUSUAL = 1 << 18, 16, 4.0
 #: Set sizes in one block differ by less than this factor, the largest between linked sets.
 BLOCK = 1.25
 
@@ -58,42 +61,65 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def described(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Node and set size of each document; some rows also carry shingles that many documents near them share."""
+    """Node and set size of each document, and in rows of their own the parts of a sketch of how often shingles occur."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketch, kind = np.zeros(COUNTERS, np.int64), None
         for batch in pieces(batches, text):
             sets = shingle_sets(batch.column(text))
-            found, often = np.unique(np.concatenate(sets), return_counts=True)
-            common = [found[often >= REPEATED_IN_PIECE].view(np.int64)] + [None] * (len(sets) - 1)
+            sketch += np.bincount((np.concatenate(sets) % U(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            kind = batch.schema.field(key).type
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key), pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64()), pa.array(common, pa.list_(pa.int64()))],
-                [key, "node", "size", "common"])
+                 pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
+                ["id", "node", "size", "part", "counts"])
+        if kind is not None:
+            sketch = sketch.astype(np.min_scalar_type(sketch.max()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(PARTS, kind), pa.nulls(PARTS, pa.int64()), pa.nulls(PARTS, pa.int64()), pa.array(range(PARTS), pa.int32()),
+                 pa.array([part.tobytes() for part in np.split(sketch, PARTS)])], ["id", "node", "size", "part", "counts"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(describe, f"`{key}` {kind}, node long, size long, common array<long>")
+    return docs.select(key, text).mapInArrow(describe, f"id {kind}, node long, size long, part int, counts binary")
+
+
+def frequency_levels(described: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each counter are: 0 for most, and up to 63.
+
+    The usual counter grows with the corpus and its spread with the square
+    root, so a passage in a fixed share of the documents stands out more, the
+    larger the corpus is.
+    """
+    def add(keys: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS // PARTS, np.int64)
+        for table in tables:
+            for packed in table.column("counts").to_pylist():
+                total += np.frombuffer(packed, f"u{len(packed) // len(total)}").astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([keys[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["part", "counts"])
+
+    parts = described.where("counts is not null").select("part", "counts").groupBy("part").applyInArrow(add, "part int, counts binary").collect()
+    counts = np.frombuffer(b"".join(bytes(r["counts"]) for r in sorted(parts)), np.int64) if parts else np.zeros(COUNTERS, np.int64)
+    usual = np.median(counts)
+    excess = (counts - usual) / np.sqrt(max(usual, 1)) / UNUSUAL
+    return np.clip(1 + 3 * np.log2(np.maximum(excess, 0.5)), 0, 63).astype(U) * (excess >= 1)
 
 
-def postings(docs: DataFrame, text: str, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def postings(docs: DataFrame, text: str, levels: np.ndarray) -> DataFrame:
     """The list entries that sets have in common: shingle, node, set size and the shingle's place in the set.
 
-    ``frequent`` has shingle hashes and how frequent each is, from 1 to 63.
+    ``levels`` comes from :func:`frequency_levels`; its order steers speed only.
     Entries that repeat within a batch are known to be common and spread over
     partitions; one of them stands for all where the others are looked up.
     """
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
+    known = docs.sparkSession.sparkContext.broadcast(levels)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, level = known.value
         for batch in pieces(batches, text):
             sets = {node_of(s): s for s in shingle_sets(batch.column(text)) if len(s)}
             if not sets:
                 continue
             sizes = np.array([len(s) for s in sets.values()])
             every = np.concatenate(list(sets.values()))
-            rank = every >> np.uint64(6)
-            if len(hashes):
-                at = np.minimum(np.searchsorted(hashes, every), len(hashes) - 1)
-                rank |= np.where(hashes[at] == every, level[at], np.uint64(0)) << np.uint64(58)
+            rank = every >> U(6) | known.value[(every % U(COUNTERS)).astype(np.int64)] << U(58)
             owner = np.repeat(np.arange(len(sizes)), sizes)
             every = every[np.lexsort((rank, owner))]
             place = np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -147,21 +173,29 @@ def sets_of(docs: DataFrame, text: str, key: str, nodes: DataFrame) -> DataFrame
     return stored(sets.join(nodes, ["node", "low"], "left_semi").dropDuplicates(["node"]).select("node", "shingles"), "sets")
 
 
+#: Longs in the bit pattern of the shingles that only one of two compared sets has.
+PATTERN = 8
+
+
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs(a, b)`` with the sizes of both sets and the number of shingles they share."""
+    """``pairs(a, b)`` with the sizes of both sets, the number of shingles they share, and the bit pattern of all others."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "other"):
-            found = []
-            for x, y in zip(batch.column("shingles"), batch.column("other")):
+            found, patterns = [], np.zeros((batch.num_rows, PATTERN * 64), bool)
+            for pattern, x, y in zip(patterns, batch.column("shingles"), batch.column("other")):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 both = np.sort(np.concatenate((x, y)))
-                found.append((len(x), len(y), int((both[1:] == both[:-1]).sum())))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *(pa.array(c, pa.int64()) for c in zip(*found))],
-                                             ["a", "b", "size_a", "size_b", "both"])
+                same = np.concatenate(([False], both[1:] == both[:-1], [False]))
+                pattern[(both[~same[1:] & ~same[:-1]] % U(len(pattern))).astype(np.int64)] = True
+                found.append((len(x), len(y), int(same.sum())))
+            bits = pa.array(np.packbits(patterns, axis=1).view(np.int64).reshape(-1))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *(pa.array(c, pa.int64()) for c in zip(*found)),
+                                              pa.FixedSizeListArray.from_arrays(bits, PATTERN).cast(pa.list_(pa.int64()))],
+                                             ["a", "b", "size_a", "size_b", "both", "pattern"])
 
     left, right = sets.withColumnRenamed("node", "a"), sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "shingles", "other").mapInArrow(
-        compare, "a long, b long, size_a long, size_b long, both long")
+        compare, "a long, b long, size_a long, size_b long, both long, pattern array<long>")
 
 
 #: 100 shared >= 80 in either, with the union written as both sizes less the shared ones.
@@ -174,40 +208,48 @@ def headed(entries: DataFrame) -> DataFrame:
     Linked sets of one size share a tenth of their shingles in lists. Sets that
     meet in far fewer have a passage in common and are left to the full count.
     """
-    heads = entries.groupBy("shingle", "block").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    met = entries.join(heads.select(F.col("shingle").alias("s"), F.col("block").alias("k"), "head"),
-                       (F.col("shingle") == F.col("s")) & (F.col("block") == F.col("k")) & (F.col("node") != F.col("head")))
+    heads = entries.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
+    met = entries.join(heads.select(F.col("shingle").alias("s"), "head"), (F.col("shingle") == F.col("s")) & (F.col("node") != F.col("head")))
     return (met.groupBy("node", "head").agg(F.count("*").alias("count"), F.first("size").alias("size"))
             .where("25 * count >= size").groupBy("node").agg(F.max_by("head", F.struct("count", "head")).alias("b"))
             .select(F.col("node").alias("a"), "b"))
 
 
-def undecided(entries: DataFrame, known: DataFrame, roots: DataFrame) -> DataFrame:
+def undecided(entries: DataFrame, known: DataFrame, roots: DataFrame, most: int | None) -> DataFrame:
     """Pairs of sets in different components that may still be linked.
 
-    ``known(a, b, size_a, size_b, both)`` has the comparisons made so far. In
-    each list the component with most entries is set against the others only.
+    ``known`` has the comparisons made so far. In each list the component with
+    most entries is set against the others only, with ``most`` of its entries
+    or all of them.
     """
-    facts = known.select(F.col("a").alias("node"), F.col("b").alias("head"), "both", (F.col("size_a") - F.col("both")).alias("outside"))
+    facts = known.select(F.col("a").alias("node"), F.col("b").alias("head"), "both", (F.col("size_a") - F.col("both")).alias("outside"),
+                         F.col("size_b").alias("head_size"), "pattern")
     rows = (entries.join(roots, "node", "left").join(facts, "node", "left")
             .select("shingle", "node", "size", "place", "block", F.coalesce("root", "node").alias("part"), F.coalesce("head", "node").alias("head"),
-                    F.coalesce("both", "size").alias("both"), F.coalesce("outside", F.lit(0)).alias("outside")))
+                    F.coalesce("both", "size").alias("both"), F.coalesce("outside", F.lit(0)).alias("outside"),
+                    F.coalesce("head_size", "size").alias("head_size"), F.coalesce("pattern", F.array_repeat(F.lit(0).cast("long"), PATTERN)).alias("pattern")))
     rows = stored(rows, "entries")
     largest = (rows.groupBy("shingle", "part").count().groupBy("shingle")
                .agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts"))
     rows = stored(rows.join(largest.withColumnRenamed("shingle", "s"), F.col("shingle") == F.col("s")).drop("s"), "entries")
-    names = ["node", "size", "place", "part", "head", "both", "outside"]
+    names = ["node", "size", "place", "part", "head", "both", "outside", "head_size", "pattern"]
     x = rows.where("part <> main").select("shingle", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"),
                                           *[F.col(c).alias(f"{c}_x") for c in names])
+    if most:
+        listed = Window.partitionBy("shingle", "block", F.col("part") == F.col("main")).orderBy("node")
+        rows = rows.withColumn("turn", F.row_number().over(listed)).where(F.col("turn") <= most)
     y = rows.select("shingle", "block", (F.col("part") == F.col("main")).alias("main"), *[F.col(c).alias(f"{c}_y") for c in names])
     wanted = "9 * ({}) >= 4 * (size_x + size_y)"
+    # At least so many shingles are in the head and missing from one of the two, or the other way round.
+    differing = " + ".join(f"bit_count(pattern_x[{k}] | pattern_y[{k}])" for k in range(PATTERN))
     possible = F.expr(" and ".join([
         "part_x <> part_y and (main or node_x < node_y)",
         "5 * size_x >= 4 * size_y and 5 * size_y >= 4 * size_x",
         # Shared shingles before this one and from it on, by its places in the two sets.
         wanted.format("least(place_x, place_y) + least(size_x - place_x, size_y - place_y)"),
         # Shared shingles inside and outside the set that both were compared with.
-        f"(head_x <> head_y or {wanted.format('least(both_x, both_y) + least(outside_x, outside_y)')})"]))
+        f"(head_x <> head_y or {wanted.format('least(both_x, both_y) + least(outside_x, outside_y)')}"
+        f" and {wanted.format(f'head_size_x + outside_x + outside_y - ({differing})')})"]))
     pairs = x.join(y, ["shingle", "block"]).where(possible).groupBy(
         F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).agg(
         F.count("*").alias("met"), F.first("size_x").alias("size_x"), F.first("size_y").alias("size_y"))
@@ -225,22 +267,21 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     its component is its own key. Repeated rows are returned each.
     """
     docs = docs.select(key, text)
-    rows = stored(described(docs, text, key), "described")
-    often = (rows.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
-             .orderBy(F.desc("count"), "shingle").limit(FREQUENT).toPandas())
-    hashes = often["shingle"].to_numpy(np.int64).view(np.uint64)
-    level = np.minimum(1 + np.log2(np.maximum(often["count"].to_numpy(np.float64), 1)), 63).astype(np.uint64)
-    order = np.argsort(hashes)
+    found = stored(described(docs, text, key), "described")
+    levels = frequency_levels(found)
+    rows = found.where("counts is null").select(F.col("id").alias(key), "node", "size")
 
     placed = rows.where(F.col("node").isNotNull() & F.col(key).isNotNull())
     nodes = stored(placed.groupBy("node").agg(F.min(key).alias("low")), "nodes")
-    entries = stored(postings(docs.where(F.col(key).isNotNull()), text, (hashes[order], level[order]))
+    entries = stored(postings(docs.where(F.col(key).isNotNull()), text, levels)
                      .withColumn("block", block_of(F.col("size"))), "entries")
 
     first = stored(headed(entries), "pairs")
     known = stored(compared(docs, text, key, nodes, first), "known")
-    roots = connected(known.where(LINKED).select("a", "b"))
-    roots = settled(docs, text, key, nodes, stored(undecided(entries, known, roots), "pairs"), known.where(LINKED).select("a", "b"), roots)
+    links = stored(known.where(LINKED).select("a", "b"), "links")
+    roots = connected(links)
+    for most in PARTNERS:
+        links, roots = settled(docs, text, key, nodes, stored(undecided(entries, known, roots, most), "pairs"), links, roots)
 
     parts = nodes.join(roots, "node", "left").select("node", "low", F.coalesce("root", "node").alias("part"))
     lowest = parts.groupBy("part").agg(F.min("low").alias("component_id"))
@@ -252,14 +293,19 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
 #: Pairs compared between two components in each round; the last round compares all that are left.
 ROUNDS = (1, 8, None)
+#: Entries of a list that others are set against, first a few and then all. Most sets of a large group join it
+#: through the few, and sets of one component need no pairs.
+PARTNERS = (32, None)
 
 
-def settled(docs: DataFrame, text: str, key: str, nodes: DataFrame, pairs: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Components once ``pairs`` are compared as well.
+def settled(docs: DataFrame, text: str, key: str, nodes: DataFrame, pairs: DataFrame, links: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links and components once ``pairs`` are compared as well.
 
     Between two components the pairs that meet most often come first. One link
     makes the other pairs of both components needless.
     """
+    if pairs.isEmpty():
+        return links, roots
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     sets = sets_of(docs, text, key, stored(nodes.join(wanted, "node"), "wanted"))
     for most in ROUNDS:
@@ -276,7 +322,7 @@ def settled(docs: DataFrame, text: str, key: str, nodes: DataFrame, pairs: DataF
         links = stored(links.union(overlaps(now.select("a", "b"), sets).where(LINKED).select("a", "b")), "links")
         roots = connected(links)
         pairs = pairs.where(F.col("turn") > most) if most else pairs
-    return roots
+    return links, roots
 
 
 def compared(docs: DataFrame, text: str, key: str, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
