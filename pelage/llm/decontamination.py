@@ -21,8 +21,8 @@ from pelage.llm.common import pieces, read, stored
 from pelage.llm.words import PUNCTUATION, Words, sequences, words_of
 
 SEED = 3
-#: Items of fewer words are too common as phrases to prove a leak and are not searched.
-SHORTEST_ITEM = 6
+#: Items of fewer words are too common in part to prove a leak and have to be there word for word.
+SHORTEST_EDITED = 6
 #: Alignment score a matching, a differing and a missing word, and the share of a full match that counts as a leak.
 MATCH, DIFFER, GAP = 1.0, -0.5, -0.5
 LEAKED = 0.5
@@ -44,7 +44,7 @@ class Items:
     def of(cls, ids: list, texts: list[str | None]) -> Items:
         found = words_of(pa.array(texts, pa.string()), True, PUNCTUATION)
         words = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
-        rows = [(h, k, i) for k, w in enumerate(words) if len(w) >= SHORTEST_ITEM for i, h in enumerate(sequences(w, SEED))]
+        rows = [(h, k, i) for k, w in enumerate(words) for i, h in enumerate(sequences(w, SEED))]
         seeds, item, place = (np.array([r[i] for r in rows], t) for i, t in enumerate((np.uint64, np.int64, np.int64)))
         order = np.argsort(seeds, kind="stable")
         return cls(ids, words, seeds[order], item[order], place[order])
@@ -95,14 +95,14 @@ def leaks(words: Words, items: Items) -> Iterator[tuple[int, int, float, int, in
         t, k, size = int(text[a]), int(item[a]), int(sizes[a])
         start = max(words.first[t], begins[a] - size // 2)
         passage = words.hashes[start:min(words.first[t + 1], begins[b - 1] + size + size // 2)]
-        wanted = items.words[k]
+        wanted, least = items.words[k], LEAKED if size >= SHORTEST_EDITED else 1.0
         # The alignment cannot score more than the words that both have.
         there = set(passage.tolist())
-        if sum(w in there for w in wanted.tolist()) < LEAKED * size:
+        if sum(w in there for w in wanted.tolist()) < least * size:
             continue
         score, end = align(wanted, passage)
         back, begin = align(wanted[::-1], passage[:end][::-1])
-        if score / (MATCH * size) >= max(LEAKED, best.get((t, k), (0,))[0]):
+        if score / (MATCH * size) >= max(least, best.get((t, k), (0,))[0]):
             best[t, k] = score / (MATCH * size), int(start - words.first[t] + end - begin), begin
     for (t, k), found in best.items():
         yield t, k, *found
@@ -115,6 +115,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     ``similarity`` is 1 for a verbatim copy; ``first_word`` and ``n_words`` say
     where the passage lies. Case and punctuation do not count. Null texts match
     nothing, repeated rows are reported each, and empty tables give no pairs.
+    Items of three to five words are found word for word only; one or two words
+    prove nothing and are not searched.
     The documents are read once for each block of items and never shuffled.
     """
     spark = docs.sparkSession

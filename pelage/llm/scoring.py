@@ -1,6 +1,6 @@
 """Language-model scores from a compact table of word and word-pair counts.
 
-Counts are kept as powers of two in a log-frequency Bloom filter: a sequence is
+Counts are kept by their powers of two in a log-frequency Bloom filter: a sequence is
 entered once for each level its count reaches, and looking it up means probing
 level after level until one is missing. Every executor has one filter with all
 words and the most frequent pairs. All pairs are also in filter blocks, one for
@@ -145,18 +145,21 @@ def entries(values: np.ndarray, top: np.ndarray, size: int) -> tuple[np.ndarray,
     return at[first], np.bitwise_or.reduceat(bits, first) if len(first) else bits
 
 
-def build_filter(counted: DataFrame) -> tuple[np.ndarray, int]:
-    """The shared filter over all words and the most frequent pairs, and the least level of pairs in it."""
+def build_filter(counted: DataFrame) -> tuple[np.ndarray, int, np.ndarray]:
+    """The shared filter over all words and the most frequent pairs, the least level of pairs in it, and their mean counts by level."""
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in ("word_counts", "pair_counts"):
                 for packed in batch.column(name).to_pylist():
-                    level, often = np.unique(levels(np.frombuffer(packed, np.int64)), return_counts=True)
+                    counts = np.frombuffer(packed, np.int64)
+                    level, often = np.unique(levels(counts), return_counts=True)
+                    uses = np.bincount(levels(counts), counts, minlength=65)[level].astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([name] * len(level), pa.string()), pa.array(level, pa.int32()), pa.array(often, pa.int64())], ["name", "level", "n"])
+                        [pa.array([name] * len(level), pa.string()), pa.array(level, pa.int32()), pa.array(often, pa.int64()), pa.array(uses)],
+                        ["name", "level", "n", "uses"])
 
-    sizes = (counted.select("word_counts", "pair_counts").mapInArrow(histogram, "name string, level int, n long")
-             .groupBy("name", "level").agg(F.sum("n").alias("n")).orderBy(F.desc("level")).collect())
+    sizes = (counted.select("word_counts", "pair_counts").mapInArrow(histogram, "name string, level int, n long, uses long")
+             .groupBy("name", "level").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")).orderBy(F.desc("level")).collect())
     least, held = 64, 0
     for r in sizes:
         if r["name"] == "pair_counts":
@@ -190,17 +193,26 @@ def build_filter(counted: DataFrame) -> tuple[np.ndarray, int]:
     chunks = counted.select("words", "word_counts", "pairs", "pair_counts").mapInArrow(enter, "chunk int, at binary, bits binary").groupBy("chunk").applyInArrow(join, "chunk int, bits binary")
     for chunk, bits in chunks.toLocalIterator():
         out[chunk * part:(chunk + 1) * part] = np.frombuffer(bits, U)
-    return out, least
+    return out, least, mean_counts([r for r in sizes if r["name"] == "pair_counts"])
 
 
-def looked_up(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """About how often each value occurred: 0, or the middle of its level."""
+def mean_counts(rows: list) -> np.ndarray:
+    """The mean count by level, from rows with ``level``, ``n`` and ``uses``; the middle where there is none."""
+    out = middle(np.arange(65))
+    for r in rows:
+        out[r["level"]] = r["uses"] / r["n"]
+    return out
+
+
+def looked_up(table: np.ndarray, values: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """About how often each value occurred: 0, or what ``counts`` has for its level, by default the middle."""
+    counts = middle(np.arange(65)) if counts is None else counts
     out = np.zeros(len(values))
     left, level = np.arange(len(values)), 1
-    while len(left):
+    while len(left) and level < len(counts):
         at, bits = places(values[left], level, len(table))
         left = left[table[at] & bits == bits]
-        out[left] = middle(level)
+        out[left] = counts[level]
         level += 1
     return out
 
@@ -215,6 +227,16 @@ class Model:
     counts: np.ndarray
     total: int
     distinct: int
+    #: The mean count of the words and of the pairs in each level. It stands for each of them, so that probabilities add up to 1.
+    word_means: np.ndarray
+    pair_means: np.ndarray
+
+    def uses(self, tokens: np.ndarray, about: np.ndarray) -> np.ndarray:
+        """How often each token occurred: exactly for frequent words, and as ``about`` says for others."""
+        if not len(self.words):
+            return about
+        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+        return np.where(self.words[at] == tokens, self.counts[at], about)
 
     def single(self, often: np.ndarray) -> np.ndarray:
         """Weighted probability of words that occurred ``often``, whatever stands before them."""
@@ -230,14 +252,16 @@ class Model:
         words, word = np.unique(tokens, return_inverse=True)
         runs = pairs_of(tokens)
         pairs, pair = np.unique(runs, return_inverse=True)
-        often = looked_up(self.table, words)
-        before = np.concatenate((looked_up(self.table, np.array([END])), often[word][:-1]))
+        often = looked_up(self.table, words, self.word_means)
+        ends = np.array([END])
+        about = np.concatenate((looked_up(self.table, ends, self.word_means), often[word][:-1]))
+        before = np.concatenate((self.uses(ends, about[:1]), self.uses(words, often)[word][:-1]))
         often = often[word]
-        both = looked_up(self.table, pairs)[pair]
-        rare = both < middle(self.least)
+        both = looked_up(self.table, pairs, self.pair_means)[pair]
+        rare = levels(both) < self.least
         # A pair with an unseen word is unseen.
-        asked = np.flatnonzero(rare & (before > 0) & (often > 0))
-        out = np.log10(np.where(rare, 0, np.minimum(both, before)) + self.single(often))
+        asked = np.flatnonzero(rare & (about > 0) & (often > 0))
+        out = np.log10(np.where(rare, 0, np.where(levels(both) > levels(about), about, both)) + self.single(often))
         out[asked] = 0
         return out - np.log10(before + SMOOTHING), asked, runs[asked], levels(often[asked]).astype(np.uint8)
 
@@ -265,8 +289,9 @@ def train(texts: DataFrame, column: str, bits: int) -> tuple[Model, DataFrame]:
     frequent = word_counts(counted, least).toPandas()
     words = frequent["word"].to_numpy(np.int64).view(U)
     order = np.argsort(words)
-    return Model(*build_filter(counted), words[order], frequent["count"].to_numpy(np.int64)[order],
-                 sum(r["uses"] for r in found), sum(r["n"] for r in found)), counted
+    table, least, pair_means = build_filter(counted)
+    return Model(table, least, words[order], frequent["count"].to_numpy(np.int64)[order],
+                 sum(r["uses"] for r in found), sum(r["n"] for r in found), mean_counts(found), pair_means), counted
 
 
 def word_counts(counted: DataFrame, least: int = 1, below: int = 65) -> DataFrame:
@@ -308,9 +333,9 @@ def looked_up_in_blocks(asked: DataFrame, counted: DataFrame, model: Broadcast,
         sums = []
         if sent.num_rows:
             block = np.frombuffer(blocks.column("block")[0].as_py(), U)
-            single = model.value.single(middle(np.arange(65)))
+            single = model.value.single(model.value.word_means)
             for uses, pairs, level in zip(*(sent.column(c).to_pylist() for c in ("uses", "pairs", "levels"))):
-                logs = np.log10(looked_up(block, unpacked_pairs(pairs)) + single[np.frombuffer(level, np.uint8)])
+                logs = np.log10(looked_up(block, unpacked_pairs(pairs), model.value.pair_means) + single[np.frombuffer(level, np.uint8)])
                 uses = np.frombuffer(uses, np.int32)
                 sums.append(np.add.reduceat(logs, np.cumsum(uses) - uses).tobytes())
         return pa.table([sent.column("batch"), sent.column("rows"), pa.array(sums, pa.binary())], ["batch", "rows", "sums"])

@@ -160,17 +160,45 @@ def test_scores_use_every_count_when_the_shared_filter_is_full(spark, monkeypatc
     pairs = Counter(p for i in range(60) for p in zip(texts[i], texts[i][1:]))
     total = sum(words.values()) + len(words) + 1
 
-    def about(count):
-        return 1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count else 0
+    def about(count, counts):
+        """The mean of all counts with as many binary digits."""
+        same = [c for c in counts.values() if c.bit_length() == count.bit_length()]
+        return sum(same) / len(same) if count else 0
 
     errors = []
     for i, tokens in texts.items():
-        expected = sum(np.log10((about(pairs[a, b]) + 2000 * (about(words[b]) + 1) / total) / (about(words[a]) + 2000)) for a, b in zip(tokens, tokens[1:]))
+        expected = sum(np.log10((about(pairs[a, b], pairs) + 2000 * (about(words[b], words) + 1) / total) / (words[a] + 2000)) for a, b in zip(tokens, tokens[1:]))
         errors.append(abs(found[i] - expected))
     # A filter may take an unseen pair for one seen once, in about one of a hundred cases.
     assert np.median(errors) < 1e-6 and max(errors) < 2
 
 
+def test_probabilities_after_a_word_add_up(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{k}" for k in range(200)]
+    rows = [(i, " ".join(vocabulary[int(200 * rng.random() ** 3)] for _ in range(100))) for i in range(300)]
+    model, _ = scoring.train(table(spark, rows), "text", 4)
+    words, _ = scoring.tokens_of(pa.array([" ".join(vocabulary)]))
+    tokens, _ = scoring.tokens_of(pa.array([t for _, t in rows]))
+    pairs = Counter(zip(tokens[:-1].tolist(), tokens[1:].tolist()))
+    for before in (words[0], words[1], words[20], words[100]):
+        found = 0.0
+        for word in [*words, np.uint64(12345)]:
+            logs, asked, _, level = model.score(np.array([before, word]))
+            found += 10 ** logs[1]
+            if 1 in asked:
+                # The filter blocks know the pair; here it is counted.
+                found += 10 ** logs[1] * (pairs[int(before), int(word)] + model.single(model.word_means[level[-1]]) - 1)
+        assert found == pytest.approx(1, abs=0.05)
+
+
+def test_short_items_are_found_word_for_word(spark):
+    docs = table(spark, [*ODD, (1, "so Paris, is large today"), (2, "so paris is small"), (3, "large is paris")])
+    benchmark = spark.createDataFrame([(1, "Paris is large"), (2, "one two"), (3, "so paris is very large")], "item_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["similarity"], r["first_word"], r["n_words"]) for r in found] == [(1, 1, 1.0, 1, 3)]
+
+
 def test_filter_never_forgets_and_rarely_invents():
     table = np.zeros(scoring.FILTER, np.uint64)
     known = scoring.mix(np.arange(1, 100_001, dtype=np.uint64))
