@@ -1,9 +1,15 @@
 """Benchmark items that leaked into training documents, whole, edited or paraphrased.
 
-All three-word sequences of an item are its seeds. Where a document holds a seed
-and enough of the item's words around it, the two are aligned by the
-Smith-Waterman method over words, which forgives changed, added and missing
-words.
+The seeds of an item are its pairs of words that are neighbours or have one word
+between them; a document may hold them either way. Documents with enough seeds
+of an item close together are aligned with it by the Smith-Waterman method over
+words, which forgives changed, added and missing words.
+
+No alignment that counts is missed. Between two matches that are further apart,
+at least two words cost as much as a match brings. So an alignment with half the
+score of a full one, on n words, has seeds at n/2 - 1 places of the item or more.
+Seeds that are frequent in the documents can therefore be left out at half as
+many places, and the rest of them is still enough to look for.
 """
 
 from __future__ import annotations
@@ -14,49 +20,107 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.llm.common import pieces, read, stored
-from pelage.llm.words import PUNCTUATION, Words, sequences, words_of
+from pelage.llm.words import BASE, PUNCTUATION, Words, mix, words_of
 
-SEED = 3
-#: Items of fewer words are too common in part to prove a leak and have to be there word for word.
-SHORTEST_EDITED = 6
+U = np.uint64
+#: Items of fewer words are too common in part to prove a leak and have to be there word for word; still shorter ones prove nothing.
+SHORTEST_EDITED, SHORTEST = 6, 3
 #: Alignment score a matching, a differing and a missing word, and the share of a full match that counts as a leak.
 MATCH, DIFFER, GAP = 1.0, -0.5, -0.5
 LEAKED = 0.5
 #: Items searched in one pass over the documents; more take further passes.
 ITEMS_A_PASS = 50_000
+#: Slots of the table that most words of a document are ruled out with.
+SLOTS = 1 << 22
+#: Counters of seeds in the documents, and the parts they are summed in. Seeds that share a counter only seem more frequent.
+COUNTERS, PARTS = 1 << 18, 16
+
+
+def words_in(texts: pa.Array) -> Words:
+    return words_of(texts, True, PUNCTUATION, characters=True)
+
+
+def pairs(words: Words, apart: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the word pairs within a text whose places differ by ``apart``, and the first word of each."""
+    owner = words.texts()
+    first = np.flatnonzero(owner[apart:] == owner[:-apart])
+    return mix(words.hashes[first] * U(BASE) + words.hashes[first + apart]), first
 
 
 @dataclass
 class Items:
-    """A block of items: word hashes of each, and their seeds sorted by hash."""
+    """A block of items: the word hashes of each, at how many places it needs a seed, and the seeds sorted by hash."""
 
     ids: list
     words: list[np.ndarray]
+    needed: np.ndarray
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    slots: np.ndarray
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None]) -> Items:
-        found = words_of(pa.array(texts, pa.string()), True, PUNCTUATION)
-        words = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
-        rows = [(h, k, i) for k, w in enumerate(words) for i, h in enumerate(sequences(w, SEED))]
-        seeds, item, place = (np.array([r[i] for r in rows], t) for i, t in enumerate((np.uint64, np.int64, np.int64)))
+        found = words_in(pa.array(texts, pa.string()))
+        sizes = np.diff(found.first)
+        needed = np.where(sizes < SHORTEST_EDITED, sizes - 1, -(-sizes // 2) - 1)
+        seeds, first = (np.concatenate(x) for x in zip(pairs(found, 1), pairs(found, 2)))
+        item = found.texts()[first]
         order = np.argsort(seeds, kind="stable")
-        return cls(ids, words, seeds[order], item[order], place[order])
+        order = order[sizes[item[order]] >= SHORTEST]
+        out = cls(ids, np.split(found.hashes, found.first[1:-1]), needed, seeds, item, first - found.first[item], np.zeros(SLOTS, bool))
+        return out.only(order)
+
+    def only(self, chosen: np.ndarray) -> Items:
+        """These items with the ``chosen`` seeds."""
+        slots = np.zeros(SLOTS, bool)
+        slots[self.seeds[chosen] % U(SLOTS)] = True
+        return Items(self.ids, self.words, self.needed, self.seeds[chosen], self.item[chosen], self.place[chosen], slots)
+
+    def found_in(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the seeds in a batch of texts, and the first word of each."""
+        hits = []
+        for apart in (1, 2):
+            seeds, first = pairs(words, apart)
+            likely = np.flatnonzero(self.slots[seeds % U(SLOTS)])
+            likely = likely[np.searchsorted(self.seeds, seeds[likely], "right") > np.searchsorted(self.seeds, seeds[likely])]
+            hits.append((seeds[likely], first[likely]))
+        return tuple(np.concatenate(x) for x in zip(*hits))
+
+    def without_frequent(self, often: np.ndarray) -> Items:
+        """These items without the seeds of their most frequent places, given counters of all seeds in the documents."""
+        start = np.cumsum([0, *map(len, self.words)])
+        uses = np.bincount(start[self.item] + self.place, often[self.seeds % U(COUNTERS)], minlength=start[-1])
+        owner = np.repeat(np.arange(len(self.words)), np.diff(start))
+        turn = np.empty(len(uses), np.int64)
+        turn[np.lexsort((-uses, owner))] = np.arange(len(uses)) - start[owner]
+        dropped = np.where(np.diff(start) < SHORTEST_EDITED, 0, self.needed // 2)
+        out = self.only(np.flatnonzero(turn[start[self.item] + self.place] >= dropped[self.item]))
+        out.needed = self.needed - dropped
+        return out
+
+
+def rare_seeds(docs: DataFrame, text: str, items: Items) -> Items:
+    """``items`` without the seeds that are most frequent in ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = np.zeros(COUNTERS)
+        for batch in pieces(batches, text):
+            seeds, _ = shared.value.found_in(words_in(batch.column(text)))
+            often += np.bincount((seeds % U(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(np.split(often, PARTS), pa.list_(pa.float64()))], ["part", "often"])
 
-def seed_places(words: Words, seeds: np.ndarray) -> np.ndarray:
-    """Word numbers at which one of the sorted ``seeds`` begins within one text."""
-    runs, owner = sequences(words.hashes, SEED), words.texts()
-    if not len(seeds) or not len(runs):
-        return np.zeros(0, np.int64)
-    at = np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)
-    return np.flatnonzero((seeds[at] == runs) & (owner[SEED - 1:] == owner[:len(runs)]))
+    parts = docs.select(text).mapInArrow(count, "part int, often array<double>")
+    sums = parts.groupBy("part").agg(vector_to_array(Summarizer.sum(array_to_vector("often"))).alias("often")).collect()
+    shared.destroy()
+    return items.without_frequent(np.concatenate([r["often"] for r in sorted(sums)]) if sums else np.zeros(COUNTERS))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -76,25 +140,31 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 
 def leaks(words: Words, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
     """(text, item, similarity, first word, words) of the best match of each item in each text."""
-    places = seed_places(words, items.seeds)
-    runs = sequences(words.hashes, SEED)[places]
-    lo, hi = np.searchsorted(items.seeds, runs, "left"), np.searchsorted(items.seeds, runs, "right")
+    seeds, places = items.found_in(words)
+    lo, hi = np.searchsorted(items.seeds, seeds, "left"), np.searchsorted(items.seeds, seeds, "right")
     each = np.repeat(np.arange(len(places)), hi - lo)
     entry = np.arange(len(each)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + lo[each]
     text = np.searchsorted(words.first, places[each], "right") - 1
     item, begins = items.item[entry], places[each] - items.place[entry]
     order = np.lexsort((begins, item, text))
-    text, item, begins = text[order], item[order], begins[order]
+    text, item, begins, place = text[order], item[order], begins[order], items.place[entry][order]
     sizes = np.array([len(w) for w in items.words])[item] if len(item) else item
-    # Hits of one item near each other are one passage.
+    # Hits of one item near each other are one passage. An alignment has at most as many added words as the item has words.
     new = np.ones(len(text), bool)
     new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begins[1:] - begins[:-1] > sizes[1:])
     first = np.flatnonzero(new)
+    last = np.append(first[1:], len(text))
+    passage = np.cumsum(new) - 1
+    order = np.lexsort((place, passage))
+    passage, place = passage[order], place[order]
+    once = np.ones(len(text), bool)
+    once[1:] = (passage[1:] != passage[:-1]) | (place[1:] != place[:-1])
+    enough = np.bincount(passage[once], minlength=len(first)) >= items.needed[item[first]]
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
-    for a, b in zip(first, np.append(first[1:], len(text))):
+    for a, b in zip(first[enough], last[enough]):
         t, k, size = int(text[a]), int(item[a]), int(sizes[a])
-        start = max(words.first[t], begins[a] - size // 2)
-        passage = words.hashes[start:min(words.first[t + 1], begins[b - 1] + size + size // 2)]
+        start = max(words.first[t], begins[a] - size)
+        passage = words.hashes[start:min(words.first[t + 1], begins[b - 1] + 2 * size)]
         wanted, least = items.words[k], LEAKED if size >= SHORTEST_EDITED else 1.0
         # The alignment cannot score more than the words that both have.
         there = set(passage.tolist())
@@ -116,8 +186,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     where the passage lies. Case and punctuation do not count. Null texts match
     nothing, repeated rows are reported each, and empty tables give no pairs.
     Items of three to five words are found word for word only; one or two words
-    prove nothing and are not searched.
-    The documents are read once for each block of items and never shuffled.
+    prove nothing and are not searched. Each character of a script without
+    spaces is a word. The documents are read twice for each block of items, to
+    count its seeds and to find them, and never shuffled.
     """
     spark = docs.sparkSession
     rows = docs.select(key, text)
@@ -128,7 +199,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, text):
-                found = list(leaks(words_of(batch.column(text), True, PUNCTUATION), shared.value))
+                found = list(leaks(words_in(batch.column(text)), shared.value))
                 if found:
                     owner, *columns = zip(*found)
                     yield pa.RecordBatch.from_arrays(
@@ -143,7 +214,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     block = next(blocks, ([], []))
     while block:
         following = next(blocks, None)
-        found = searched(Items.of(*block))
+        found = searched(rare_seeds(rows, text, Items.of(*block)))
         # With several blocks each is finished before the next one is loaded.
         found = found if out is None and following is None else stored(found, "leaks")
         out, block = found if out is None else out.unionByName(found), following
@@ -157,13 +228,13 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text",
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, text):
                 kept = np.ones(batch.num_rows, bool)
-                kept[[found[0] for found in leaks(words_of(batch.column(text), True, PUNCTUATION), items.value)]] = False
+                kept[[found[0] for found in leaks(words_in(batch.column(text)), items.value)]] = False
                 yield batch.filter(pa.array(kept))
         return keep
 
     out = docs
     for block in blocks_of(benchmark, item_key, item_text):
-        out = out.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(Items.of(*block))), docs.schema)
+        out = out.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(rare_seeds(docs, text, Items.of(*block)))), docs.schema)
     return out
 
 

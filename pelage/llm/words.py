@@ -74,14 +74,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, places - places[0]
 
 
-def words_of(texts: pa.Array, lower: bool, blank: np.ndarray = SPACE) -> Words:
+def words_of(texts: pa.Array, lower: bool, blank: np.ndarray = SPACE, characters: bool = False) -> Words:
     """Split and hash the words of ``texts``; with ``lower``, A to Z count as a to z.
 
-    ``blank`` marks the byte values that separate words.
+    ``blank`` marks the byte values that separate words. With ``characters``,
+    each character from U+3000 on is a word, since scripts there set no spaces.
     """
     data, places = text_bytes(texts)
     edge = np.zeros(len(data) + 1, bool)
     edge[places] = True
+    if characters:
+        leads = np.flatnonzero(data >= 0xE3)
+        edge[leads] = True
+        edge[leads + 3 + (data[leads] >= 0xF0)] = True
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = np.frombuffer(data.tobytes().translate((~blank).tobytes()), bool)
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
