@@ -34,6 +34,8 @@ PAIR_ENTRIES = FILTER * 64 // BITS_AN_ENTRY * 3 // 4
 KNOWN_WORDS = 250_000
 #: Tokens whose counts are added up in one task at a time.
 TOKENS_A_BUCKET = 1 << 21
+#: Leading bits of a hash by which counts are dealt out in one shuffle.
+STEP_BITS = 10
 #: Weight of the single-word probability, in uses of the word before.
 SMOOTHING = 2000.0
 #: Bytes of text whose counts are added up before they are shuffled.
@@ -72,6 +74,7 @@ def added_up(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.n
     return values[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+#: Columns of counts; names and types alternate.
 COUNTED = "bucket long, words binary, word_counts binary, pairs binary, pair_counts binary"
 
 
@@ -81,39 +84,66 @@ def bucket_bits(column: str, *tables: DataFrame) -> int:
     return max(4, int(max(sizes) // 5 // TOKENS_A_BUCKET).bit_length())
 
 
+def in_buckets(words: tuple, pairs: tuple, begin: int, have: int, bits: int, slices: int) -> pa.RecordBatch:
+    """Rows by the first ``bits`` of the hashes, for sorted words and pairs with their counts.
+
+    All of them are in bucket ``begin`` by their first ``have`` bits. ``slice``
+    spreads the rows of a bucket that come from different texts.
+    """
+    buckets = np.arange(begin << (bits - have), (begin + 1 << (bits - have)) + 1)
+    columns = [pa.array(buckets[:-1])]
+    for (found, often), packed in ((words, np.ndarray.tobytes), (pairs, packed_pairs)):
+        ends = np.searchsorted((found >> U(64 - bits)).astype(np.int64), buckets)
+        for x, pack in ((found, packed), (often.astype(np.int64), np.ndarray.tobytes)):
+            columns.append(pa.array([pack(x[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
+    slice_ = int(pairs[0].sum() >> U(16)) % slices
+    return pa.RecordBatch.from_arrays([*columns, pa.array([slice_] * (len(buckets) - 1), pa.int64())], f"{COUNTED}, slice long".replace(",", "").split()[::2])
+
+
+def summed(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words or pairs of all rows, sorted, with the sums of their counts."""
+    values, often = (b"".join(table.column(c).to_pylist()) for c in (f"{name}s", f"{name}_counts"))
+    return added_up(unpacked_pairs(values) if name == "pair" else np.frombuffer(values, U), np.frombuffer(often, np.int64))
+
+
 def count_sequences(texts: DataFrame, column: str, bits: int) -> DataFrame:
     """Counts of all words and word pairs, packed by the first ``bits`` of their hashes.
 
     Each row has the words of one bucket, and its pairs seen more than once, as
     sorted 64-bit hashes with 64-bit counts; ``block`` is a filter over all its
-    pairs. A very frequent word adds one count a batch, not one a use.
+    pairs. A very frequent word adds one count a batch, not one a use. Buckets
+    are reached in steps of ``STEP_BITS``, so the rows that are shuffled grow in
+    proportion to the text, and every group on the way has about the size of a bucket.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, column, COUNTED_BYTES):
             tokens, _ = tokens_of(batch.column(column))
-            columns = [pa.array(range(1 << bits), pa.int64())]
-            for values, packed in ((tokens, np.ndarray.tobytes), (pairs_of(tokens), packed_pairs)):
-                found, often = added_up(values)
-                ends = np.searchsorted(found >> U(64 - bits), np.arange((1 << bits) + 1, dtype=U))
-                for x, pack in ((found, packed), (often.astype(np.int64), np.ndarray.tobytes)):
-                    columns.append(pa.array([pack(x[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, COUNTED.replace(",", "").split()[::2])
+            yield in_buckets(added_up(tokens), added_up(pairs_of(tokens)), 0, 0, have, 1 << (bits - have))
+
+    def finer(have: int, wanted: int):
+        def cut(table: pa.Table) -> pa.Table:
+            rows = in_buckets(summed(table, "word"), summed(table, "pair"), table.column("bucket")[0].as_py(), have, wanted, 1 << (bits - wanted))
+            return pa.Table.from_batches([rows])
+        return cut
 
     def total(table: pa.Table) -> pa.Table:
         columns = [table.column("bucket").slice(0, 1)]
         for name in ("word", "pair"):
-            values, often = (b"".join(table.column(c).to_pylist()) for c in (f"{name}s", f"{name}_counts"))
-            values, often = added_up(unpacked_pairs(values) if name == "pair" else np.frombuffer(values, U), np.frombuffer(often, np.int64))
+            values, often = summed(table, name)
             if name == "pair":
                 top = levels(often)
                 block = np.zeros(int(top.sum()) * BLOCK_BITS // 64 + 1, U)
-                at, bits = entries(values, top, len(block))
-                block[at] = bits
+                at, set_bits = entries(values, top, len(block))
+                block[at] = set_bits
                 values, often = values[often > 1], often[often > 1]
             columns += [pa.array([x.tobytes()], pa.binary()) for x in (values, often)]
-        return pa.table([*columns, pa.array([block.tobytes()], pa.binary())], [*table.column_names, "block"])
+        return pa.table([*columns, pa.array([block.tobytes()], pa.binary())], [*COUNTED.replace(",", "").split()[::2], "block"])
 
-    return stored(texts.select(column).mapInArrow(count, COUNTED).groupBy("bucket").applyInArrow(total, f"{COUNTED}, block binary"), "counts")
+    have = min(bits, STEP_BITS)
+    rows = texts.select(column).mapInArrow(count, f"{COUNTED}, slice long")
+    for reached in range(have, bits, STEP_BITS):
+        rows = rows.groupBy("bucket", "slice").applyInArrow(finer(reached, min(bits, reached + STEP_BITS)), f"{COUNTED}, slice long")
+    return stored(rows.drop("slice").groupBy("bucket").applyInArrow(total, f"{COUNTED}, block binary"), "counts")
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
