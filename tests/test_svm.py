@@ -260,3 +260,16 @@ def test_screened_rows_change_no_weight(spark):
     assert {t: traces[0][t - 1][1] for t in violators} == violators
     assert min(violators.values()) > 0
     assert products < 0.6 * 300 * 600, products
+
+
+def test_blocks_of_long_vectors_stay_small():
+    from pelage.operators import svm
+
+    rows = 600
+    vectors = pa.FixedSizeListArray.from_arrays(pa.array(np.arange(rows * 4096, dtype=np.float64)), 4096).cast(pa.list_(pa.float64()))
+    names = [f"c{i % 7}" for i in range(rows)]
+    batch = pa.RecordBatch.from_pydict({"class_name": names, "class_lower": names, "u": [[0.5]] * rows, "features": vectors})
+    blocks = [r for b in svm._pack_blocks([batch], svm.ROWS_PER_BLOCK) for r in b.to_pylist()]
+    assert max(len(b["x"]) for b in blocks) <= 8 * 1024 * 1024
+    packed = np.concatenate([np.frombuffer(b["x"]).reshape(-1, 4096)[:, 0] for b in blocks])
+    assert sorted(packed) == [4096.0 * i for i in range(rows)]
