@@ -273,3 +273,18 @@ def test_blocks_of_long_vectors_stay_small():
     assert max(len(b["x"]) for b in blocks) <= 8 * 1024 * 1024
     packed = np.concatenate([np.frombuffer(b["x"]).reshape(-1, 4096)[:, 0] for b in blocks])
     assert sorted(packed) == [4096.0 * i for i in range(rows)]
+
+
+def test_tasks_against_all_others_take_a_block_at_once():
+    from pelage.operators import svm
+
+    names = [f"c{i:02}" for i in range(40)]
+    batch = pa.RecordBatch.from_pydict({"class_name": names, "class_lower": names, "u": [[0.1]] * 40, "features": [[1.0, float(i)] for i in range(40)]})
+    block, = [Row(**r) for b in svm._pack_blocks([batch], 1024) for r in b.to_pylist()]
+    lower = {n: n for n in names}
+    X, tasks, positive, train, _test = next(parts := svm.Setup.of([Task("c03"), Task("c17")], lower, [20]).parts(block, np.arange(2)))
+    assert next(parts, None) is None
+    assert len(X) == 40 and tasks.tolist() == [0, 1] and train.all()
+    assert [X[row, 1].tolist() for row in positive] == [[3.0], [17.0]]
+    pair = svm.Setup.of([Task("c03", "c17")], lower, [20]).parts(block, np.arange(1))
+    assert [(X[:, 1].tolist(), positive.tolist()) for X, _tasks, positive, _train, _test in pair] == [([3.0], [[True]]), ([17.0], [[False]])]
