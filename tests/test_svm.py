@@ -288,3 +288,32 @@ def test_tasks_against_all_others_take_a_block_at_once():
     assert [X[row, 1].tolist() for row in positive] == [[3.0], [17.0]]
     pair = svm.Setup.of([Task("c03", "c17")], lower, [20]).parts(block, np.arange(1))
     assert [(X[:, 1].tolist(), positive.tolist()) for X, _tasks, positive, _train, _test in pair] == [([3.0], [[True]]), ([17.0], [[False]])]
+
+
+def test_tasks_whose_rows_keep_their_sides_need_no_further_look(spark):
+    """Small classes against all others settle at once, while a large overlapping one keeps changing."""
+    from pelage.operators import svm
+
+    rng = np.random.default_rng(3)
+    names = np.array(["wide"] * 120 + [f"single{i:02}" for i in range(20)] + ["rest"] * 260)
+    X = np.abs(rng.normal(size=(400, 30))) * 4
+    X[:120] += np.linspace(0, 1, 30)
+    examples = spark.createDataFrame([(f"r{i}", str(n), x.tolist()) for i, (n, x) in enumerate(zip(names, X))],
+                                     "id string, class_name string, features array<double>")
+    tasks = [Task("wide", None, 1.0)] + [Task(f"single{i:02}", None, 1.0) for i in range(20)]
+    summed = []
+    add_up = svm.Subgradients._sum
+
+    def counted(self, partials, W, n_counts):
+        summed.append(len(W))
+        return add_up(self, partials, W, n_counts)
+
+    with pytest.MonkeyPatch.context() as patch, TaskBlocks(examples, tasks, rows_per_block=64) as blocks:
+        patch.setattr(svm.Subgradients, "_sum", counted)
+        fits = blocks.fit(tasks, trace=True)
+    for task, fit in zip(tasks, fits):
+        w, steps = brute_force_fit(X, (names == task.positive).astype(float))
+        assert fit.iterations_run == steps
+        np.testing.assert_allclose(fit.weights, w, rtol=1e-9, atol=1e-12)
+    assert len({row[1] for row in fits[0].trace}) > 5
+    assert sum(summed) < 10 * len(tasks), summed
