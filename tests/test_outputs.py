@@ -185,3 +185,24 @@ def test_incremental_featurize_redoes_new_uploads_and_broken_files(spark, sf01,
     assert sorted(map(tuple, incremental_featurize(spark, root, state_dir=state).collect())) == first
     changed = {p for p in files if before.get(p) != os.stat(p).st_mtime_ns}
     assert changed == set(files[:3])
+
+
+def test_writing_files_copies_one_content_at_a_time(tmp_path):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from pelage.sinks.files import _write_rows
+
+    size = 1 << 20
+    paths = [f"file://{tmp_path}/{i}.json" for i in range(24)]
+    batch = pa.RecordBatch.from_pydict({"path": paths, "text": [f"{i:02}" * (size // 2) for i in range(24)]})
+    tracemalloc.start()
+    try:
+        written, = _write_rows(iter([batch]), "path", "text")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert written.column("bytes_written").to_pylist() == [size] * 24
+    assert [(tmp_path / f"{i}.json").read_text() for i in (0, 23)] == ["00" * (size // 2), "23" * (size // 2)]
+    assert peak < 6 * size, peak
