@@ -11,7 +11,8 @@ already known about similar sets:
   two differ is kept as a bit pattern. The patterns of two sets with the same
   head bound their overlap, and most pairs need no comparison.
 * Large groups grow together through a few entries of each list. Only sets that
-  are still apart are set against whole lists.
+  are still apart are set against whole lists, and only if they share a list of
+  which entries were left out.
 """
 
 from __future__ import annotations
@@ -135,8 +136,8 @@ def postings(docs: DataFrame, text: str, levels: np.ndarray) -> DataFrame:
                 ["shingle", "node", "size", "place", "spread", "alone"])
 
     entries = docs.select(text).mapInArrow(post, "shingle long, node long, size int, place int, spread int, alone boolean")
-    met = F.count("*").over(Window.partitionBy("shingle", "spread"))
-    return (entries.withColumn("met", met).where("met > 1 or not alone")
+    same = Window.partitionBy("shingle", "spread")
+    return (entries.withColumns({"least": F.min("node").over(same), "most": F.max("node").over(same)}).where("least < most or not alone")
             .select("shingle", "node", "size", "place").dropDuplicates(["shingle", "node"]))
 
 
@@ -170,7 +171,10 @@ def sets_of(docs: DataFrame, text: str, key: str, nodes: DataFrame) -> DataFrame
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.where(F.col(key).isNotNull()).select(key, text, F.pmod(F.xxhash64(key), F.lit(MARKS)).alias("slot"))
     sets = rows.mapInArrow(needed, f"node long, low {kind}, shingles binary")
-    return stored(sets.join(nodes, ["node", "low"], "left_semi").dropDuplicates(["node"]).select("node", "shingles"), "sets")
+    wanted = nodes.select(F.col("node").alias("n"), F.col("low").alias("l"))
+    # Partitioned by node alone, the sets need not be shuffled again to drop repeated rows.
+    found = sets.hint("merge").join(wanted, (F.col("node") == F.col("n")) & F.col("low").between(F.col("l"), F.col("l")), "left_semi")
+    return stored(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
 
 
 #: Longs in the bit pattern of the shingles that only one of two compared sets has.
@@ -215,23 +219,42 @@ def headed(entries: DataFrame) -> DataFrame:
             .select(F.col("node").alias("a"), "b"))
 
 
-def undecided(entries: DataFrame, known: DataFrame, roots: DataFrame, most: int | None) -> DataFrame:
+def contested(entries: DataFrame, known: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lists that may hold links between components, with the component of each entry and the one with most entries.
+
+    A list of two sets that were compared with each other holds none.
+    """
+    heads = known.select(F.col("a").alias("node"), F.col("b").alias("head"))
+    rows = stored(entries.join(roots, "node", "left").join(heads, "node", "left")
+                  .select("shingle", "node", "size", "place", "block", F.coalesce("root", "node").alias("part"), "head"), "parts")
+    # A head is smaller than the sets compared with it.
+    lists = (rows.groupBy("shingle", "part").agg(F.count("*").alias("count"), F.min("node").alias("low"), F.max("head").alias("head"))
+             .groupBy(F.col("shingle").alias("s")).agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"),
+                                                       F.sum("count").alias("count"), F.min("low").alias("low"), F.max("head").alias("top"))
+             .where("parts > 1 and not (count = 2 and top <=> low)").select("s", "main"))
+    return stored(rows.drop("head").join(lists, F.col("shingle") == F.col("s")).drop("s"), "contested")
+
+
+def crowded(entries: DataFrame, most: int) -> DataFrame:
+    """All entries of the sets in lists of which :func:`undecided` leaves entries out."""
+    lists = entries.groupBy("shingle", "block", F.col("part") == F.col("main")).count().where(F.col("count") > most).select("shingle").distinct()
+    nodes = entries.join(lists, "shingle", "left_semi").select("node").distinct()
+    return entries.join(nodes, "node", "left_semi").drop("part", "main")
+
+
+def undecided(entries: DataFrame, known: DataFrame, most: int | None) -> DataFrame:
     """Pairs of sets in different components that may still be linked.
 
-    ``known`` has the comparisons made so far. In each list the component with
-    most entries is set against the others only, with ``most`` of its entries
-    or all of them.
+    ``entries`` comes from :func:`contested`; ``known`` has the comparisons made
+    so far. In each list the component with most entries is set against the
+    others only, with ``most`` of its entries or all of them.
     """
     facts = known.select(F.col("a").alias("node"), F.col("b").alias("head"), "both", (F.col("size_a") - F.col("both")).alias("outside"),
                          F.col("size_b").alias("head_size"), "pattern")
-    rows = (entries.join(roots, "node", "left").join(facts, "node", "left")
-            .select("shingle", "node", "size", "place", "block", F.coalesce("root", "node").alias("part"), F.coalesce("head", "node").alias("head"),
+    rows = (entries.join(facts, "node", "left")
+            .select("shingle", "node", "size", "place", "block", "part", "main", F.coalesce("head", "node").alias("head"),
                     F.coalesce("both", "size").alias("both"), F.coalesce("outside", F.lit(0)).alias("outside"),
                     F.coalesce("head_size", "size").alias("head_size"), F.coalesce("pattern", F.array_repeat(F.lit(0).cast("long"), PATTERN)).alias("pattern")))
-    rows = stored(rows, "entries")
-    largest = (rows.groupBy("shingle", "part").count().groupBy("shingle")
-               .agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-    rows = stored(rows.join(largest.withColumnRenamed("shingle", "s"), F.col("shingle") == F.col("s")).drop("s"), "entries")
     names = ["node", "size", "place", "part", "head", "both", "outside", "head_size", "pattern"]
     x = rows.where("part <> main").select("shingle", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"),
                                           *[F.col(c).alias(f"{c}_x") for c in names])
@@ -280,8 +303,14 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     known = stored(compared(docs, text, key, nodes, first), "known")
     links = stored(known.where(LINKED).select("a", "b"), "links")
     roots = connected(links)
+    done = first.select(F.col("b").alias("a"), F.col("a").alias("b"))
     for most in PARTNERS:
-        links, roots = settled(docs, text, key, nodes, stored(undecided(entries, known, roots, most), "pairs"), links, roots)
+        entries = contested(entries, known, roots)
+        pairs = stored(undecided(entries, known, most).join(done, ["a", "b"], "left_anti"), "pairs")
+        links, roots = settled(docs, text, key, nodes, pairs, links, roots)
+        if most:
+            # Two sets that share none of the shortened lists are settled.
+            done, entries = done.union(pairs.select("a", "b")), crowded(entries, most)
 
     parts = nodes.join(roots, "node", "left").select("node", "low", F.coalesce("root", "node").alias("part"))
     lowest = parts.groupBy("part").agg(F.min("low").alias("component_id"))

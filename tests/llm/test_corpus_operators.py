@@ -101,6 +101,33 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert sorted(map(tuple, found)) == linked_groups(rows)
 
 
+def test_lists_of_compared_texts_are_not_searched_again(spark, monkeypatch):
+    # Thirty couples of texts that share many shingles, but too few for a link.
+    rows = []
+    for i in range(30):
+        words = [f"w{i}x{k}" for k in range(200)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:160], *(f"v{i}x{k}" for k in range(40))]))]
+    sizes, stored = [], similarity.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        if "place" in out.columns:
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(similarity, "stored", counted)
+    found = similarity.similar_groups(table(spark, rows)).collect()
+    assert sorted(map(tuple, found)) == linked_groups(rows) == [(i, 196, i) for i in range(60)]
+    assert sizes[0] > 0 and sum(sizes) == 2 * sizes[0]
+
+
+def test_crowded_lists_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PARTNERS", (1, None))
+    rows = [*edited_texts(300, 8), *ODD]
+    found = similarity.similar_groups(table(spark, rows)).collect()
+    assert sorted(map(tuple, found)) == linked_groups(rows)
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     rows = [(1, "a b c d e f"), (2, "A b c d e f"), (3, None), (4, ""), (5, "x")]
     kept = similarity.one_of_each_group(table(spark, rows))
