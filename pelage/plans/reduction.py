@@ -27,43 +27,61 @@ KEPT = 20
 #: How far a direction may be turned by the covariance matrix, and the least variation that counts, both as shares of the largest variation.
 EXACT, NO_VARIATION = 1e-10, 1e-13
 SEED = 20
+#: How much larger than the products themselves their correction for another centre may be; beyond that too many digits are lost.
+CORRECTED = 1e3
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(batch.column("features")).to_numpy().reshape(batch.num_rows, -1)
 
 
-def covariance_times(vectors: DataFrame, mean: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """The unscaled covariance matrix of ``vectors`` times the columns of ``block``."""
-    shared = vectors.sparkSession.sparkContext.broadcast((mean, block))
+def covariance_times(vectors: DataFrame, centre: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The unscaled covariance matrix of ``vectors`` times the columns of ``block``, with variation taken around ``centre``.
+
+    Also the sum of all differences from ``centre``, and their number.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast((centre, block))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mean, block = shared.value
-        total = np.zeros_like(block)
+        centre, block = shared.value
+        n, total = 0, np.zeros((len(centre), block.shape[1] + 1))
         for batch in batches:
             if batch.num_rows:
-                X = _matrix(batch) - mean
-                total += X.T @ (X @ block)
-        yield pa.RecordBatch.from_arrays([pa.array(range(total.shape[1]), pa.int32()), pa.array(list(total.T), pa.list_(pa.float64()))], ["direction", "part"])
-
-    parts = vectors.select("features").mapInArrow(multiply, "direction int, part array<double>")
-    sums = parts.groupBy("direction").agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("total")).collect()
+                X = _matrix(batch) - centre
+                n += len(X)
+                total[:, :-1] += X.T @ (X @ block)
+                total[:, -1] += X.sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(range(total.shape[1]), pa.int32()), pa.array([n] * total.shape[1], pa.int64()),
+                                          pa.array(list(total.T), pa.list_(pa.float64()))], ["direction", "n", "part"])
+
+    parts = vectors.select("features").mapInArrow(multiply, "direction int, n long, part array<double>")
+    sums = parts.groupBy("direction").agg(F.sum("n").alias("n"), vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("total")).collect()
     shared.destroy()
-    return np.array([r["total"] for r in sorted(sums)]).T
+    total = np.array([r["total"] for r in sorted(sums)]).T
+    return total[:, :-1], total[:, -1], sums[0]["n"]
 
 
-def principal_directions(vectors: DataFrame, count: int = KEPT) -> tuple[np.ndarray, np.ndarray]:
+def principal_directions(vectors: DataFrame, count: int = KEPT) -> tuple[np.ndarray, np.ndarray] | None:
     """The mean of ``features`` and, as columns, the ``count`` directions in which they vary most.
 
     Directions are unit vectors at right angles whose largest element is
-    positive. Where no variation is left they are zero.
+    positive. Where no variation is left they are zero. Without rows the result
+    is None.
     """
-    n, mean = vectors.agg(F.count("*"), vector_to_array(Summarizer.mean(array_to_vector("features")))).first()
-    mean = np.array(mean)
+    one = vectors.select("features").first()
+    if one is None:
+        return None
+    mean = np.array(one["features"])
     block = np.linalg.qr(np.random.default_rng(SEED).standard_normal((len(mean), min(len(mean), 2 * count))))[0]
+    # The mean comes from the same pass as the first products, which are taken around one of the vectors and then corrected.
+    product, differences, n = covariance_times(vectors, mean, block)
+    mean = mean + differences / n
+    correction = np.outer(differences, differences @ block / n)
+    product = product - correction
+    if np.linalg.norm(correction) > CORRECTED * np.linalg.norm(product):
+        product = covariance_times(vectors, mean, block)[0]
     basis, products = np.zeros((len(mean), 0)), np.zeros((len(mean), 0))
-    while block.shape[1]:
-        product = covariance_times(vectors, mean, block)
+    while True:
         basis, products = np.hstack((basis, block)), np.hstack((products, product))
         inner = basis.T @ products
         variation, mix = np.linalg.eigh((inner + inner.T) / 2)
@@ -75,7 +93,10 @@ def principal_directions(vectors: DataFrame, count: int = KEPT) -> tuple[np.ndar
             product = product - basis @ (basis.T @ product)
         block, sizes, _ = np.linalg.svd(product, full_matrices=False)
         block = block[:, sizes > NO_VARIATION * variation[0]]
+        if not block.shape[1]:
+            break
         block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+        product = covariance_times(vectors, mean, block)[0]
     # Equal vectors differ from their mean by rounding only.
     directions = directions * (variation > NO_VARIATION * (variation[0] + NO_VARIATION * n * (mean @ mean)))
     signs = np.sign(directions[np.abs(directions).argmax(axis=0), range(directions.shape[1])])
@@ -92,9 +113,10 @@ def reduced(examples: DataFrame, count: int = KEPT) -> DataFrame:
     """
     attach_package(examples.sparkSession)
     with SharedTable(examples.select("id", "features"), "examples") as rows:
-        if rows.isEmpty():
+        found = principal_directions(rows, count)
+        if found is None:
             return rows.sparkSession.createDataFrame([], "id string, reduced array<double>")
-        shared = rows.sparkSession.sparkContext.broadcast(principal_directions(rows, count))
+        shared = rows.sparkSession.sparkContext.broadcast(found)
 
         def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mean, directions = shared.value
