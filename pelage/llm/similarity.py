@@ -219,9 +219,15 @@ def headed(entries: DataFrame) -> DataFrame:
             .select(F.col("node").alias("a"), "b"))
 
 
+#: About how many entries outside the main component one join key sets against a list. All pairs of a long list would
+#: otherwise fall to one task, which Spark does not split because the entries themselves are few.
+SLICE = 64
+
+
 def contested(entries: DataFrame, known: DataFrame, roots: DataFrame) -> DataFrame:
     """The lists that may hold links between components, with the component of each entry and the one with most entries.
 
+    ``slices`` is the number of parts in which the entries outside that component are joined with the list.
     A list of two sets that were compared with each other holds none.
     """
     heads = known.select(F.col("a").alias("node"), F.col("b").alias("head"))
@@ -230,8 +236,10 @@ def contested(entries: DataFrame, known: DataFrame, roots: DataFrame) -> DataFra
     # A head is smaller than the sets compared with it.
     lists = (rows.groupBy("shingle", "part").agg(F.count("*").alias("count"), F.min("node").alias("low"), F.max("head").alias("head"))
              .groupBy(F.col("shingle").alias("s")).agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"),
-                                                       F.sum("count").alias("count"), F.min("low").alias("low"), F.max("head").alias("top"))
-             .where("parts > 1 and not (count = 2 and top <=> low)").select("s", "main"))
+                                                       F.sum("count").alias("count"), F.max("count").alias("most"),
+                                                       F.min("low").alias("low"), F.max("head").alias("top"))
+             .where("parts > 1 and not (count = 2 and top <=> low)")
+             .select("s", "main", F.ceil((F.col("count") - F.col("most")) / SLICE).alias("slices")))
     return stored(rows.drop("head").join(lists, F.col("shingle") == F.col("s")).drop("s"), "contested")
 
 
@@ -239,7 +247,7 @@ def crowded(entries: DataFrame, most: int) -> DataFrame:
     """All entries of the sets in lists of which :func:`undecided` leaves entries out."""
     lists = entries.groupBy("shingle", "block", F.col("part") == F.col("main")).count().where(F.col("count") > most).select("shingle").distinct()
     nodes = entries.join(lists, "shingle", "left_semi").select("node").distinct()
-    return entries.join(nodes, "node", "left_semi").drop("part", "main")
+    return entries.join(nodes, "node", "left_semi").drop("part", "main", "slices")
 
 
 def undecided(entries: DataFrame, known: DataFrame, most: int | None) -> DataFrame:
@@ -252,16 +260,17 @@ def undecided(entries: DataFrame, known: DataFrame, most: int | None) -> DataFra
     facts = known.select(F.col("a").alias("node"), F.col("b").alias("head"), "both", (F.col("size_a") - F.col("both")).alias("outside"),
                          F.col("size_b").alias("head_size"), "pattern")
     rows = (entries.join(facts, "node", "left")
-            .select("shingle", "node", "size", "place", "block", "part", "main", F.coalesce("head", "node").alias("head"),
+            .select("shingle", "node", "size", "place", "block", "part", "main", "slices", F.coalesce("head", "node").alias("head"),
                     F.coalesce("both", "size").alias("both"), F.coalesce("outside", F.lit(0)).alias("outside"),
                     F.coalesce("head_size", "size").alias("head_size"), F.coalesce("pattern", F.array_repeat(F.lit(0).cast("long"), PATTERN)).alias("pattern")))
     names = ["node", "size", "place", "part", "head", "both", "outside", "head_size", "pattern"]
     x = rows.where("part <> main").select("shingle", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"),
-                                          *[F.col(c).alias(f"{c}_x") for c in names])
+                                          F.pmod("node", "slices").alias("slice"), *[F.col(c).alias(f"{c}_x") for c in names])
     if most:
         listed = Window.partitionBy("shingle", "block", F.col("part") == F.col("main")).orderBy("node")
         rows = rows.withColumn("turn", F.row_number().over(listed)).where(F.col("turn") <= most)
-    y = rows.select("shingle", "block", (F.col("part") == F.col("main")).alias("main"), *[F.col(c).alias(f"{c}_y") for c in names])
+    y = rows.select("shingle", "block", F.expr("explode(sequence(0L, slices - 1))").alias("slice"),
+                    (F.col("part") == F.col("main")).alias("main"), *[F.col(c).alias(f"{c}_y") for c in names])
     wanted = "9 * ({}) >= 4 * (size_x + size_y)"
     # At least so many shingles are in the head and missing from one of the two, or the other way round.
     differing = " + ".join(f"bit_count(pattern_x[{k}] | pattern_y[{k}])" for k in range(PATTERN))
@@ -273,7 +282,7 @@ def undecided(entries: DataFrame, known: DataFrame, most: int | None) -> DataFra
         # Shared shingles inside and outside the set that both were compared with.
         f"(head_x <> head_y or {wanted.format('least(both_x, both_y) + least(outside_x, outside_y)')}"
         f" and {wanted.format(f'head_size_x + outside_x + outside_y - ({differing})')})"]))
-    pairs = x.join(y, ["shingle", "block"]).where(possible).groupBy(
+    pairs = x.join(y, ["shingle", "block", "slice"]).where(possible).groupBy(
         F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).agg(
         F.count("*").alias("met"), F.first("size_x").alias("size_x"), F.first("size_y").alias("size_y"))
     # Beyond the listed shingles a set has one less than 4/5 of its own to share.

@@ -128,6 +128,17 @@ def test_crowded_lists_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, found)) == linked_groups(rows)
 
 
+def test_long_lists_are_joined_in_slices_without_losing_pairs(spark):
+    n = 5 * similarity.SLICE
+    entries = spark.range(n).selectExpr("7L as shingle", "id - 9 as node", "4 as size", "0 as place", "6 as block")
+    known = spark.createDataFrame([], "a long, b long, size_a long, size_b long, both long, pattern array<long>")
+    lists = similarity.contested(entries, known, spark.createDataFrame([], "node long, root long"))
+    assert [r["slices"] for r in lists.select("slices").distinct().collect()] == [5]
+    found = similarity.undecided(lists, known, None).collect()
+    assert {(r["a"], r["b"]) for r in found} == {(a, b) for b in range(-9, n - 9) for a in range(-9, b)}
+    assert {r["met"] for r in found} == {1}
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     rows = [(1, "a b c d e f"), (2, "A b c d e f"), (3, None), (4, ""), (5, "x")]
     kept = similarity.one_of_each_group(table(spark, rows))
